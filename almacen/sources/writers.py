@@ -81,9 +81,21 @@ def append_table(df: DataFrame, root: str, layer: str, name: str) -> str:
     return path
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed write left its success marker at ``path``."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")))
+    return bool(fs.exists(hadoop_path))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a completed write left its success marker at ``path``."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    """Give the session a checkpoint folder under the shared ``root`` when it names none, so
+    ``DataFrame.checkpoint`` can cut lineage."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/_checkpoints")
