@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import calendar_days
@@ -19,10 +20,34 @@ from almacen.sources.writers import append_table, table_path, warehouse_root, wr
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
+MARTS = (
+    "sales_by_territory_month",
+    "sales_by_customer_month",
+    "sales_by_product_month",
+    "sales_by_subcategory_month",
+    "sales_by_customer_category_month",
+)
+
+# Storage layout of the large tables: the fact by order month (``yyyymm`` of its order date,
+# null without one) and the marts by year and month, so a refresh can replace just the months
+# it touches and readers prune by month.
+PARTITIONING: dict[str, tuple[str, ...]] = {
+    "fact_sales": ("order_month",),
+    **{m: ("year", "month") for m in MARTS},
+}
+# Columns that exist only to partition storage.
+STORAGE_ONLY = ("order_month",)
+
+
+def with_order_month(fact: DataFrame) -> DataFrame:
+    """Add the fact's storage partition: ``yyyymm`` of the order date key."""
+    return fact.withColumn("order_month", (F.col("order_date_key") / 100).cast("int"))
+
 
 class Warehouse:
     """Raw extracts in ``raw_dir`` (``fmt`` parquet, csv or json) and the tables built from
-    them. ``root`` overrides the session's warehouse location."""
+    them. ``root`` overrides the session's warehouse location; layers in ``stored_layers`` are
+    read from their written tables; ``overrides`` replaces named tables outright."""
 
     def __init__(
         self,
@@ -33,9 +58,11 @@ class Warehouse:
         calendar_start: str = CALENDAR_START,
         calendar_end: str = CALENDAR_END,
         stored_layers: tuple[str, ...] = (),
+        overrides: dict[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.stored_layers = frozenset(stored_layers)
+        self.overrides = dict(overrides or {})
         self.raw_dir = raw_dir
         self.fmt = fmt
         self._root = root
@@ -52,18 +79,28 @@ class Warehouse:
         return table_path(self.root, layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(layer, name))
-
-    def publish(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Replace table ``layer/name`` with ``df`` and return the written table."""
+        """A written table, without its storage-only partition columns."""
+        table = read_table(self.spark, self.path(layer, name))
+        return table.drop(*[c for c in STORAGE_ONLY if c in table.columns])
+
+    def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace table ``layer/name`` with ``df`` (laid out as :data:`PARTITIONING` says)
+        and return the written table with the columns of ``df`` in their order."""
+        columns = df.columns
+        partition_by = PARTITIONING.get(name, ())
+        if "order_month" in partition_by:
+            df = with_order_month(df)
         write_table(df, self.root, layer, name, partition_by)
-        return self.read(layer, name)
+        return self.read(layer, name).select(*columns)
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         append_table(df, self.root, layer, name)
 
     def _table(self, layer: str, name: str, build) -> DataFrame:
-        """The written table when ``layer`` is read from storage, else built from its inputs."""
+        """A given override, the written table when ``layer`` is read from storage, else the
+        table built from its inputs."""
+        if name in self.overrides:
+            return self.overrides[name]
         if layer in self.stored_layers:
             return self.read(layer, name)
         return build()
