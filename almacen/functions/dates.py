@@ -29,7 +29,7 @@ def _col(c: Column | str) -> Column:
 def date_series(spark: SparkSession, start: str, end: str, name: str = "calendar_date") -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
     days = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("INTERVAL 1 DAY"))
-    return spark.range(1).select(F.explode(days).alias(name))
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias(name))
 
 
 def month_name(c: Column | str, names: tuple[str, ...] = MONTH_NAMES) -> Column:

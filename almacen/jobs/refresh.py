@@ -52,11 +52,16 @@ _FULL_REPORT = T.StructType(
 
 
 def _run_layer(wh: Warehouse, layer: str) -> list[tuple[str, int]]:
-    """Write every table of ``layer`` from ``wh`` and count the written rows."""
+    """Write every table of ``layer`` from ``wh`` in order and count the written rows.
+
+    Once written, a table replaces its plan in ``wh``, so later tables of the layer that
+    depend on it (the subcategory mart on the product mart) read it instead of recomputing.
+    """
     written = []
     for name in LAYER_JOBS[layer]:
-        table = wh.publish(getattr(wh, name), layer, name)
-        written.append((name, table.count()))
+        table, rows = wh.publish_counted(getattr(wh, name), layer, name)
+        setattr(wh, name, table)
+        written.append((name, rows))
     return written
 
 
@@ -86,8 +91,7 @@ def flag_duplicate_keys(wh: Warehouse) -> int:
         "bronze_person": (wh.bronze_person, "person_id"),
         "bronze_customer": (wh.bronze_customer, "customer_id"),
     }
-    found = wh.publish(quality.duplicate_dimension_keys(tables), "checks", "duplicate_dimension_keys")
-    n = found.count()
+    _, n = wh.publish_counted(quality.duplicate_dimension_keys(tables), "checks", "duplicate_dimension_keys")
     if n:
         log.warning("%d dimension keys are held by more than one row; marts repeat their revenue", n)
     return n

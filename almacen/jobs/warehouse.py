@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
@@ -86,12 +86,18 @@ class Warehouse:
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace table ``layer/name`` with ``df`` (laid out as :data:`PARTITIONING` says)
         and return the written table with the columns of ``df`` in their order."""
+        return self.publish_counted(df, layer, name)[0]
+
+    def publish_counted(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, int]:
+        """As :meth:`publish`, also returning the number of rows written, measured while
+        writing (no second scan of the table)."""
         columns = df.columns
         partition_by = PARTITIONING.get(name, ())
         if "order_month" in partition_by:
             df = with_order_month(df)
-        write_table(df, self.root, layer, name, partition_by)
-        return self.read(layer, name).select(*columns)
+        written = Observation(f"rows_{layer}_{name}")
+        write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), self.root, layer, name, partition_by)
+        return self.read(layer, name).select(*columns), int(written.get["rows"])
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         append_table(df, self.root, layer, name)
@@ -207,6 +213,7 @@ class Warehouse:
 
     @cached_property
     def sales_by_subcategory_month(self) -> DataFrame:
+        """Summed from the product mart (the written one once a refresh has published it)."""
         return gold.sales_by_subcategory_month(self.sales_by_product_month)
 
     @cached_property

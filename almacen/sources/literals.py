@@ -23,4 +23,4 @@ def literal_rows(
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
         for row in rows
     ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

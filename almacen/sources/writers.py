@@ -65,6 +65,10 @@ def write_table(
     partition overwrite); the table's other partitions stay as they are.
     """
     path = table_path(root, layer, name)
+    if partition_by:
+        # Adaptive rebalancing by the partition columns: each output partition is written by
+        # a few right-sized tasks instead of a small file from every task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
