@@ -80,7 +80,7 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A written table, without its storage-only partition columns."""
-        table = read_table(self.spark, self.path(layer, name))
+        table = read_table(self.spark, self.root, layer, name)
         return table.drop(*[c for c in STORAGE_ONLY if c in table.columns])
 
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:

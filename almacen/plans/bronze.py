@@ -12,7 +12,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from almacen.functions.columns import (
     date_key,
@@ -24,7 +23,7 @@ from almacen.functions.columns import (
     line_total,
     recode_values,
 )
-from almacen.operators.conform import add_unknown_members
+from almacen.operators.conform import add_unknown_members, derive_columns, fill_defaults, project_rename
 
 # Unknown-member rows: -1 when the key was not supplied, -2 when it named nothing.
 CATEGORY_MEMBERS = [(-1, "Categoria No Informada"), (-2, "Categoria No Encontrada")]
@@ -54,54 +53,78 @@ PRODUCT_MEMBERS = _product_members(PRODUCT_NOT_INFORMED, PRODUCT_NOT_FOUND)
 
 def bronze_category(raw: DataFrame) -> DataFrame:
     """Category key as an integer and the name unchanged, plus the two unknown members."""
-    cleaned = raw.select(
-        lenient_int("product_category_id").alias("category_id"),
-        F.col("name").alias("category_name"),
-    )
+    typed = raw.withColumn("product_category_id", lenient_int("product_category_id"))
+    cleaned = project_rename(typed, {"product_category_id": "category_id", "name": "category_name"})
     return add_unknown_members(raw.sparkSession, cleaned, CATEGORY_MEMBERS)
 
 
 def bronze_subcategory(raw: DataFrame) -> DataFrame:
     """Subcategory and category keys as integers (a missing or unreadable category key
     becomes -1, an unknown one stays), the name unchanged, plus the two unknown members."""
-    cleaned = raw.select(
-        lenient_int("product_subcategory_id").alias("subcategory_id"),
-        F.coalesce(lenient_int("product_category_id"), F.lit(-1).cast("bigint")).alias(
-            "category_id"
-        ),
-        F.col("name").alias("subcategory_name"),
+    typed = raw.withColumns(
+        {
+            "product_subcategory_id": lenient_int("product_subcategory_id"),
+            "product_category_id": lenient_int("product_category_id"),
+        }
+    )
+    cleaned = project_rename(
+        typed,
+        {
+            "product_subcategory_id": "subcategory_id",
+            "product_category_id": "category_id",
+            "name": "subcategory_name",
+        },
     )
+    cleaned = fill_defaults(cleaned, {"category_id": -1})
     return add_unknown_members(raw.sparkSession, cleaned, SUBCATEGORY_MEMBERS)
 
 
 def bronze_product(raw: DataFrame) -> DataFrame:
     """Ten product fields with defaults filled, colours recoded and the production flag
     derived; name and list price keep their nulls. Plus the two unknown members."""
-    money = T.DecimalType(8, 2)
-    cleaned = raw.select(
-        F.col("product_id"),
-        F.col("name").alias("product_name"),
-        F.col("make_flag"),
-        F.col("list_price"),
-        F.coalesce(F.col("size"), F.lit(NO_SIZE)).alias("size"),
-        F.coalesce(F.col("weight"), F.lit(0).cast(money)).alias("weight"),
-        F.coalesce(F.col("class"), F.lit(NO_CLASS)).alias("product_class"),
-        F.coalesce(F.col("style"), F.lit(NO_STYLE)).alias("style"),
-        F.coalesce(lenient_int("product_subcategory_id"), F.lit(-1).cast("bigint")).alias(
-            "subcategory_id"
-        ),
-        F.coalesce(recode_values(F.col("color")), F.lit(NO_COLOR)).alias("color"),
-        flag_to_boolean("make_flag").alias("in_production"),
+    typed = raw.withColumns(
+        {
+            "product_subcategory_id": lenient_int("product_subcategory_id"),
+            "color": recode_values(F.col("color")),
+        }
+    )
+    kept = project_rename(
+        typed,
+        {
+            "product_id": "product_id",
+            "name": "product_name",
+            "make_flag": "make_flag",
+            "list_price": "list_price",
+            "size": "size",
+            "weight": "weight",
+            "class": "product_class",
+            "style": "style",
+            "product_subcategory_id": "subcategory_id",
+            "color": "color",
+        },
+    )
+    filled = fill_defaults(
+        kept,
+        {
+            "size": NO_SIZE,
+            "weight": 0,
+            "product_class": NO_CLASS,
+            "style": NO_STYLE,
+            "subcategory_id": -1,
+            "color": NO_COLOR,
+        },
     )
+    cleaned = derive_columns(filled, {"in_production": flag_to_boolean("make_flag")})
     return add_unknown_members(raw.sparkSession, cleaned, PRODUCT_MEMBERS)
 
 
 def bronze_person(raw: DataFrame) -> DataFrame:
     """Person key, type and display name (suffix unused), plus the two unknown members."""
-    cleaned = raw.select(
-        F.col("business_entity_id").alias("person_id"),
-        F.col("person_type"),
-        display_name("title", "first_name", "middle_name", "last_name").alias("full_name"),
+    named = raw.withColumn(
+        "full_name", display_name("title", "first_name", "middle_name", "last_name")
+    )
+    cleaned = project_rename(
+        named, {"business_entity_id": "person_id", "person_type": "person_type", "full_name": "full_name"}
     )
     return add_unknown_members(raw.sparkSession, cleaned, PERSON_MEMBERS)
 
@@ -109,41 +132,63 @@ def bronze_person(raw: DataFrame) -> DataFrame:
 def bronze_customer(raw: DataFrame) -> DataFrame:
     """Customer, person and territory keys; a missing or malformed person key and a missing
     territory become -1, a person key naming no person stays. Plus the two unknown members."""
-    cleaned = raw.select(
-        F.col("customer_id"),
-        F.coalesce(lenient_int("person_id"), F.lit(-1).cast("bigint")).alias("person_id"),
-        F.coalesce(F.col("territory_id"), F.lit(-1)).alias("territory_id"),
+    typed = raw.withColumn("person_id", lenient_int("person_id"))
+    kept = project_rename(
+        typed, {"customer_id": "customer_id", "person_id": "person_id", "territory_id": "territory_id"}
     )
+    cleaned = fill_defaults(kept, {"person_id": -1, "territory_id": -1})
     return add_unknown_members(raw.sparkSession, cleaned, CUSTOMER_MEMBERS)
 
 
 def bronze_order_header(raw: DataFrame) -> DataFrame:
     """Order headers with order, due and ship dates as ``yyyymmdd`` keys (null when the text
     gives no date) and missing customer and territory keys sent to -1."""
-    return raw.select(
-        F.col("sales_order_id").alias("order_id"),
-        F.col("status"),
-        F.coalesce(F.col("customer_id"), F.lit(-1).cast("bigint")).alias("customer_id"),
-        F.coalesce(F.col("territory_id"), F.lit(-1)).alias("territory_id"),
-        F.col("ship_method_id"),
-        date_key(lenient_date("order_date")).alias("order_date_key"),
-        date_key(lenient_date("due_date")).alias("due_date_key"),
-        date_key(lenient_date("ship_date")).alias("ship_date_key"),
+    keyed = raw.withColumns(
+        {
+            "order_date_key": date_key(lenient_date("order_date")),
+            "due_date_key": date_key(lenient_date("due_date")),
+            "ship_date_key": date_key(lenient_date("ship_date")),
+        }
+    )
+    kept = project_rename(
+        keyed,
+        {
+            "sales_order_id": "order_id",
+            "status": "status",
+            "customer_id": "customer_id",
+            "territory_id": "territory_id",
+            "ship_method_id": "ship_method_id",
+            "order_date_key": "order_date_key",
+            "due_date_key": "due_date_key",
+            "ship_date_key": "ship_date_key",
+        },
     )
+    return fill_defaults(kept, {"customer_id": -1, "territory_id": -1})
 
 
 def bronze_order_line(raw: DataFrame) -> DataFrame:
     """Order lines with the decimal-comma price parsed (rounded half up to 3 places, null when
     unreadable or 100,000 or more) and the gross line total; the discount text is carried
     unparsed and missing products go to -1."""
-    price = decimal_comma("unit_price", 8, 3)
-    return raw.select(
-        F.col("sales_order_id").alias("order_id"),
-        F.col("sales_order_detail_id").alias("order_line_id"),
-        F.col("order_qty").alias("quantity"),
-        F.coalesce(F.col("product_id"), F.lit(-1).cast("bigint")).alias("product_id"),
-        price.alias("unit_price"),
-        line_total(price, F.col("order_qty")).alias("line_total"),
-        F.col("unit_price_discount").alias("unit_discount"),
-        F.to_date(F.col("modified_date")).alias("modified_date"),
+    priced = raw.withColumn("unit_price", decimal_comma("unit_price", 8, 3))
+    priced = derive_columns(
+        priced,
+        {
+            "line_total": line_total("unit_price", "order_qty"),
+            "modified_date": F.to_date("modified_date"),
+        },
+    )
+    kept = project_rename(
+        priced,
+        {
+            "sales_order_id": "order_id",
+            "sales_order_detail_id": "order_line_id",
+            "order_qty": "quantity",
+            "product_id": "product_id",
+            "unit_price": "unit_price",
+            "line_total": "line_total",
+            "unit_price_discount": "unit_discount",
+            "modified_date": "modified_date",
+        },
     )
+    return fill_defaults(kept, {"product_id": -1})

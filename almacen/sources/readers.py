@@ -64,9 +64,10 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan one of the warehouse's Parquet tables; the schema comes from the file footers."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """Scan the warehouse table ``<root>/<layer>/<name>``; the schema comes from the file
+    footers."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}")
 
 
 def raw_path(raw_dir: str, table: str, fmt: str = "parquet") -> str:
