@@ -28,17 +28,17 @@ def sales_by_category_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sales_by_territory_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Yearly gross revenue by the order's territory."""
-    return marts.sales_by_territory_year(Warehouse(spark, raw_dir).counted_fact)
+    return marts.sales_by_territory_year(Warehouse(spark, raw_dir).counted_orders)
 
 
 def sales_by_quarter(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quarterly gross revenue and lines over all territories."""
-    return marts.sales_by_quarter(Warehouse(spark, raw_dir).counted_fact)
+    return marts.sales_by_quarter(Warehouse(spark, raw_dir).counted_orders)
 
 
 def sales_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gross revenue by year and day of week of the order date."""
-    return marts.sales_by_weekday(Warehouse(spark, raw_dir).counted_fact)
+    return marts.sales_by_weekday(Warehouse(spark, raw_dir).counted_orders)
 
 
 def sales_by_color_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -50,28 +50,28 @@ def sales_by_color_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_by_person_type_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly gross revenue by the buyer's person type."""
     wh = Warehouse(spark, raw_dir)
-    return marts.sales_by_person_type_month(wh.counted_fact, wh.dim_customer)
+    return marts.sales_by_person_type_month(wh.counted_orders, wh.dim_customer)
 
 
 def sales_by_customer_territory_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly gross revenue by the customer's own territory."""
     wh = Warehouse(spark, raw_dir)
-    return marts.sales_by_customer_territory_month(wh.counted_fact, wh.bronze_customer)
+    return marts.sales_by_customer_territory_month(wh.counted_orders, wh.bronze_customer)
 
 
 def sales_by_ship_method_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly gross revenue and order count by shipping method."""
-    return marts.sales_by_ship_method_month(Warehouse(spark, raw_dir).counted_fact)
+    return marts.sales_by_ship_method_month(Warehouse(spark, raw_dir).counted_orders)
 
 
 def sales_by_status_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly gross revenue by order status."""
-    return marts.sales_by_status_month(Warehouse(spark, raw_dir).counted_fact)
+    return marts.sales_by_status_month(Warehouse(spark, raw_dir).counted_orders)
 
 
 def net_sales_by_territory_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly revenue by territory, gross and net of the carried discount."""
-    return marts.net_sales_by_territory_month(Warehouse(spark, raw_dir).counted_fact)
+    return marts.net_sales_by_territory_month(Warehouse(spark, raw_dir).counted_orders)
 
 
 def units_sold_by_product_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -81,12 +81,12 @@ def units_sold_by_product_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def orders_by_territory_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly orders, lines, revenue and average order value by territory."""
-    return marts.orders_by_territory_month(Warehouse(spark, raw_dir).counted_fact)
+    return marts.orders_by_territory_month(Warehouse(spark, raw_dir).counted_orders)
 
 
 def approx_distinct_customers_by_territory_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct buying customers per territory and month."""
-    return marts.approx_distinct_customers_by_territory_month(Warehouse(spark, raw_dir).counted_fact)
+    return marts.approx_distinct_customers_by_territory_month(Warehouse(spark, raw_dir).counted_orders)
 
 
 def approx_distinct_products_by_customer_year(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def top_products_by_month(spark: SparkSession, raw_dir: str, k: int = 10) -> Dat
 
 def top_customers_by_month(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     """The ten customer keys with the most revenue in each month."""
-    return marts.top_customers_by_month(Warehouse(spark, raw_dir).counted_fact, k)
+    return marts.top_customers_by_month(Warehouse(spark, raw_dir).counted_orders, k)
 
 
 def territory_month_over_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -228,7 +228,9 @@ def late_order_lines(spark: SparkSession, raw_dir: str, days: int = 30) -> DataF
 def revenue_loss_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact revenue split by the reason it is missing from the marts."""
     wh = Warehouse(spark, raw_dir)
-    return quality.revenue_loss_by_reason(wh.fact_sales, wh.bronze_customer, wh.bronze_product)
+    return quality.revenue_loss_by_reason(
+        wh.bronze_order_line, wh.bronze_order_header, wh.bronze_customer, wh.bronze_product
+    )
 
 
 def customers_without_sales(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -186,10 +186,33 @@ class Warehouse:
 
     @cached_property
     def conformed_fact_sales(self) -> DataFrame:
-        return silver.conformed_fact_sales(self.fact_sales, self.bronze_customer, self.bronze_product)
+        return silver.conformed_fact_sales(
+            self.bronze_order_line, self.bronze_order_header, self.bronze_customer, self.bronze_product
+        )
+
+    @cached_property
+    def order_fact(self) -> DataFrame:
+        """The fact at order grain for reports that group by header columns only.
+
+        Built from bronze, lines are summed per order before the header join; over a stored
+        (or given) fact, each line is its own row.
+        """
+        if "fact_sales" in self.overrides or SILVER in self.stored_layers:
+            return silver.order_fact_from_lines(self.fact_sales)
+        return silver.order_fact(silver.order_totals(self.bronze_order_line), self.bronze_order_header)
 
     # -- gold ----------------------------------------------------------------------------
 
+    @cached_property
+    def counted_orders(self) -> DataFrame:
+        """Order-grain fact rows whose order date is a calendar day, with all calendar
+        attributes."""
+        return gold.counted_fact(
+            self.order_fact,
+            self.dim_date,
+            ("year", "month_name", "month", "quarter", "day_of_week", "day_name"),
+        )
+
     @cached_property
     def counted_fact(self) -> DataFrame:
         """Fact rows whose order date is a calendar day, with all calendar attributes."""
@@ -201,11 +224,11 @@ class Warehouse:
 
     @cached_property
     def sales_by_territory_month(self) -> DataFrame:
-        return gold.sales_by_territory_month(self.fact_sales, self.dim_date)
+        return gold.sales_by_territory_month(self.order_fact, self.dim_date)
 
     @cached_property
     def sales_by_customer_month(self) -> DataFrame:
-        return gold.sales_by_customer_month(self.fact_sales, self.dim_date, self.dim_customer)
+        return gold.sales_by_customer_month(self.order_fact, self.dim_date, self.dim_customer)
 
     @cached_property
     def sales_by_product_month(self) -> DataFrame:

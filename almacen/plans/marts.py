@@ -2,7 +2,9 @@
 
 ``counted`` is the fact restricted to calendar days with the calendar's ``year``, ``month``,
 ``month_name``, ``quarter``, ``day_of_week`` and ``day_name`` (see
-:func:`almacen.plans.gold.counted_fact`). Reports that pair sales with a dimension sum by the
+:func:`almacen.plans.gold.counted_fact`). Reports that group by header columns only take
+``orders``, the same rows at order grain (:func:`almacen.plans.silver.order_fact`): measures
+``line_total``, ``lines`` and ``net_amount`` are per-order sums, so line counts are summed. Reports that pair sales with a dimension sum by the
 dimension key first, so the join sees one row per key and period instead of every line, and
 a hot key (the best-selling product, the ``-1`` customer) is folded map-side before any
 shuffle.
@@ -13,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almacen.functions.columns import decimal_comma
 from almacen.operators.aggregates import top_k
 from almacen.plans.gold import REVENUE, revenue
 
@@ -46,18 +47,18 @@ def sales_by_territory_year(counted: DataFrame) -> DataFrame:
     return _sum_revenue(counted, ["territory_id", "year"]).select("territory_id", "year", revenue())
 
 
-def sales_by_quarter(counted: DataFrame) -> DataFrame:
+def sales_by_quarter(orders: DataFrame) -> DataFrame:
     """Quarterly gross revenue and line count over all territories."""
-    totals = counted.groupBy("year", "quarter").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue")
+    totals = orders.groupBy("year", "quarter").agg(
+        F.sum("lines").alias("lines"), F.sum("line_total").alias("revenue")
     )
     return totals.select("year", "quarter", "lines", revenue())
 
 
-def sales_by_weekday(counted: DataFrame) -> DataFrame:
+def sales_by_weekday(orders: DataFrame) -> DataFrame:
     """Gross revenue and lines by year and day of week (Sunday = 1) with the Spanish name."""
-    totals = counted.groupBy("year", "day_of_week", "day_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue")
+    totals = orders.groupBy("year", "day_of_week", "day_name").agg(
+        F.sum("lines").alias("lines"), F.sum("line_total").alias("revenue")
     )
     return totals.select("year", "day_of_week", "day_name", "lines", revenue())
 
@@ -91,24 +92,23 @@ def sales_by_ship_method_month(counted: DataFrame) -> DataFrame:
     return totals.select("ship_method_id", "year", "month", "orders", revenue())
 
 
-def sales_by_status_month(counted: DataFrame) -> DataFrame:
+def sales_by_status_month(orders: DataFrame) -> DataFrame:
     """Monthly gross revenue and lines by order status (1 in process ... 6 cancelled)."""
-    totals = counted.groupBy("status", *YEAR_MONTH).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue")
+    totals = orders.groupBy("status", *YEAR_MONTH).agg(
+        F.sum("lines").alias("lines"), F.sum("line_total").alias("revenue")
     )
     return totals.select("status", "year", "month", "lines", revenue())
 
 
-def net_sales_by_territory_month(counted: DataFrame) -> DataFrame:
+def net_sales_by_territory_month(orders: DataFrame) -> DataFrame:
     """Monthly revenue by territory, gross and net of the per-unit discount.
 
     The discount text is read like the price (``'0,10'`` is 0.10); missing or unreadable
-    counts as 0. Net amounts are summed exactly and rounded half up to 3 places at the end.
+    counts as 0 (see :func:`almacen.plans.silver.net_amount`). Net amounts are summed exactly
+    and rounded half up to 3 places at the end.
     """
-    discount = F.coalesce(decimal_comma("unit_discount", 8, 3), F.lit(0).cast("decimal(8,3)"))
-    net = F.col("line_total") * (F.lit(1) - discount)
-    totals = counted.groupBy("territory_id", *YEAR_MONTH).agg(
-        F.sum("line_total").alias("gross_revenue"), F.sum(net).alias("net_revenue")
+    totals = orders.groupBy("territory_id", *YEAR_MONTH).agg(
+        F.sum("line_total").alias("gross_revenue"), F.sum("net_amount").alias("net_revenue")
     )
     return totals.select(
         "territory_id",
@@ -126,11 +126,11 @@ def units_sold_by_product_month(counted: DataFrame) -> DataFrame:
     )
 
 
-def orders_by_territory_month(counted: DataFrame) -> DataFrame:
+def orders_by_territory_month(orders: DataFrame) -> DataFrame:
     """Monthly orders, lines, revenue and average order value by the order's territory."""
-    totals = counted.groupBy("territory_id", *YEAR_MONTH).agg(
+    totals = orders.groupBy("territory_id", *YEAR_MONTH).agg(
         F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.sum("line_total").alias("revenue"),
     )
     return totals.select(

@@ -235,16 +235,19 @@ def late_order_lines(raw_lines: DataFrame, raw_headers: DataFrame, days: int = 3
 
 
 def revenue_loss_by_reason(
-    fact: DataFrame,
+    lines: DataFrame,
+    headers: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     start: str = CALENDAR_START,
     end: str = CALENDAR_END,
 ) -> DataFrame:
     """Fact lines and revenue per reason they are missing from the marts ('counted' when
-    they are not)."""
-    flagged = key_found(fact, "product_id", products, "product_id", "__product_found")
-    flagged = key_found(flagged, "customer_id", customers, "customer_id", "__customer_found")
+    they are not). Products are checked on the lines and customers on the headers before
+    the fact join."""
+    lines = key_found(lines, "product_id", products, "product_id", "__product_found")
+    headers = key_found(headers, "customer_id", customers, "customer_id", "__customer_found")
+    fact = lines.join(headers, "order_id", "left")
     lo, hi = int(start.replace("-", "")), int(end.replace("-", ""))
     key = F.col("order_date_key")
     # Bronze headers always carry a customer key (-1 when missing), so a null one means the
@@ -259,7 +262,7 @@ def revenue_loss_by_reason(
         .otherwise(F.lit("counted"))
     )
     return (
-        flagged.groupBy(reason.alias("reason"))
+        fact.groupBy(reason.alias("reason"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue"))
         .select("reason", "lines", F.col("revenue").cast(REVENUE).alias("revenue"))
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almacen.functions.columns import decimal_comma
 from almacen.operators.conform import repair_orphans
 from almacen.operators.joins import (
     join_customer_person,
@@ -92,18 +93,77 @@ def fact_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return join_lines_headers(lines.drop("modified_date"), headers).select(*FACT_COLUMNS)
 
 
+def _send_unknown_to_member(df: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
+    """Replace ``df[key]`` by -2 where it names no ``parent`` row; null stays null."""
+    flagged = key_found(df, key, parent, key, flag)
+    fixed = F.when(F.col(key).isNotNull() & ~F.col(flag), F.lit(-2).cast("bigint")).otherwise(F.col(key))
+    return flagged.withColumn(key, fixed).drop(flag)
+
+
 def conformed_fact_sales(
-    fact: DataFrame, customers: DataFrame, products: DataFrame
+    lines: DataFrame, headers: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """The fact with customer and product keys that name no dimension row sent to the -2
-    member, so marts joining those dimensions keep the revenue. Null keys stay null."""
-    flagged = key_found(fact, "customer_id", customers, "customer_id", "__customer_found")
-    flagged = key_found(flagged, "product_id", products, "product_id", "__product_found")
-    minus_two = F.lit(-2).cast("bigint")
-    sent_to_member = {
-        "customer_id": F.when(F.col("customer_id").isNotNull() & ~F.col("__customer_found"), minus_two)
-        .otherwise(F.col("customer_id")),
-        "product_id": F.when(F.col("product_id").isNotNull() & ~F.col("__product_found"), minus_two)
-        .otherwise(F.col("product_id")),
-    }
-    return flagged.select(*[sent_to_member.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])
+    member, so marts joining those dimensions keep the revenue. Null keys (headerless
+    lines) stay null.
+
+    Products are checked on the lines and customers on the headers, before the two meet, so
+    no check runs on the (larger) joined fact.
+    """
+    lines = _send_unknown_to_member(lines, "product_id", products, "__product_found")
+    headers = _send_unknown_to_member(headers, "customer_id", customers, "__customer_found")
+    return fact_sales(lines, headers)
+
+
+# Order-grain fact: the header columns of the fact with each order's lines already summed.
+ORDER_FACT_COLUMNS = (
+    "order_id",
+    "line_total",
+    "lines",
+    "net_amount",
+    "status",
+    "customer_id",
+    "territory_id",
+    "ship_method_id",
+    "order_date_key",
+    "due_date_key",
+    "ship_date_key",
+)
+
+
+def net_amount(line_total: str = "line_total", discount: str = "unit_discount"):
+    """A line's amount net of its per-unit discount (read like the price; missing or
+    unreadable counts as no discount)."""
+    rate = F.coalesce(decimal_comma(discount, 8, 3), F.lit(0).cast("decimal(8,3)"))
+    return F.col(line_total) * (F.lit(1) - rate)
+
+
+def order_totals(lines: DataFrame) -> DataFrame:
+    """Each order's gross total, line count and net total.
+
+    Lines of one order sit close together in the extract, so the partial aggregation before
+    the shuffle folds most of them away, and the result is already partitioned by order id
+    for the join with the headers.
+    """
+    return lines.groupBy("order_id").agg(
+        F.sum("line_total").alias("line_total"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(net_amount()).alias("net_amount"),
+    )
+
+
+def order_fact(totals: DataFrame, headers: DataFrame) -> DataFrame:
+    """Order totals with every header row of their order; summing any measure over this
+    equals summing it over the line-grain fact, for groupings by header columns."""
+    return totals.join(headers, "order_id", "left").select(*ORDER_FACT_COLUMNS)
+
+
+def order_fact_from_lines(fact: DataFrame) -> DataFrame:
+    """The line-grain fact in the order-fact shape (one line per row)."""
+    return fact.select(
+        "order_id",
+        "line_total",
+        F.lit(1).cast("bigint").alias("lines"),
+        net_amount().alias("net_amount"),
+        *ORDER_FACT_COLUMNS[4:],
+    )
