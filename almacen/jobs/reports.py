@@ -8,7 +8,6 @@ replace that table and return it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almacen.jobs.warehouse import Warehouse
 from almacen.plans import history, marts, quality
@@ -268,20 +267,7 @@ def mart_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
         "sales_by_subcategory_month": (wh.sales_by_subcategory_month, "revenue"),
         "sales_by_customer_category_month": (wh.sales_by_customer_category_month, "revenue"),
     }
-    return quality_totals(tables)
-
-
-def quality_totals(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).cast("decimal(38,3)").alias("revenue")).select(
-            F.lit(name).alias("table_name"), "rows", "revenue"
-        )
-        for name, (df, measure) in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return quality.table_totals(tables)
 
 
 # -- versions -----------------------------------------------------------------------------

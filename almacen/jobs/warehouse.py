@@ -211,6 +211,7 @@ class Warehouse:
             self.order_fact,
             self.dim_date,
             ("year", "month_name", "month", "quarter", "day_of_week", "day_name"),
+            self.calendar_days,
         )
 
     @cached_property
@@ -220,6 +221,7 @@ class Warehouse:
             self.fact_sales,
             self.dim_date,
             ("year", "month_name", "month", "quarter", "day_of_week", "day_name"),
+            self.calendar_days,
         )
 
     @cached_property

@@ -1,8 +1,8 @@
-"""Reference SQL for the warehouse tables and reports, written for DuckDB.
+"""Expected-result SQL for the warehouse tables and reports, written for DuckDB.
 
 Each ``sql/<name>.sql`` file states in plain SQL what one table or report returns, reading the
 raw extracts by their table names and the intermediate tables (bronze, silver, gold) by
-theirs. :func:`reference_sql` turns one file into a self-contained query by prepending the
+theirs. :func:`expected_sql` turns one file into a self-contained query by prepending the
 intermediate tables it names, recursively, as common table expressions. The tests run these
 queries over the same Parquet extracts and compare them with the Spark jobs.
 """
@@ -28,7 +28,7 @@ SAME_AS = {
 
 
 def available() -> list[str]:
-    """Names that have reference SQL."""
+    """Names that have expected-result SQL."""
     return sorted([p.stem for p in SQL_DIR.glob("*.sql")] + list(SAME_AS))
 
 
@@ -37,22 +37,22 @@ def sql_text(name: str) -> str:
     return (SQL_DIR / f"{SAME_AS.get(name, name)}.sql").read_text()
 
 
-def _referenced(text: str, candidates: list[str]) -> list[str]:
+def _named(text: str, candidates: list[str]) -> list[str]:
     code = re.sub(r"--[^\n]*", "", text)
     code = re.sub(r"'[^']*'", "''", code)
     return [c for c in candidates if re.search(rf"\b{re.escape(c)}\b", code)]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A self-contained DuckDB query for ``name`` over the raw extracts."""
     files = [p.stem for p in SQL_DIR.glob("*.sql")]
     target = SAME_AS.get(name, name)
     order: list[str] = []
 
     def visit(n: str, seen: tuple[str, ...]) -> None:
-        for dep in _referenced(sql_text(n), [f for f in files if f != n]):
+        for dep in _named(sql_text(n), [f for f in files if f != n]):
             if dep in seen:
-                raise ValueError(f"circular reference through {dep}")
+                raise ValueError(f"circular dependency through {dep}")
             if dep not in order:
                 visit(dep, (*seen, dep))
                 order.append(dep)

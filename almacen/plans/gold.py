@@ -26,9 +26,18 @@ def revenue(c: Column | str = "revenue") -> Column:
     return col.cast(REVENUE).alias("revenue")
 
 
-def counted_fact(fact: DataFrame, calendar: DataFrame, columns: tuple[str, ...] = MONTH_GRAIN) -> DataFrame:
-    """Fact rows whose order date is a calendar day, with the calendar's attributes."""
-    return join_calendar(fact, calendar, "order_date_key", columns)
+def counted_fact(
+    fact: DataFrame,
+    calendar: DataFrame,
+    columns: tuple[str, ...] = MONTH_GRAIN,
+    calendar_days: int | None = None,
+) -> DataFrame:
+    """Fact rows whose order date is a calendar day, with the calendar's attributes.
+
+    ``calendar_days`` (the calendar's row count, known from its date range) lets the join
+    broadcast the calendar only while it is small.
+    """
+    return join_calendar(fact, calendar, "order_date_key", columns, calendar_days)
 
 
 def sales_by_territory_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:

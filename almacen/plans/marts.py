@@ -243,6 +243,10 @@ def territory_year_to_date(territory_month: DataFrame) -> DataFrame:
     )
 
 
+# A pivot column per category: beyond this many, a wide table is the wrong shape.
+MAX_PIVOT_COLUMNS = 200
+
+
 def customer_category_pivot(customer_category_month: DataFrame, category_names: list[str]) -> DataFrame:
     """Marketing view: one row per customer name and month, one revenue column per category.
 
@@ -250,6 +254,8 @@ def customer_category_pivot(customer_category_month: DataFrame, category_names:
     avoids an extra job to discover them. Sales whose category name is null land in the
     ``category_unknown`` column.
     """
+    if len(category_names) > MAX_PIVOT_COLUMNS:
+        raise ValueError(f"{len(category_names)} categories exceed {MAX_PIVOT_COLUMNS} pivot columns")
     labelled = customer_category_month.withColumn(
         "__category", F.coalesce(F.col("category_name"), F.lit("category_unknown"))
     )

@@ -310,3 +310,14 @@ def territory_mismatch_orders(headers: DataFrame, customers: DataFrame) -> DataF
     return joined.where(F.col("order_territory_id") != F.col("customer_territory_id")).select(
         "order_id", "customer_id", "order_territory_id", "customer_territory_id"
     )
+
+
+def table_totals(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Row count and measure total of each table: ``{name: (table, measure column)}``."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows"), F.sum(measure).cast(REVENUE).alias("revenue")).select(
+            F.lit(name).alias("table_name"), "rows", "revenue"
+        )
+        for name, (df, measure) in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

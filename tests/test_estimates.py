@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from almacen.jobs import reports
-from almacen.plans.reference_sql import reference_sql
+from almacen.plans.expected import expected_sql
 from tests.conftest import duck
 
 
@@ -16,7 +16,7 @@ def test_distinct_customers(spark, small_dir):
            for r in reports.approx_distinct_customers_by_territory_month(spark, small_dir).collect()}
     exact = duck(small_dir).execute(
         "SELECT territory_id, year, month, count(DISTINCT customer_id) FROM ("
-        + reference_sql("counted") + ") GROUP BY ALL").fetchall()
+        + expected_sql("counted") + ") GROUP BY ALL").fetchall()
     assert len(got) == len(exact)
     for t, y, m, n in exact:
         assert _within(got[(t, y, m)], n, absolute=2 if n <= 100 else 0)
@@ -26,7 +26,7 @@ def test_distinct_products(spark, small_dir):
     got = {(r.customer_id, r.year): r.products
            for r in reports.approx_distinct_products_by_customer_year(spark, small_dir).collect()}
     exact = duck(small_dir).execute(
-        "SELECT customer_id, year, count(DISTINCT product_id) FROM (" + reference_sql("counted") + ") GROUP BY ALL"
+        "SELECT customer_id, year, count(DISTINCT product_id) FROM (" + expected_sql("counted") + ") GROUP BY ALL"
     ).fetchall()
     assert len(got) == len(exact)
     for c, y, n in exact:
@@ -38,7 +38,7 @@ def test_line_total_quantiles(spark, small_dir):
     con = duck(small_dir)
     values = con.execute(
         "SELECT p.category_name, c.year, list(CAST(c.line_total AS DOUBLE) ORDER BY c.line_total) FROM ("
-        + reference_sql("counted") + ") c JOIN (" + reference_sql("dim_product")
+        + expected_sql("counted") + ") c JOIN (" + expected_sql("dim_product")
         + ") p ON c.product_id = p.product_id WHERE c.line_total IS NOT NULL GROUP BY ALL"
     ).fetchall()
     assert len(got) == len(values)
@@ -56,7 +56,7 @@ def test_pivot_has_a_column_per_category(spark, small_dir):
     pivot = reports.customer_category_pivot(spark, small_dir)
     names = {r[0] for r in duck(small_dir).execute("SELECT DISTINCT name FROM product_categories").fetchall()}
     assert names <= set(pivot.columns)
-    mart = duck(small_dir).execute("SELECT sum(revenue) FROM (" + reference_sql("sales_by_customer_category_month") + ")").fetchall()[0][0]
+    mart = duck(small_dir).execute("SELECT sum(revenue) FROM (" + expected_sql("sales_by_customer_category_month") + ")").fetchall()[0][0]
     category_columns = [c for c in pivot.columns if c not in ("full_name", "year", "month_name", "month")]
     total = pivot.selectExpr(*[f"coalesce(sum(`{c}`), 0) AS `{c}`" for c in category_columns]).collect()[0]
     assert round(float(sum(total)), 3) == round(float(mart), 3)
