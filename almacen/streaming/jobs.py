@@ -169,7 +169,7 @@ def merge_latest(
     if path_exists(spark, target):
         stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
         candidates = stored.unionByName(incoming)
-    ensure_checkpoint_dir(spark, target)
+    ensure_checkpoint_dir(spark, target.rstrip("/").rsplit("/", 2)[0])
     merged = latest_versions(candidates, keys, order).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
