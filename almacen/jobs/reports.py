@@ -130,6 +130,17 @@ def customer_category_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.customer_category_pivot(wh.sales_by_customer_category_month, sorted(names))
 
 
+def customer_first_order_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buying customers and revenue per first-order cohort and month."""
+    return marts.customer_first_order_cohorts(Warehouse(spark, raw_dir).counted_orders)
+
+
+def sales_by_product_line_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly gross revenue by the catalogue's product line."""
+    wh = Warehouse(spark, raw_dir)
+    return marts.sales_by_product_line_month(wh.counted_fact, wh.raw("products"))
+
+
 # -- data quality -------------------------------------------------------------------------
 
 
@@ -292,6 +303,12 @@ def order_header_latest_versions(spark: SparkSession, raw_dir: str) -> DataFrame
     return wh.publish(current, CURRENT, "order_headers")
 
 
+def fact_sales_current_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The order-line fact built from the latest version of each line and order only."""
+    wh = Warehouse(spark, raw_dir)
+    return history.fact_sales_current_versions(wh.raw("order_lines"), wh.raw("order_headers"))
+
+
 def shipping_delay_by_method_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days from order to shipment per shipping method and month."""
     current = history.order_header_latest_versions(Warehouse(spark, raw_dir).raw("order_headers"))

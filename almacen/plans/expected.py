@@ -24,6 +24,7 @@ SAME_AS = {
     "stream_late_order_line_alerts": "late_order_lines",
     "stream_order_line_quarantine": "order_line_quarantine",
     "stream_sales_by_territory_month": "sales_by_territory_month",
+    "fact_sales_current_versions": "stream_fact_sales_upsert",
 }
 
 

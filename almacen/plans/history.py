@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.functions.columns import lenient_date
+from almacen.plans import bronze, silver
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START
 from almacen.operators.versions import distinct_rows, latest_versions
 
@@ -84,3 +85,11 @@ def overdue_orders(current_headers: DataFrame, as_of: str = "2025-01-01") -> Dat
     )
     days = F.datediff(F.coalesce(F.col("ship_date"), cutoff), F.col("due_date"))
     return dated.where(late).select("order_id", "status", "due_date", "ship_date", days.alias("days_overdue"))
+
+
+def fact_sales_current_versions(raw_lines: DataFrame, raw_headers: DataFrame) -> DataFrame:
+    """The order-line fact over current versions only: the latest version of each line,
+    cleaned, with the latest version of its order's header; one row per line id."""
+    lines = bronze.bronze_order_line(order_line_latest_versions(raw_lines))
+    headers = bronze.bronze_order_header(order_header_latest_versions(raw_headers))
+    return silver.fact_sales(lines, headers)

@@ -273,3 +273,43 @@ def customer_category_pivot(customer_category_month: DataFrame, category_names:
         *[F.col(f"`{v}`").cast(REVENUE).alias(v) for v in values],
     )
 
+
+
+def customer_first_order_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first counted order, with how many of them
+    bought and what they spent in each month since.
+
+    Orders are first summed per customer and month, so the cohort lookup and the final
+    grouping see one row per customer and month, never raw lines.
+    """
+    monthly = orders.groupBy("customer_id", *YEAR_MONTH).agg(F.sum("line_total").alias("revenue"))
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    first = monthly.groupBy("customer_id").agg(F.min(month_index).alias("__first"))
+    paired = monthly.join(first, "customer_id", "inner")
+    cohorts = paired.groupBy(
+        (F.floor(F.col("__first") / 12)).cast("int").alias("cohort_year"),
+        (F.col("__first") % 12 + 1).cast("int").alias("cohort_month"),
+        *YEAR_MONTH,
+    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+    return cohorts.select(
+        "cohort_year",
+        "cohort_month",
+        "year",
+        "month",
+        (F.col("year") * 12 + F.col("month") - 1 - (F.col("cohort_year") * 12 + F.col("cohort_month") - 1))
+        .cast("int")
+        .alias("months_since_first"),
+        "customers",
+        revenue(),
+    )
+
+
+def sales_by_product_line_month(counted: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Monthly gross revenue by the catalogue's product line, trimmed and upper-cased (the
+    export pads and mixes case); products without a line form the null group, and lines
+    whose product is missing or unknown (no catalogue row) drop out."""
+    lines = raw_products.select(
+        "product_id", F.upper(F.trim(F.col("product_line"))).alias("product_line")
+    )
+    totals = _via_dimension(counted, "product_id", lines, "product_line")
+    return totals.select("product_line", "year", "month", revenue())
