@@ -24,7 +24,11 @@ def read_csv_positional(
     Every column is read as a string (``_c0``, ``_c1`` ...); the first ``len(names)`` are kept
     under the given names and the rest are dropped.
     """
-    raw = spark.read.csv(path, sep=sep, header=False, inferSchema=False)
+    raw = (
+        spark.read.option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path, sep=sep, header=False, inferSchema=False)
+    )
     return raw.select([F.col(f"_c{i}").alias(name) for i, name in enumerate(names)])
 
 
@@ -49,7 +53,14 @@ def read_csv_comma(
 def _read_delimited(
     spark: SparkSession, path: str, sep: str, schema: T.StructType | None
 ) -> DataFrame:
-    reader = spark.read.option("sep", sep).option("header", True)
+    # Padding is data in the export (" 12" is a key the cleaning jobs must see), so fields
+    # keep their white space.
+    reader = (
+        spark.read.option("sep", sep)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)

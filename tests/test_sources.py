@@ -22,7 +22,13 @@ def test_csv_extracts_give_the_same_bronze_rows(spark, small_dir):
     folder = _fresh()
     for table, sep in [("order_lines", ";"), ("order_headers", ";"), ("customer_accounts", ",")]:
         raw = read_raw(spark, small_dir, table)
-        raw.write.option("sep", sep).option("header", True).csv(f"{folder}/{table}.csv")
+        (
+            raw.write.option("sep", sep)
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{folder}/{table}.csv")
+        )
     for table, builder in [("order_lines", bronze.bronze_order_line), ("order_headers", bronze.bronze_order_header),
                            ("customer_accounts", bronze.bronze_customer)]:
         from_csv = builder(read_raw(spark, folder, table, fmt="csv"))
