@@ -37,11 +37,6 @@ def month_name(c: Column | str, names: tuple[str, ...] = MONTH_NAMES) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in names]), F.month(_col(c)))
 
 
-def month_name_of(month: Column | str, names: tuple[str, ...] = MONTH_NAMES) -> Column:
-    """Name of a month number 1-12 from a January-first list."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), _col(month).cast("int"))
-
-
 def day_name(c: Column | str, names: tuple[str, ...] = DAY_NAMES) -> Column:
     """Name of the date's weekday from a Monday-first list."""
     return F.element_at(F.array(*[F.lit(n) for n in names]), F.weekday(_col(c)) + 1)

@@ -82,8 +82,9 @@ def check_raw_schemas(spark: SparkSession, raw_dir: str) -> None:
         raise ValueError(f"raw extracts differ from their declared schemas: {bad[:5]}")
 
 
-def flag_duplicate_keys(wh: Warehouse) -> int:
-    """Write the dimension key check and warn when a repeated key would multiply revenue."""
+def flag_duplicate_keys(wh: Warehouse, fail: bool = False) -> int:
+    """Write the dimension key check and warn when a repeated key would multiply revenue;
+    with ``fail``, stop the run instead."""
     tables = {
         "bronze_category": (wh.bronze_category, "category_id"),
         "bronze_subcategory": (wh.bronze_subcategory, "subcategory_id"),
@@ -91,7 +92,9 @@ def flag_duplicate_keys(wh: Warehouse) -> int:
         "bronze_person": (wh.bronze_person, "person_id"),
         "bronze_customer": (wh.bronze_customer, "customer_id"),
     }
-    _, n = wh.publish_counted(quality.duplicate_dimension_keys(tables), "checks", "duplicate_dimension_keys")
+    found, n = wh.publish_counted(quality.duplicate_dimension_keys(tables), "checks", "duplicate_dimension_keys")
+    if fail:
+        quality.assert_no_rows(found, "dimension keys held by more than one row")
     if n:
         log.warning("%d dimension keys are held by more than one row; marts repeat their revenue", n)
     return n
@@ -123,15 +126,17 @@ def gold_layer_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return literal_rows(spark, written, _REPORT)
 
 
-def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+def warehouse_full_refresh(spark: SparkSession, raw_dir: str, strict_keys: bool = False) -> DataFrame:
     """Rebuild all sixteen tables from the raw extracts: schema check, then bronze, silver
-    and gold in order, each layer reading only what the previous one wrote."""
+    and gold in order, each layer reading only what the previous one wrote. Repeated
+    dimension keys are flagged (written to the checks layer), or stop the run with
+    ``strict_keys``."""
     check_raw_schemas(spark, raw_dir)
     report = []
     for name, rows in _run_layer(Warehouse(spark, raw_dir), BRONZE):
         report.append((name, BRONZE, rows))
     stored = Warehouse(spark, raw_dir, stored_layers=(BRONZE,))
-    flag_duplicate_keys(stored)
+    flag_duplicate_keys(stored, fail=strict_keys)
     for name, rows in _run_layer(stored, SILVER):
         report.append((name, SILVER, rows))
     for name, rows in _run_layer(Warehouse(spark, raw_dir, stored_layers=(BRONZE, SILVER)), GOLD):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almacen.functions.columns import decimal_comma, lenient_date, lenient_int, date_key
-from almacen.functions.dates import CALENDAR_END, CALENDAR_START
+from almacen.functions.dates import CALENDAR_END, CALENDAR_START, in_calendar
 from almacen.operators.conform import unmatched_rows
 from almacen.operators.joins import key_found
 from almacen.plans.gold import REVENUE
@@ -248,7 +248,6 @@ def revenue_loss_by_reason(
     lines = key_found(lines, "product_id", products, "product_id", "__product_found")
     headers = key_found(headers, "customer_id", customers, "customer_id", "__customer_found")
     fact = lines.join(headers, "order_id", "left")
-    lo, hi = int(start.replace("-", "")), int(end.replace("-", ""))
     key = F.col("order_date_key")
     # Bronze headers always carry a customer key (-1 when missing), so a null one means the
     # line found no header.
@@ -256,7 +255,7 @@ def revenue_loss_by_reason(
         F.when(F.col("line_total").isNull(), F.lit("no_amount"))
         .when(F.col("customer_id").isNull(), F.lit("no_header"))
         .when(key.isNull(), F.lit("order_date_missing"))
-        .when((key < lo) | (key > hi), F.lit("order_date_out_of_calendar"))
+        .when(~in_calendar(key, start, end), F.lit("order_date_out_of_calendar"))
         .when(~F.col("__product_found"), F.lit("unknown_product"))
         .when(~F.col("__customer_found"), F.lit("unknown_customer"))
         .otherwise(F.lit("counted"))

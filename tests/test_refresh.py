@@ -70,3 +70,9 @@ def test_incremental_load_equals_full_rebuild(spark, small_dir, full_build):
     report = refresh_after_arrivals(spark, earlier, later, "load-1").collect()
     assert _tables(spark, Warehouse(spark, earlier)) == full
     assert {r.job: r.rows for r in report}["fact_sales"] == len(full["fact_sales"])
+
+
+def test_strict_key_check_stops_on_repeated_keys(spark, small_dir):
+    # The customer extract repeats some accounts, so a strict run must stop.
+    with pytest.raises(ValueError, match="dimension keys"):
+        warehouse_full_refresh(spark, small_dir, strict_keys=True)
