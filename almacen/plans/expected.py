@@ -41,7 +41,7 @@ def sql_text(name: str) -> str:
 def _named(text: str, candidates: list[str]) -> list[str]:
     code = re.sub(r"--[^\n]*", "", text)
     code = re.sub(r"'[^']*'", "''", code)
-    return [c for c in candidates if re.search(rf"\b{re.escape(c)}\b", code)]
+    return [c for c in candidates if re.search(rf"\b(?:FROM|JOIN)\s+{re.escape(c)}\b", code, re.IGNORECASE)]
 
 
 def expected_sql(name: str) -> str:
