@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almacen.jobs.warehouse import Warehouse
+from almacen.operators.versions import merge_latest, read_current
 from almacen.plans import history, marts, quality
 from almacen.sources.readers import found_schema
 from almacen.sources.schemas import RAW_SCHEMAS
@@ -290,17 +291,23 @@ def dedup_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_line_latest_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Current-state order lines, written to the current-lines table."""
+    """Merge the order-line extract into the current-lines table (one row per line id, the
+    newest version winning, so an older version never replaces a newer one) and return it."""
     wh = Warehouse(spark, raw_dir)
-    current = history.order_line_latest_versions(wh.raw("order_lines"))
-    return wh.publish(current, CURRENT, "order_lines")
+    target = wh.path(CURRENT, "order_lines")
+    merge_latest(
+        wh.raw("order_lines"), target, ["sales_order_detail_id"], history.line_version_order(), "sales_order_detail_id"
+    )
+    return read_current(spark, target)
 
 
 def order_header_latest_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Current-state order headers, written to the current-headers table."""
+    """Merge the order-header extract into the current-headers table (one row per order, the
+    newest version winning) and return it."""
     wh = Warehouse(spark, raw_dir)
-    current = history.order_header_latest_versions(wh.raw("order_headers"))
-    return wh.publish(current, CURRENT, "order_headers")
+    target = wh.path(CURRENT, "order_headers")
+    merge_latest(wh.raw("order_headers"), target, ["sales_order_id"], history.header_version_order(), "sales_order_id")
+    return read_current(spark, target)
 
 
 def fact_sales_current_versions(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almacen.sources.writers import ensure_checkpoint_dir, path_exists
+
+# Buckets of a current-state table; a merge rewrites only the buckets its keys hash to.
+DEFAULT_BUCKETS = 16
+
 
 def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row whose ``order`` values are greatest (compared left to right).
@@ -25,3 +30,52 @@ def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, nulls equal to nulls."""
     return df.distinct()
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """Hash bucket of a key: the storage partition of current-state tables."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def merge_latest(
+    batch: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    bucket_key: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Merge a batch of row versions into a current-state table keyed by ``keys``.
+
+    Only the buckets the batch touches are read and rewritten; within them the newest
+    version per key wins, so an older version arriving late never replaces a newer one and
+    merging the same batch twice gives the same table. The merged buckets are checkpointed
+    before they replace the stored ones, cutting the read of the table they overwrite.
+    """
+    spark = batch.sparkSession
+    incoming = latest_versions(batch, keys, order).withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
+    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    candidates = incoming
+    if path_exists(spark, target):
+        stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
+        candidates = stored.unionByName(incoming)
+    ensure_checkpoint_dir(spark, target.rstrip("/").rsplit("/", 2)[0])
+    merged = latest_versions(candidates, keys, order).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(target)
+    )
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """A current-state table without its bucket column."""
+    return spark.read.parquet(target).drop("bucket")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A current-state table, or None before its first merge."""
+    return read_current(spark, path) if path_exists(spark, path) else None

@@ -26,9 +26,14 @@ def dedup_order_lines(raw_lines: DataFrame) -> DataFrame:
     return distinct_rows(raw_lines)
 
 
+def line_version_order() -> list:
+    """Version order of order-line rows: the latest modification wins."""
+    return [F.col("modified_date")]
+
+
 def order_line_latest_versions(raw_lines: DataFrame) -> DataFrame:
     """One row per order-line id: the row with the latest ``modified_date``."""
-    return latest_versions(raw_lines, ["sales_order_detail_id"], [F.col("modified_date")])
+    return latest_versions(raw_lines, ["sales_order_detail_id"], line_version_order())
 
 
 def header_version_order() -> list:

@@ -25,15 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import join_calendar
-from almacen.operators.versions import latest_versions
+from almacen.operators.versions import DEFAULT_BUCKETS, bucket_of, merge_latest, read_current, read_if_present
 from almacen.plans import bronze, history, quality, silver
 from almacen.plans.gold import REVENUE
 from almacen.sources.schemas import RAW_SCHEMAS
-from almacen.sources.writers import ensure_checkpoint_dir, path_exists, table_path
-
-# Buckets of a current-state table; a micro-batch rewrites only the buckets its keys hash to.
-DEFAULT_BUCKETS = 16
-
+from almacen.sources.writers import ensure_checkpoint_dir, table_path
 
 def raw_stream(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
@@ -141,44 +137,6 @@ def late_line_alerts(
 # -- current state ------------------------------------------------------------------------
 
 
-def _bucket(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def merge_latest(
-    batch: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    bucket_key: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge a batch of row versions into a current-state table keyed by ``keys``.
-
-    Only the buckets the batch touches are read and rewritten; within them the newest
-    version per key wins, so an older version arriving late never replaces a newer one and
-    merging the same batch twice gives the same table. The merged buckets are checkpointed
-    before they replace the stored ones, cutting the read of the table they overwrite.
-    """
-    spark = batch.sparkSession
-    incoming = latest_versions(batch, keys, order).withColumn("bucket", _bucket(F.col(bucket_key), buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    candidates = incoming
-    if path_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        candidates = stored.unionByName(incoming)
-    ensure_checkpoint_dir(spark, target.rstrip("/").rsplit("/", 2)[0])
-    merged = latest_versions(candidates, keys, order).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-
-
 def upsert_stream(
     stream: DataFrame,
     target: str,
@@ -230,18 +188,9 @@ def upsert_order_headers(
     return upsert_stream(stream, target, table_path(root, "_streams", "current_order_headers"), "current_order_headers", merge, available_now)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """A current-state table without its bucket column."""
-    return spark.read.parquet(target).drop("bucket")
-
-
 # -- fact ---------------------------------------------------------------------------------
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_current(spark, path) if path_exists(spark, path) else None
-
-
 def upsert_fact_sales(
     spark: SparkSession,
     lines_landing: str,
@@ -289,20 +238,20 @@ def _refresh_fact(
     spark: SparkSession, lines_path: str, headers_path: str, root: str, order_ids: DataFrame, buckets: int
 ) -> None:
     target = table_path(root, "silver", "fact_sales_current")
-    touched = [r["bucket"] for r in order_ids.select(_bucket(F.col("order_id"), buckets).alias("bucket")).distinct().collect()]
+    touched = [r["bucket"] for r in order_ids.select(bucket_of(F.col("order_id"), buckets).alias("bucket")).distinct().collect()]
     if not touched:
         return
-    lines = _read_if_present(spark, lines_path)
+    lines = read_if_present(spark, lines_path)
     if lines is None:
         return
-    headers = _read_if_present(spark, headers_path)
+    headers = read_if_present(spark, headers_path)
     if headers is None:
         headers = spark.createDataFrame([], RAW_SCHEMAS["order_headers"])
-    in_touched = _bucket(F.col("sales_order_id"), buckets).isin(touched)
+    in_touched = bucket_of(F.col("sales_order_id"), buckets).isin(touched)
     fact = silver.fact_sales(
         bronze.bronze_order_line(lines.where(in_touched)),
         bronze.bronze_order_header(headers.where(in_touched)),
-    ).withColumn("bucket", _bucket(F.col("order_id"), buckets))
+    ).withColumn("bucket", bucket_of(F.col("order_id"), buckets))
     ensure_checkpoint_dir(spark, root)
     fact = fact.checkpoint(eager=True)
     (
@@ -340,7 +289,7 @@ def territory_month_mart_stream(
 
     def merge(updated: DataFrame, batch_id: int) -> None:
         updated = updated.select("territory_id", "year", "month_name", "month", F.col("revenue").cast(REVENUE).alias("revenue"))
-        current = _read_if_present(spark, target)
+        current = read_if_present(spark, target)
         if current is not None:
             kept = current.join(updated.select("territory_id", "year", "month"), ["territory_id", "year", "month"], "left_anti")
             updated = kept.unionByName(updated)

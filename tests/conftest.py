@@ -27,15 +27,15 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    # A fresh checkpoint folder for this test session: each extract folder gets its own
+    # warehouse under it, so tables of different folders or earlier runs never mix.
     session = build_session(
         "local[*]",
         app_name="almacen-tests",
         shuffle_partitions=8,
-        extra={"spark.almacen.warehouse": f"{scratch}/warehouse", "spark.sql.shuffle.partitions": "8"},
+        extra={"spark.checkpoint.dir": f"{scratch}/checkpoints", "spark.sql.shuffle.partitions": "8"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 

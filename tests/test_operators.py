@@ -121,3 +121,22 @@ def test_latest_versions_prefers_greatest_order(spark):
 def test_sort_by_date(spark):
     df = spark.createDataFrame([(dt.date(2020, 1, 3),), (dt.date(2020, 1, 1),)], "calendar_date date")
     assert [r[0].day for r in sort_by_date(df).collect()] == [1, 3]
+
+
+def test_merge_latest_never_lets_an_older_version_win(spark):
+    import tempfile
+
+    from almacen.operators.versions import merge_latest, read_current
+
+    target = f"{tempfile.mkdtemp(prefix='almacen-merge-')}/current"
+    ts = dt.datetime
+    schema = "k bigint, at timestamp, v string"
+    newer = spark.createDataFrame([(1, ts(2020, 1, 5), "new"), (2, ts(2020, 1, 1), "only")], schema)
+    older = spark.createDataFrame([(1, ts(2020, 1, 1), "old"), (3, ts(2020, 1, 2), "late key")], schema)
+    order = [F.col("at")]
+    merge_latest(newer, target, ["k"], order, "k", buckets=4)
+    merge_latest(older, target, ["k"], order, "k", buckets=4)
+    first = sorted((r.k, r.v) for r in read_current(spark, target).collect())
+    assert first == [(1, "new"), (2, "only"), (3, "late key")]
+    merge_latest(older, target, ["k"], order, "k", buckets=4)
+    assert sorted((r.k, r.v) for r in read_current(spark, target).collect()) == first
