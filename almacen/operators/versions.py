@@ -58,17 +58,22 @@ def merge_latest(
     if not touched:
         return
     candidates = incoming
+    replace_touched_only = True
     if path_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col("bucket").isin(touched))
+        stored = spark.read.parquet(target)
+        if "bucket" in stored.columns:
+            stored = stored.where(F.col("bucket").isin(touched))
+        else:
+            # A table written without buckets is adopted whole and rewritten bucketed once.
+            stored = stored.withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
+            replace_touched_only = False
         candidates = stored.unionByName(incoming)
     ensure_checkpoint_dir(spark, target.rstrip("/").rsplit("/", 2)[0])
     merged = latest_versions(candidates, keys, order).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
+    writer = merged.write.mode("overwrite").partitionBy("bucket")
+    if replace_touched_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(target)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
