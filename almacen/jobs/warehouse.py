@@ -16,7 +16,7 @@ from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import calendar_days
 from almacen.plans import bronze, gold, silver
 from almacen.sources.readers import read_raw, read_table
-from almacen.sources.writers import append_table, table_path, warehouse_root, write_table
+from almacen.sources.writers import table_path, warehouse_root, write_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -99,9 +99,6 @@ class Warehouse:
         write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), self.root, layer, name, partition_by)
         return self.read(layer, name).select(*columns), int(written.get["rows"])
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        append_table(df, self.root, layer, name)
-
     def _table(self, layer: str, name: str, build) -> DataFrame:
         """A given override, the written table when ``layer`` is read from storage, else the
         table built from its inputs."""

@@ -78,13 +78,6 @@ def write_table(
     return path
 
 
-def append_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Add the rows of ``df`` to a table, creating it when missing."""
-    path = table_path(root, layer, name)
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
