@@ -84,3 +84,11 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A current-state table, or None before its first merge."""
     return read_current(spark, path) if path_exists(spark, path) else None
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """The rows of the given buckets of a current-state table (partition pruning, no full
+    scan), or None before its first merge."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("bucket").isin(buckets)).drop("bucket")

@@ -25,7 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import join_calendar
-from almacen.operators.versions import DEFAULT_BUCKETS, bucket_of, merge_latest, read_current, read_if_present
+from almacen.operators.versions import (
+    DEFAULT_BUCKETS,
+    bucket_of,
+    merge_latest,
+    read_buckets,
+    read_current,
+    read_if_present,
+)
 from almacen.plans import bronze, history, quality, silver
 from almacen.plans.gold import REVENUE
 from almacen.sources.schemas import RAW_SCHEMAS
@@ -163,7 +170,7 @@ def upsert_order_lines(
     target = table_path(root, "current", "order_lines")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, target, ["sales_order_detail_id"], [F.col("modified_date")], "sales_order_detail_id", buckets)
+        merge_latest(batch, target, ["sales_order_detail_id"], history.line_version_order(), "sales_order_detail_id", buckets)
 
     stream = raw_stream(spark, landing_dir, "order_lines", files_per_batch)
     return upsert_stream(stream, target, table_path(root, "_streams", "current_order_lines"), "current_order_lines", merge, available_now)
@@ -215,7 +222,7 @@ def upsert_fact_sales(
 
     def merge_lines(batch: DataFrame, batch_id: int) -> None:
         with one_at_a_time:
-            merge_latest(batch, lines_path, ["sales_order_detail_id"], [F.col("modified_date")], "sales_order_id", buckets)
+            merge_latest(batch, lines_path, ["sales_order_detail_id"], history.line_version_order(), "sales_order_id", buckets)
             refresh_fact_from(batch)
 
     def merge_headers(batch: DataFrame, batch_id: int) -> None:
@@ -241,16 +248,17 @@ def _refresh_fact(
     touched = [r["bucket"] for r in order_ids.select(bucket_of(F.col("order_id"), buckets).alias("bucket")).distinct().collect()]
     if not touched:
         return
-    lines = read_if_present(spark, lines_path)
+    # Both current tables are bucketed by order id, so the touched orders' rows are read by
+    # partition pruning alone.
+    lines = read_buckets(spark, lines_path, touched)
     if lines is None:
         return
-    headers = read_if_present(spark, headers_path)
+    headers = read_buckets(spark, headers_path, touched)
     if headers is None:
         headers = spark.createDataFrame([], RAW_SCHEMAS["order_headers"])
-    in_touched = bucket_of(F.col("sales_order_id"), buckets).isin(touched)
     fact = silver.fact_sales(
-        bronze.bronze_order_line(lines.where(in_touched)),
-        bronze.bronze_order_header(headers.where(in_touched)),
+        bronze.bronze_order_line(lines),
+        bronze.bronze_order_header(headers),
     ).withColumn("bucket", bucket_of(F.col("order_id"), buckets))
     ensure_checkpoint_dir(spark, root)
     fact = fact.checkpoint(eager=True)
