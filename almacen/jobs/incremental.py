@@ -18,7 +18,7 @@ rebuilt by the full refresh.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from almacen.jobs.warehouse import BRONZE, GOLD, MARTS, SILVER, Warehouse, with_
 from almacen.plans import bronze, silver
 from almacen.sources.literals import literal_rows
 from almacen.sources.readers import raw_path, read_raw
-from almacen.sources.writers import path_exists
+from almacen.sources.writers import ensure_checkpoint_dir, path_exists
 
 ARRIVALS = {"order_lines": "bronze_order_line", "order_headers": "bronze_order_header"}
 
@@ -56,21 +56,27 @@ def stage_arrivals(wh: Warehouse, arrivals_dir: str, load_id: str) -> dict[str,
     return staged
 
 
-def _all_bronze(wh: Warehouse, table: str) -> DataFrame:
-    """A bronze order table: the full load plus every staged arrival."""
+def _all_bronze(wh: Warehouse, table: str, except_load: str | None = None) -> DataFrame:
+    """A bronze order table: the full load plus every staged arrival (but ``except_load``)."""
     base = wh.read(BRONZE, table)
     arrivals = _arrivals_path(wh, table)
     if path_exists(wh.spark, arrivals):
-        base = base.unionByName(wh.spark.read.parquet(arrivals).drop("load_id"))
+        staged = wh.spark.read.parquet(arrivals)
+        if except_load is not None:
+            staged = staged.where(F.col("load_id") != except_load)
+        base = base.unionByName(staged.drop("load_id"))
     return base
 
 
-def affected_months(lines: DataFrame, headers: DataFrame, new: dict[str, DataFrame]) -> tuple[list[int], bool]:
+def affected_months(
+    headers: DataFrame, earlier_headers: DataFrame, new: dict[str, DataFrame]
+) -> tuple[list[int], bool]:
     """Order months whose fact rows the load changes, and whether the no-date partition does.
 
     The touched orders are those of the load's lines and headers; their months are the
-    months of all their header rows, old and new. The list is bounded by the calendar's
-    month count, so it is collected.
+    months of all their header rows, old and new. The no-date partition changes when a
+    touched order had no header before this load (its lines sat there) or has a header
+    without a readable date. The month list is bounded by the calendar, so it is collected.
     """
     touched = None
     for table in new.values():
@@ -81,12 +87,17 @@ def affected_months(lines: DataFrame, headers: DataFrame, new: dict[str, DataFra
     touched = touched.distinct()
     months = with_order_month(headers).join(touched, "order_id", "left_semi").select("order_month").distinct()
     found = [r["order_month"] for r in months.collect()]
-    headerless = touched.join(headers.select("order_id"), "order_id", "left_anti").limit(1).count() > 0
-    return sorted(m for m in found if m is not None), headerless or any(m is None for m in found)
+    was_headerless = touched.join(earlier_headers.select("order_id"), "order_id", "left_anti").limit(1).count() > 0
+    return sorted(m for m in found if m is not None), was_headerless or any(m is None for m in found)
 
 
 def rebuild_fact_months(wh: Warehouse, lines: DataFrame, headers: DataFrame, months: list[int], no_date: bool) -> None:
-    """Replace the fact partitions of ``months`` (and the no-date one) from bronze rows."""
+    """Replace the fact partitions of ``months`` (and the no-date one) from bronze rows.
+
+    Arrivals only add rows, so a dated month never loses rows; the no-date partition can,
+    when the last lines without a dated header get one. In that rare case the fact is
+    rewritten once without that partition (replacing partitions cannot remove one).
+    """
     keep = F.col("order_month").isin(months) if months else F.lit(False)
     if no_date:
         keep = keep | F.col("order_month").isNull()
@@ -96,13 +107,20 @@ def rebuild_fact_months(wh: Warehouse, lines: DataFrame, headers: DataFrame, mon
     if no_date:
         headerless = lines.join(headers.select("order_id"), "order_id", "left_anti")
         rows = rows.unionByName(silver.fact_sales(headerless, headers.where(F.lit(False))))
+    undated = Observation("undated_fact_rows")
+    path = wh.path(SILVER, "fact_sales")
     (
         with_order_month(rows)
+        .observe(undated, F.count_if(F.col("order_month").isNull()).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
-        .parquet(wh.path(SILVER, "fact_sales"))
+        .parquet(path)
     )
+    if no_date and undated.get["rows"] == 0:
+        ensure_checkpoint_dir(wh.spark, wh.root)
+        dated = wh.spark.read.parquet(path).where(F.col("order_month").isNotNull()).checkpoint(eager=True)
+        dated.write.mode("overwrite").partitionBy("order_month").parquet(path)
 
 
 def rebuild_mart_months(wh: Warehouse, months: list[int]) -> None:
@@ -142,7 +160,8 @@ def refresh_after_arrivals(
     new = stage_arrivals(wh, arrivals_dir, load_id)
     lines = _all_bronze(wh, "bronze_order_line")
     headers = _all_bronze(wh, "bronze_order_header")
-    months, no_date = affected_months(lines, headers, new)
+    earlier_headers = _all_bronze(wh, "bronze_order_header", except_load=load_id)
+    months, no_date = affected_months(headers, earlier_headers, new)
     rebuild_fact_months(wh, lines, headers, months, no_date)
     rebuild_mart_months(wh, months)
     report = [("fact_sales", wh.read(SILVER, "fact_sales").count())]

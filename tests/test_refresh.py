@@ -76,3 +76,39 @@ def test_strict_key_check_stops_on_repeated_keys(spark, small_dir):
     # The customer extract repeats some accounts, so a strict run must stop.
     with pytest.raises(ValueError, match="dimension keys"):
         warehouse_full_refresh(spark, small_dir, strict_keys=True)
+
+
+def test_incremental_load_that_dates_the_last_undated_lines(spark, small_dir):
+    from almacen.sources.schemas import ORDER_HEADERS, ORDER_LINES
+
+    base = Path(tempfile.mkdtemp(prefix="almacen-undated-"))
+    earlier, later = base / "earlier", base / "later"
+    earlier.mkdir()
+    later.mkdir()
+    for table in RAW_TABLES:
+        if table not in ("order_lines", "order_headers"):
+            shutil.copy(f"{small_dir}/{table}.parquet", earlier / f"{table}.parquet")
+
+    def headers(rows):
+        return spark.createDataFrame(
+            [(k, 1, d, "2020-02-01 00:00:00.000", None, 5, True, None, 11001, 1, 1, None, d) for k, d in rows],
+            ORDER_HEADERS,
+        )
+
+    def lines(rows):
+        return spark.createDataFrame(
+            [(o, i, None, 1, 1001, 1, "10,0000", "0,00", f"g{i}", None) for o, i in rows], ORDER_LINES
+        )
+
+    # Made-up orders: order 2's lines arrive before its header, which comes in the later load.
+    headers([(1, "2020-01-05 10:00:00.000")]).write.parquet(str(earlier / "order_headers.parquet"))
+    lines([(1, 1), (2, 2), (2, 3)]).write.parquet(str(earlier / "order_lines.parquet"))
+    headers([(2, "2020-03-07 09:00:00.000")]).write.parquet(str(later / "order_headers.parquet"))
+
+    warehouse_full_refresh(spark, str(earlier))
+    refresh_after_arrivals(spark, str(earlier), str(later), "load-1")
+    stored = spark.read.parquet(Warehouse(spark, str(earlier)).path(SILVER, "fact_sales"))
+    assert stored.where(F.col("order_month").isNull()).count() == 0
+    assert sorted((r.order_line_id, r.order_month) for r in stored.collect()) == [(1, 202001), (2, 202003), (3, 202003)]
+    mart = spark.read.parquet(Warehouse(spark, str(earlier)).path(GOLD, "sales_by_territory_month"))
+    assert sorted((r.year, r.month, float(r.revenue)) for r in mart.collect()) == [(2020, 1, 10.0), (2020, 3, 20.0)]
