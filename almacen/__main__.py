@@ -33,6 +33,10 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="almacen", description=__doc__.splitlines()[0])
     parser.add_argument("--warehouse", help="root folder of the warehouse tables")
+    parser.add_argument(
+        "--format", default="parquet", choices=["parquet", "csv", "json", "export"],
+        help="format of the raw extracts (export: each in the sales system's own format)",
+    )
     sub = parser.add_subparsers(dest="command", required=True)
     full = sub.add_parser("full-refresh", help="rebuild all sixteen tables")
     full.add_argument("raw_dir")
@@ -50,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     extra = {WAREHOUSE_CONF: args.warehouse} if args.warehouse else None
     spark = build_session(extra=extra)
     if args.command == "full-refresh":
-        result = refresh.warehouse_full_refresh(spark, args.raw_dir, strict_keys=args.strict_keys)
+        result = refresh.warehouse_full_refresh(spark, args.raw_dir, strict_keys=args.strict_keys, fmt=args.format)
     elif args.command == "incremental":
         result = incremental.refresh_after_arrivals(spark, args.raw_dir, args.arrivals_dir, args.load_id)
     else:

@@ -69,9 +69,12 @@ def _missing(spark: SparkSession, wh: Warehouse, layer: str) -> bool:
     return not all(table_exists(spark, wh.path(layer, n)) for n in LAYER_JOBS[layer])
 
 
-def check_raw_schemas(spark: SparkSession, raw_dir: str) -> None:
+def check_raw_schemas(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> None:
     """Stop before any cleaning when a raw extract's columns or types differ from the
-    declared schema."""
+    declared schema. Text extracts carry no types: their header is checked against the
+    declared names when they are read."""
+    if fmt != "parquet":
+        return
     found = {t: found_schema(spark, raw_dir, t) for t in RAW_SCHEMAS}
     bad = [
         r
@@ -100,45 +103,47 @@ def flag_duplicate_keys(wh: Warehouse, fail: bool = False) -> int:
     return n
 
 
-def bronze_layer_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+def bronze_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run the seven raw-to-bronze jobs, each replacing its table; one row per job."""
-    written = _run_layer(Warehouse(spark, raw_dir), BRONZE)
+    written = _run_layer(Warehouse(spark, raw_dir, fmt), BRONZE)
     return literal_rows(spark, written, _REPORT)
 
 
-def silver_layer_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+def silver_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """Build the calendar, dimensions and fact from the written bronze tables (writing the
     bronze layer first when it is missing); one row per job."""
-    wh = Warehouse(spark, raw_dir, stored_layers=(BRONZE,))
+    wh = Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE,))
     if _missing(spark, wh, BRONZE):
-        _run_layer(Warehouse(spark, raw_dir), BRONZE)
+        _run_layer(Warehouse(spark, raw_dir, fmt), BRONZE)
     written = _run_layer(wh, SILVER)
     return literal_rows(spark, written, _REPORT)
 
 
-def gold_layer_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+def gold_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """Publish the five marts from the written silver tables (writing missing upstream
     layers first); one row per job."""
-    wh = Warehouse(spark, raw_dir, stored_layers=(BRONZE, SILVER))
+    wh = Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE, SILVER))
     if _missing(spark, wh, SILVER):
-        silver_layer_refresh(spark, raw_dir)
+        silver_layer_refresh(spark, raw_dir, fmt)
     written = _run_layer(wh, GOLD)
     return literal_rows(spark, written, _REPORT)
 
 
-def warehouse_full_refresh(spark: SparkSession, raw_dir: str, strict_keys: bool = False) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, raw_dir: str, strict_keys: bool = False, fmt: str = "parquet"
+) -> DataFrame:
     """Rebuild all sixteen tables from the raw extracts: schema check, then bronze, silver
     and gold in order, each layer reading only what the previous one wrote. Repeated
     dimension keys are flagged (written to the checks layer), or stop the run with
-    ``strict_keys``."""
-    check_raw_schemas(spark, raw_dir)
+    ``strict_keys``. ``fmt`` is the landing folder's format (see ``read_raw``)."""
+    check_raw_schemas(spark, raw_dir, fmt)
     report = []
-    for name, rows in _run_layer(Warehouse(spark, raw_dir), BRONZE):
+    for name, rows in _run_layer(Warehouse(spark, raw_dir, fmt), BRONZE):
         report.append((name, BRONZE, rows))
-    stored = Warehouse(spark, raw_dir, stored_layers=(BRONZE,))
+    stored = Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE,))
     flag_duplicate_keys(stored, fail=strict_keys)
     for name, rows in _run_layer(stored, SILVER):
         report.append((name, SILVER, rows))
-    for name, rows in _run_layer(Warehouse(spark, raw_dir, stored_layers=(BRONZE, SILVER)), GOLD):
+    for name, rows in _run_layer(Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE, SILVER)), GOLD):
         report.append((name, GOLD, rows))
     return literal_rows(spark, report, _FULL_REPORT)

@@ -81,10 +81,29 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name}")
 
 
+# How the sales system exports each extract: headerless `;` text for categories, multi-line
+# JSON arrays for the catalogue and persons, `,` text for accounts, `;` text for orders.
+EXPORT_FORMATS: dict[str, tuple[str, str | None]] = {
+    "product_categories": ("csv_positional", ";"),
+    "product_subcategories": ("json", None),
+    "products": ("json", None),
+    "persons": ("json", None),
+    "customer_accounts": ("csv", ","),
+    "order_headers": ("csv", ";"),
+    "order_lines": ("csv", ";"),
+}
+
+_SUFFIX = {"parquet": "parquet", "csv": "csv", "csv_positional": "csv", "json": "json"}
+
+
+def raw_format(table: str, fmt: str) -> str:
+    """The file format of ``table`` in a landing folder of format ``fmt``."""
+    return EXPORT_FORMATS[table][0] if fmt == "export" else fmt
+
+
 def raw_path(raw_dir: str, table: str, fmt: str = "parquet") -> str:
     """Location of a raw extract inside a landing folder."""
-    suffix = {"parquet": "parquet", "csv": "csv", "json": "json"}[fmt]
-    return f"{raw_dir.rstrip('/')}/{table}.{suffix}"
+    return f"{raw_dir.rstrip('/')}/{table}.{_SUFFIX[raw_format(table, fmt)]}"
 
 
 def read_raw(
@@ -97,17 +116,22 @@ def read_raw(
     """Read one raw extract with its declared schema.
 
     ``fmt`` is ``parquet`` (the default), ``csv`` (``sep`` defaults to ``;``; customer accounts
-    use ``,``) or ``json`` (multi-line arrays).
+    use ``,``), ``json`` (multi-line arrays) or ``export``: each extract in the format the
+    sales system writes it (see :data:`EXPORT_FORMATS`).
     """
     schema = RAW_SCHEMAS[table]
+    kind = raw_format(table, fmt)
     path = raw_path(raw_dir, table, fmt)
-    if fmt == "parquet":
+    if kind == "parquet":
         return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
+    if kind == "csv":
         if sep is None:
-            sep = "," if table == "customer_accounts" else ";"
+            sep = EXPORT_FORMATS[table][1] or ";"
         return _read_delimited(spark, path, sep, schema)
-    if fmt == "json":
+    if kind == "csv_positional":
+        named = read_csv_positional(spark, path, schema.fieldNames(), sep or EXPORT_FORMATS[table][1] or ";")
+        return named.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if kind == "json":
         return read_json_array(spark, path, schema)
     raise ValueError(f"unknown raw format {fmt!r}")
 
