@@ -35,6 +35,10 @@ PARTITIONING: dict[str, tuple[str, ...]] = {
     "fact_sales": ("order_month",),
     **{m: ("year", "month") for m in MARTS},
 }
+# Product dimensions up to this many rows (a few tens of MB of product id and category name)
+# are broadcast for line-level category lookups; larger ones are joined after summing.
+PRODUCT_BROADCAST_ROWS = 1_000_000
+
 # Columns that exist only to partition storage.
 STORAGE_ONLY = ("order_month",)
 
@@ -238,8 +242,18 @@ class Warehouse:
         """Summed from the product mart (the written one once a refresh has published it)."""
         return gold.sales_by_subcategory_month(self.sales_by_product_month)
 
+    @cached_property
+    def products_fit_broadcast(self) -> bool:
+        """Whether the product dimension is small enough to send to every executor, by its
+        row count (one small job over the catalogue)."""
+        return self.dim_product.limit(PRODUCT_BROADCAST_ROWS + 1).count() <= PRODUCT_BROADCAST_ROWS
+
     @cached_property
     def sales_by_customer_category_month(self) -> DataFrame:
         return gold.sales_by_customer_category_month(
-            self.fact_sales, self.dim_date, self.dim_product, self.dim_customer
+            self.fact_sales,
+            self.dim_date,
+            self.dim_product,
+            self.dim_customer,
+            broadcast_products=self.products_fit_broadcast,
         )

@@ -72,22 +72,33 @@ def sales_by_subcategory_month(product_month: DataFrame) -> DataFrame:
 
 
 def sales_by_customer_category_month(
-    fact: DataFrame, calendar: DataFrame, products: DataFrame, customers: DataFrame
+    fact: DataFrame,
+    calendar: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    broadcast_products: bool = False,
 ) -> DataFrame:
     """Marketing mart: monthly gross revenue by customer display name and category name.
 
     Sums per product, customer and month are paired with every product and customer
     dimension row of their keys (unknown keys vanish, repeated rows repeat) and summed per
-    name, category and month. The category is looked up first and the sums folded to
-    customer x category before the customer join; exact decimal addition makes this equal
-    to pairing the finest sums.
+    name, category and month. Exact decimal addition lets the plan choose its grouping:
+
+    * with ``broadcast_products`` (the caller checked the product dimension is small), each
+      line looks up its category in a broadcast map and lines are summed straight to
+      customer x category x month, a much smaller grain, with a single shuffle;
+    * otherwise lines are first summed per product, customer and month, and only those sums
+      are joined to the products and folded to customer x category.
     """
-    by_product_customer = monthly_sum_multi(counted_fact(fact, calendar), ["product_id", "customer_id"])
+    counted = counted_fact(fact, calendar)
     categories = products.select("product_id", "category_name")
-    with_category = by_product_customer.join(categories, "product_id", "inner")
-    by_customer_category = reaggregate(
-        with_category, ["customer_id", "category_name", *MONTH_GRAIN]
-    )
+    if broadcast_products:
+        with_category = counted.join(F.broadcast(categories), "product_id", "inner")
+        by_customer_category = monthly_sum_multi(with_category, ["customer_id", "category_name"])
+    else:
+        by_product_customer = monthly_sum_multi(counted, ["product_id", "customer_id"])
+        with_category = by_product_customer.join(categories, "product_id", "inner")
+        by_customer_category = reaggregate(with_category, ["customer_id", "category_name", *MONTH_GRAIN])
     names = customers.select("customer_id", "full_name")
     with_name = by_customer_category.join(names, "customer_id", "inner")
     totals = reaggregate(with_name, ["full_name", "category_name", *MONTH_GRAIN])

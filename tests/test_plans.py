@@ -46,3 +46,15 @@ def test_top_k_limits_before_the_shuffle(spark, small_dir, capsys):
 def test_marts_aggregate_partially_before_shuffling(spark, small_dir, capsys):
     plan = _plan(Warehouse(spark, small_dir).sales_by_territory_month, capsys)
     assert len(re.findall(r"HashAggregate", plan)) >= 2
+
+
+def test_marketing_mart_plans_agree(spark, small_dir):
+    from almacen.plans import gold
+    from tests.conftest import as_bag
+
+    wh = Warehouse(spark, small_dir)
+    args = (wh.fact_sales, wh.dim_date, wh.dim_product, wh.dim_customer)
+    broadcast = gold.sales_by_customer_category_month(*args, broadcast_products=True)
+    summed_first = gold.sales_by_customer_category_month(*args, broadcast_products=False)
+    assert as_bag(broadcast.collect()) == as_bag(summed_first.collect())
+    assert wh.products_fit_broadcast
