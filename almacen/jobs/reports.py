@@ -97,7 +97,9 @@ def approx_distinct_products_by_customer_year(spark: SparkSession, raw_dir: str)
 def approx_line_total_quantiles_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of line totals per category and year."""
     wh = Warehouse(spark, raw_dir)
-    return marts.approx_line_total_quantiles_by_category(wh.counted_fact, wh.dim_product)
+    return marts.approx_line_total_quantiles_by_category(
+        wh.counted_fact, wh.dim_product, broadcast_products=wh.products_fit_broadcast
+    )
 
 
 def top_products_by_month(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:

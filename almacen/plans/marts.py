@@ -169,14 +169,21 @@ def approx_distinct_products_by_customer_year(counted: DataFrame) -> DataFrame:
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_line_total_quantiles_by_category(counted: DataFrame, products: DataFrame) -> DataFrame:
+def approx_line_total_quantiles_by_category(
+    counted: DataFrame, products: DataFrame, broadcast_products: bool = False
+) -> DataFrame:
     """Approximate median and 90th percentile of line totals per category name and year.
 
     Quantile sketches merge across partitions, so a category's lines are never gathered in
-    one task.
+    one task. With ``broadcast_products`` (the caller checked the product dimension is
+    small) each line looks up its category in a broadcast map, so the best-selling product
+    never lands in one skewed join partition.
     """
     lines = counted.where(F.col("line_total").isNotNull()).select("product_id", "year", "line_total")
-    paired = lines.join(products.select("product_id", "category_name"), "product_id", "inner")
+    categories = products.select("product_id", "category_name")
+    if broadcast_products:
+        categories = F.broadcast(categories)
+    paired = lines.join(categories, "product_id", "inner")
     q = F.percentile_approx(F.col("line_total").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY)
     stats = paired.groupBy("category_name", "year").agg(
         F.count(F.lit(1)).alias("lines"), q.alias("__q")
