@@ -242,7 +242,11 @@ def revenue_loss_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact revenue split by the reason it is missing from the marts."""
     wh = Warehouse(spark, raw_dir)
     return quality.revenue_loss_by_reason(
-        wh.bronze_order_line, wh.bronze_order_header, wh.bronze_customer, wh.bronze_product
+        wh.bronze_order_line,
+        wh.bronze_order_header,
+        wh.bronze_customer,
+        wh.bronze_product,
+        broadcast_products=wh.products_fit_broadcast,
     )
 
 

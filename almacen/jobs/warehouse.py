@@ -188,7 +188,11 @@ class Warehouse:
     @cached_property
     def conformed_fact_sales(self) -> DataFrame:
         return silver.conformed_fact_sales(
-            self.bronze_order_line, self.bronze_order_header, self.bronze_customer, self.bronze_product
+            self.bronze_order_line,
+            self.bronze_order_header,
+            self.bronze_customer,
+            self.bronze_product,
+            broadcast_products=self.products_fit_broadcast,
         )
 
     @cached_property

@@ -102,11 +102,14 @@ def join_product_labels(totals: DataFrame, products: DataFrame) -> DataFrame:
     return totals.join(names, "product_id", "inner").drop("product_id")
 
 
-def key_found(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
+def key_found(
+    df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str, broadcast_parent: bool = False
+) -> DataFrame:
     """Add boolean ``flag``: true when ``df[key]`` equals some ``parent[parent_key]``.
 
     The parent's keys are de-duplicated first (partial aggregation before the shuffle), so
-    the join cannot multiply rows.
+    the join cannot multiply rows. ``broadcast_parent`` sends the keys to every executor;
+    pass it only when the parent is known to be small.
     """
     keys = (
         parent.select(F.col(parent_key).alias("__found_key"))
@@ -114,5 +117,7 @@ def key_found(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag:
         .distinct()
         .withColumn(flag, F.lit(True))
     )
+    if broadcast_parent:
+        keys = F.broadcast(keys)
     joined = df.join(keys, df[key] == keys["__found_key"], "left").drop("__found_key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -241,11 +241,12 @@ def revenue_loss_by_reason(
     products: DataFrame,
     start: str = CALENDAR_START,
     end: str = CALENDAR_END,
+    broadcast_products: bool = False,
 ) -> DataFrame:
     """Fact lines and revenue per reason they are missing from the marts ('counted' when
     they are not). Products are checked on the lines and customers on the headers before
-    the fact join."""
-    lines = key_found(lines, "product_id", products, "product_id", "__product_found")
+    the fact join; ``broadcast_products`` when the catalogue is known to be small."""
+    lines = key_found(lines, "product_id", products, "product_id", "__product_found", broadcast_products)
     headers = key_found(headers, "customer_id", customers, "customer_id", "__customer_found")
     fact = lines.join(headers, "order_id", "left")
     key = F.col("order_date_key")

@@ -93,24 +93,31 @@ def fact_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return join_lines_headers(lines.drop("modified_date"), headers).select(*FACT_COLUMNS)
 
 
-def _send_unknown_to_member(df: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
+def _send_unknown_to_member(
+    df: DataFrame, key: str, parent: DataFrame, flag: str, broadcast_parent: bool = False
+) -> DataFrame:
     """Replace ``df[key]`` by -2 where it names no ``parent`` row; null stays null."""
-    flagged = key_found(df, key, parent, key, flag)
+    flagged = key_found(df, key, parent, key, flag, broadcast_parent)
     fixed = F.when(F.col(key).isNotNull() & ~F.col(flag), F.lit(-2).cast("bigint")).otherwise(F.col(key))
     return flagged.withColumn(key, fixed).drop(flag)
 
 
 def conformed_fact_sales(
-    lines: DataFrame, headers: DataFrame, customers: DataFrame, products: DataFrame
+    lines: DataFrame,
+    headers: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    broadcast_products: bool = False,
 ) -> DataFrame:
     """The fact with customer and product keys that name no dimension row sent to the -2
     member, so marts joining those dimensions keep the revenue. Null keys (headerless
     lines) stay null.
 
     Products are checked on the lines and customers on the headers, before the two meet, so
-    no check runs on the (larger) joined fact.
+    no check runs on the (larger) joined fact. ``broadcast_products`` (the caller checked the
+    catalogue is small) keeps the best-selling product out of a skewed join partition.
     """
-    lines = _send_unknown_to_member(lines, "product_id", products, "__product_found")
+    lines = _send_unknown_to_member(lines, "product_id", products, "__product_found", broadcast_products)
     headers = _send_unknown_to_member(headers, "customer_id", customers, "__customer_found")
     return fact_sales(lines, headers)
 
