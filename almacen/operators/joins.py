@@ -1,9 +1,10 @@
 """The warehouse's equi-joins.
 
-Only the generated calendar carries a broadcast hint: its size is fixed by its date range.
-Every other dimension grows with the business, so the planner decides from measured sizes
-(adaptive execution broadcasts a side that turns out small, and splits skewed partitions of a
-sort-merge join such as the hot best-selling product or the ``-1`` key).
+The generated calendar is broadcast: its size is fixed by its date range. Other sides are
+broadcast only when the caller has checked their size (the product catalogue, counted before
+line-level lookups); everything else grows with the business and is left to the planner,
+which broadcasts a side that measures small and otherwise sort-merge joins, splitting skewed
+partitions such as the ``-1`` key's at run time.
 """
 
 from __future__ import annotations
