@@ -253,7 +253,7 @@ def revenue_loss_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customers_without_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers who appear on no order line."""
     wh = Warehouse(spark, raw_dir)
-    return quality.customers_without_sales(wh.dim_customer, wh.fact_sales)
+    return quality.customers_without_sales(wh.dim_customer, wh.bronze_order_header, wh.bronze_order_line)
 
 
 def products_never_sold(spark: SparkSession, raw_dir: str) -> DataFrame:

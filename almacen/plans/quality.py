@@ -268,10 +268,16 @@ def revenue_loss_by_reason(
     )
 
 
-def customers_without_sales(customers: DataFrame, fact: DataFrame) -> DataFrame:
-    """Customers of the dimension (members excluded) on no fact row."""
+def customers_without_sales(customers: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers of the dimension (members excluded) on no fact row.
+
+    A customer is on the fact exactly when one of its order headers has a line, so only the
+    lines' distinct order ids (folded map-side) meet the headers; no line-level fact is built.
+    """
+    ordered = lines.select("order_id").distinct()
+    buyers = headers.join(ordered, "order_id", "left_semi").select("customer_id")
     named = customers.where(~F.col("customer_id").isin(*MEMBER_KEYS)).select("customer_id", "full_name").distinct()
-    return unmatched_rows(named, fact, "customer_id")
+    return unmatched_rows(named, buyers, "customer_id")
 
 
 def products_never_sold(products: DataFrame, lines: DataFrame) -> DataFrame:
