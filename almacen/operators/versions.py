@@ -68,8 +68,11 @@ def merge_latest(
             stored = stored.withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
             replace_touched_only = False
         candidates = stored.unionByName(incoming)
-    ensure_checkpoint_dir(spark, target.rstrip("/").rsplit("/", 2)[0])
-    merged = latest_versions(candidates, keys, order).checkpoint(eager=True)
+    merged = latest_versions(candidates, keys, order)
+    if candidates is not incoming:
+        # The merge reads the table it replaces: materialise it first to cut that lineage.
+        ensure_checkpoint_dir(spark, target.rstrip("/").rsplit("/", 2)[0])
+        merged = merged.checkpoint(eager=True)
     writer = merged.write.mode("overwrite").partitionBy("bucket")
     if replace_touched_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
