@@ -144,6 +144,12 @@ def sales_by_product_line_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.sales_by_product_line_month(wh.counted_fact, wh.raw("products"))
 
 
+def product_class_style_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue and share by the catalogue's cleaned class and style."""
+    wh = Warehouse(spark, raw_dir)
+    return marts.product_class_style_mix(wh.counted_fact, wh.raw("products"))
+
+
 # -- data quality -------------------------------------------------------------------------
 
 

@@ -320,3 +320,29 @@ def sales_by_product_line_month(counted: DataFrame, raw_products: DataFrame) ->
     )
     totals = _via_dimension(counted, "product_id", lines, "product_line")
     return totals.select("product_line", "year", "month", revenue())
+
+
+def product_class_style_mix(counted: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Monthly gross revenue by the catalogue's class and style (trimmed and upper-cased;
+    missing ones form the null group) with each group's share of the month's revenue.
+
+    Lines are summed per product and month before the catalogue lookup; the share window
+    runs per month over at most classes x styles rows.
+    """
+    attributes = raw_products.select(
+        "product_id",
+        F.upper(F.trim(F.col("class"))).alias("product_class"),
+        F.upper(F.trim(F.col("style"))).alias("style"),
+    )
+    per_product = _sum_revenue(counted, ["product_id", *YEAR_MONTH])
+    paired = per_product.join(attributes, "product_id", "inner")
+    totals = _sum_revenue(paired, ["product_class", "style", *YEAR_MONTH], "revenue")
+    month_total = F.sum("revenue").over(Window.partitionBy(*YEAR_MONTH))
+    return totals.select(
+        "product_class",
+        "style",
+        "year",
+        "month",
+        revenue(),
+        F.try_divide(F.col("revenue").cast("double"), month_total.cast("double")).alias("share"),
+    )
