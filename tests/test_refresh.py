@@ -112,3 +112,18 @@ def test_incremental_load_that_dates_the_last_undated_lines(spark, small_dir):
     assert sorted((r.order_line_id, r.order_month) for r in stored.collect()) == [(1, 202001), (2, 202003), (3, 202003)]
     mart = spark.read.parquet(Warehouse(spark, str(earlier)).path(GOLD, "sales_by_territory_month"))
     assert sorted((r.year, r.month, float(r.revenue)) for r in mart.collect()) == [(2020, 1, 10.0), (2020, 3, 20.0)]
+
+
+def test_schema_drift_stops_the_run_before_cleaning(spark, small_dir):
+    base = Path(tempfile.mkdtemp(prefix="almacen-drift-"))
+    for table in RAW_TABLES:
+        if table != "product_categories":
+            shutil.copy(f"{small_dir}/{table}.parquet", base / f"{table}.parquet")
+    # Made-up drifted extract: the category key arrives as a number instead of text.
+    drifted = spark.read.parquet(f"{small_dir}/product_categories.parquet").withColumn(
+        "product_category_id", F.col("product_category_id").cast("bigint")
+    )
+    drifted.write.parquet(str(base / "product_categories.parquet"))
+    with pytest.raises(ValueError, match="declared schemas"):
+        warehouse_full_refresh(spark, str(base))
+    assert not Path(Warehouse(spark, str(base)).path("bronze", "bronze_category")).exists()
