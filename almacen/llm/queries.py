@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm import exact_copies, mixing, near_copies, packing, quality_rules, sharding
+from almacen.llm import (
+    exact_copies,
+    html_text,
+    mixing,
+    near_copies,
+    packing,
+    quality_model,
+    quality_rules,
+    sharding,
+    token_counts,
+    toxicity,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,3 +64,26 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes."""
     placed = sharding.sharded(_read(spark, folder, "documents"))
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document, learned from the labelled ones."""
+    return toxicity.severity(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from labelled ones outside a quarter held out by hash."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = quality_model.quality(_read(spark, folder, "documents"), _read(spark, folder, "labels"), held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.token_counts(_read(spark, folder, "documents"), pieces)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.page_texts(_read(spark, folder, "pages"), "page_id", "html", "url")
