@@ -29,7 +29,7 @@ SEED = 42
 #: begin and end, never what is found.
 SAMPLE = 50_000
 #: Fingerprints a shard is meant to hold, and the most that are compared in one go.
-SHARD, BLOCK = 2_048, 8_192
+SHARD, BLOCK = 2_048, 65_536
 
 
 def fingerprint(width: int = 3) -> Callable[[Column | str], Column]:
