@@ -8,10 +8,13 @@ of their length.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,14 @@ from tokenizers import Tokenizer
 from almacen.llm.shared import each_text, numbered, saved
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
+
+#: How merge rules over bytes spell them: printable ones as they are, the others by characters from
+#: 256 on.
+_PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = [chr(b) if b in _PLAIN else chr(256 + sum(x not in _PLAIN for x in range(b))) for b in range(256)]
+
+TOKEN_ID = attrgetter("id")
 
 PIECES = ArrayType(
     StructType([StructField("piece", IntegerType()), StructField("start", LongType()), StructField("ids", BinaryType())])
@@ -37,20 +47,24 @@ class _WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if text[-1] in ",." and text[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif text.isalpha() and text.isascii() and not text.islower():
-            ids = self[word.lower()]
-        elif text.isalpha() and text.isascii():
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
+        low = word.lower()
+        if word.isalpha():
+            ids = self[low] if low != word else self._letters(word.decode())
+        elif word[-1] in b",." and word[:-1].decode().isalpha():
+            ids = self[low[:-1]] + self[word[-1:]]
+        elif (text := "".join(map(str.lower, word.decode()))).isalpha() and is_normalized("NFC", text):
+            ids = self._letters("".join(map(SPELLING.__getitem__, text.encode())))
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
         return ids
 
+    def _letters(self, spelt: str) -> bytes:
+        """The ids of one run of lower-case letters: only the merge rules matter, which is quicker."""
+        return array("I", map(TOKEN_ID, self.tokenizer.model.tokenize(spelt))).tobytes()
+
 
 @lru_cache(1)
 def _word_ids(definition: str) -> _WordIds:
