@@ -104,7 +104,9 @@ def flag_duplicate_keys(wh: Warehouse, fail: bool = False) -> int:
 
 
 def bronze_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Run the seven raw-to-bronze jobs, each replacing its table; one row per job."""
+    """Check the raw extracts' schemas, then run the seven raw-to-bronze jobs, each replacing
+    its table; one row per job."""
+    check_raw_schemas(spark, raw_dir, fmt)
     written = _run_layer(Warehouse(spark, raw_dir, fmt), BRONZE)
     return literal_rows(spark, written, _REPORT)
 

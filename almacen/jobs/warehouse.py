@@ -7,8 +7,10 @@ job writes or collects. Written tables go under :func:`almacen.sources.writers.w
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +84,15 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return table_path(self.root, layer, name)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """A written table, without its storage-only partition columns."""
-        table = read_table(self.spark, self.root, layer, name)
+    def read(self, layer: str, name: str, like: Callable[[], DataFrame] | None = None) -> DataFrame:
+        """A written table, without its storage-only partition columns. A partitioned table
+        without rows has no files that tell its columns; they are then those of ``like``."""
+        try:
+            table = read_table(self.spark, self.root, layer, name)
+        except AnalysisException as error:
+            if like is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            table = self.spark.read.schema(like().schema).parquet(self.path(layer, name))
         return table.drop(*[c for c in STORAGE_ONLY if c in table.columns])
 
     def publish(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -101,7 +109,7 @@ class Warehouse:
             df = with_order_month(df)
         written = Observation(f"rows_{layer}_{name}")
         write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), self.root, layer, name, partition_by)
-        return self.read(layer, name).select(*columns), int(written.get["rows"])
+        return self.read(layer, name, lambda: df).select(*columns), int(written.get["rows"])
 
     def _table(self, layer: str, name: str, build) -> DataFrame:
         """A given override, the written table when ``layer`` is read from storage, else the
@@ -109,7 +117,7 @@ class Warehouse:
         if name in self.overrides:
             return self.overrides[name]
         if layer in self.stored_layers:
-            return self.read(layer, name)
+            return self.read(layer, name, build)
         return build()
 
     # -- raw -----------------------------------------------------------------------------

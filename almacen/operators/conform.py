@@ -53,10 +53,11 @@ def repair_orphans(
 def unmatched_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose key equals the key of no ``parent`` row (null keys included).
 
-    A parent row counts as present whatever its other columns hold.
+    A parent row counts as present whatever its other columns hold. Parent keys lose their
+    repeats before the shuffle, so a key that many parent rows hold reaches one task once.
     """
     parent_key = parent_key or key
-    keys = parent.select(F.col(parent_key).alias("__parent_key"))
+    keys = parent.select(F.col(parent_key).alias("__parent_key")).distinct()
     return child.join(keys, F.col(key) == F.col("__parent_key"), "left_anti")
 
 

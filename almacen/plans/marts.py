@@ -19,6 +19,8 @@ from almacen.operators.aggregates import top_k
 from almacen.plans.gold import REVENUE, revenue
 
 YEAR_MONTH = ("year", "month")
+# The customer key of orders that name no customer.
+NO_CUSTOMER = -1
 
 
 def _sum_revenue(df: DataFrame, keys: list[str] | tuple[str, ...], measure: str = "line_total") -> DataFrame:
@@ -147,7 +149,6 @@ def orders_by_territory_month(orders: DataFrame) -> DataFrame:
 # Relative standard deviations of the distinct-count sketches: tight enough that every group
 # lands within 5% of the exact count.
 CUSTOMER_SKETCH_RSD = 0.01
-PRODUCT_SKETCH_RSD = 0.02
 
 
 def approx_distinct_customers_by_territory_month(counted: DataFrame) -> DataFrame:
@@ -159,10 +160,13 @@ def approx_distinct_customers_by_territory_month(counted: DataFrame) -> DataFram
 
 
 def approx_distinct_products_by_customer_year(counted: DataFrame) -> DataFrame:
-    """Estimated distinct products each customer key bought per year."""
-    return counted.groupBy("customer_id", "year").agg(
-        F.approx_count_distinct("product_id", PRODUCT_SKETCH_RSD).cast("double").alias("products")
-    )
+    """Distinct products each customer key bought per year.
+
+    A customer buys few products, so their keys take less room than a sketch would, and the
+    count is exact; repeats fold before the shuffle.
+    """
+    bought = counted.select("customer_id", "year", "product_id").distinct()
+    return bought.groupBy("customer_id", "year").agg(F.count("product_id").cast("double").alias("products"))
 
 
 # Rank accuracy of the quantile sketch: relative rank error about 1 / QUANTILE_ACCURACY.
@@ -250,10 +254,6 @@ def territory_year_to_date(territory_month: DataFrame) -> DataFrame:
     )
 
 
-# A pivot column per category: beyond this many, a wide table is the wrong shape.
-MAX_PIVOT_COLUMNS = 200
-
-
 def customer_category_pivot(customer_category_month: DataFrame, category_names: list[str]) -> DataFrame:
     """Marketing view: one row per customer name and month, one revenue column per category.
 
@@ -261,8 +261,6 @@ def customer_category_pivot(customer_category_month: DataFrame, category_names:
     avoids an extra job to discover them. Sales whose category name is null land in the
     ``category_unknown`` column.
     """
-    if len(category_names) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"{len(category_names)} categories exceed {MAX_PIVOT_COLUMNS} pivot columns")
     labelled = customer_category_month.withColumn(
         "__category", F.coalesce(F.col("category_name"), F.lit("category_unknown"))
     )
@@ -281,23 +279,25 @@ def customer_category_pivot(customer_category_month: DataFrame, category_names:
     )
 
 
-
 def customer_first_order_cohorts(orders: DataFrame) -> DataFrame:
     """Customers grouped by the month of their first counted order, with how many of them
     bought and what they spent in each month since.
 
     Orders are first summed per customer and month, so the cohort lookup and the final
-    grouping see one row per customer and month, never raw lines.
+    grouping see one row per customer and month, never raw lines. Orders without a customer
+    (key -1) belong to no cohort: their revenue stands in rows without a cohort or a number
+    of customers.
     """
     monthly = orders.groupBy("customer_id", *YEAR_MONTH).agg(F.sum("line_total").alias("revenue"))
     month_index = F.col("year") * 12 + F.col("month") - 1
-    first = monthly.groupBy("customer_id").agg(F.min(month_index).alias("__first"))
+    known = F.col("customer_id") != NO_CUSTOMER
+    first = monthly.groupBy("customer_id").agg(F.min(F.when(known, month_index)).alias("__first"))
     paired = monthly.join(first, "customer_id", "inner")
     cohorts = paired.groupBy(
         (F.floor(F.col("__first") / 12)).cast("int").alias("cohort_year"),
         (F.col("__first") % 12 + 1).cast("int").alias("cohort_month"),
         *YEAR_MONTH,
-    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+    ).agg(F.count("__first").alias("__customers"), F.sum("revenue").alias("revenue"))
     return cohorts.select(
         "cohort_year",
         "cohort_month",
@@ -306,7 +306,7 @@ def customer_first_order_cohorts(orders: DataFrame) -> DataFrame:
         (F.col("year") * 12 + F.col("month") - 1 - (F.col("cohort_year") * 12 + F.col("cohort_month") - 1))
         .cast("int")
         .alias("months_since_first"),
-        "customers",
+        F.when(F.col("cohort_year").isNotNull(), F.col("__customers")).alias("customers"),
         revenue(),
     )
 
@@ -324,10 +324,11 @@ def sales_by_product_line_month(counted: DataFrame, raw_products: DataFrame) ->
 
 def product_class_style_mix(counted: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Monthly gross revenue by the catalogue's class and style (trimmed and upper-cased;
-    missing ones form the null group) with each group's share of the month's revenue.
+    missing ones form the null group) with each group's share of the month's whole revenue,
+    products outside the catalogue included.
 
-    Lines are summed per product and month before the catalogue lookup; the share window
-    runs per month over at most classes x styles rows.
+    Lines are summed per product and month before the catalogue lookup, and the months'
+    totals come from the same sums.
     """
     attributes = raw_products.select(
         "product_id",
@@ -337,12 +338,12 @@ def product_class_style_mix(counted: DataFrame, raw_products: DataFrame) -> Data
     per_product = _sum_revenue(counted, ["product_id", *YEAR_MONTH])
     paired = per_product.join(attributes, "product_id", "inner")
     totals = _sum_revenue(paired, ["product_class", "style", *YEAR_MONTH], "revenue")
-    month_total = F.sum("revenue").over(Window.partitionBy(*YEAR_MONTH))
-    return totals.select(
+    months = _sum_revenue(per_product, YEAR_MONTH, "revenue").withColumnRenamed("revenue", "__month")
+    return totals.join(months, [*YEAR_MONTH]).select(
         "product_class",
         "style",
         "year",
         "month",
         revenue(),
-        F.try_divide(F.col("revenue").cast("double"), month_total.cast("double")).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("__month").cast("double")).alias("share"),
     )

@@ -6,8 +6,9 @@ WITH t AS (
          sum(t.revenue) AS revenue
   FROM t JOIN products p ON t.product_id = p.product_id
   GROUP BY upper(trim(p.class)), upper(trim(p.style)), t.year, t.month
+), m AS (
+  SELECT year, month, sum(revenue) AS revenue FROM t GROUP BY year, month
 )
-SELECT product_class, style, year, month, CAST(revenue AS DECIMAL(38,3)) AS revenue,
-       CASE WHEN sum(revenue) OVER (PARTITION BY year, month) = 0 THEN NULL
-            ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY year, month) AS DOUBLE) END AS share
-FROM g
+SELECT product_class, style, g.year, g.month, CAST(g.revenue AS DECIMAL(38,3)) AS revenue,
+       CASE WHEN m.revenue = 0 THEN NULL ELSE CAST(g.revenue AS DOUBLE) / CAST(m.revenue AS DOUBLE) END AS share
+FROM g JOIN m ON g.year = m.year AND g.month = m.month

@@ -137,5 +137,7 @@ def read_raw(
 
 
 def found_schema(spark: SparkSession, raw_dir: str, table: str) -> T.StructType:
-    """The schema a raw Parquet extract actually carries, read from its footers only."""
-    return spark.read.parquet(raw_path(raw_dir, table)).schema
+    """The columns that the files of a raw Parquet extract carry between them. Spark reads all
+    footers, in parallel tasks; a column that files type differently stops the read with an
+    error that names it."""
+    return spark.read.option("mergeSchema", "true").parquet(raw_path(raw_dir, table)).schema
