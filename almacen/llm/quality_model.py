@@ -53,7 +53,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class Model:
-    """Passage encoder, gated attention and document score, fitted by Adam on whole bags."""
+    """Passage encoder, gated attention and document score, fitted by Adam on a few bags at a time."""
 
     def __init__(self, width: int = 16, seed: int = 0):
         chance = np.random.default_rng(seed)
@@ -89,20 +89,27 @@ class Model:
             "score_bias": dp.sum(keepdims=True),
         }
 
-    def fit(self, bags: list[np.ndarray], y: np.ndarray, steps: int = 400, rate: float = 0.02, decay: float = 1e-4) -> Model:
+    def fit(self, bags: list[np.ndarray], y: np.ndarray, steps: int = 1_500, batch: int = 64, rate: float = 0.02, decay: float = 1e-4) -> Model:
+        """Each step takes the next ``batch`` bags in random order, so its arrays stay small."""
         if not len(y):
             return self
-        x, starts = np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])])
+        x = np.concatenate(bags)
         self.mean, self.spread = x.mean(0), x.std(0) + 1e-3
-        x = (x - self.mean) / self.spread
+        bags, chance, order = [(b - self.mean) / self.spread for b in bags], np.random.default_rng(0), np.zeros(0, int)
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            for k, slope in self._slopes(x, starts, y).items():
+            if not len(order):
+                order = chance.permutation(len(y))
+            taken, order = order[:batch], order[batch:]
+            some = [bags[i] for i in taken]
+            slopes = self._slopes(np.concatenate(some), np.cumsum([0, *map(len, some[:-1])]), y[taken])
+            pace = rate * (1 - (step - 1) / steps)
+            for k, slope in slopes.items():
                 slope = slope + decay * self.weights[k]
                 first[k] = 0.9 * first[k] + 0.1 * slope
                 second[k] = 0.99 * second[k] + 0.01 * slope**2
                 move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-                self.weights[k] = self.weights[k] - rate * move
+                self.weights[k] = self.weights[k] - pace * move
         return self
 
     def score(self, bag: np.ndarray) -> float:
