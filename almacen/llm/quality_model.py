@@ -29,18 +29,18 @@ def passages(text: str) -> list[float]:
         some = words[at : at + PASSAGE]
         joined, n = b"".join(some), max(len(some), 1)
         size = max(len(joined), 1)
-        windows = list(zip(some, some[1:], some[2:], strict=False))
-        new = set(windows) - seen
-        seen |= new
-        ends = [w[-1:] for w in some]
+        known = len(seen)
+        seen.update(zip(some, some[1:], some[2:], strict=False))
+        repeats = max(len(some) - 2, 0) - (len(seen) - known)
+        ends = bytes([w[-1] for w in some])
         found += [
             *(len(joined) - len(joined.translate(None, c)) for c in CLASSES),
             len(joined.translate(None, LETTERS)) / size * n,
             len(set(some)),
-            len(windows) - len(new),
-            sum(e in b".,;:!?" for e in ends),
+            repeats,
+            len(ends) - len(ends.translate(None, b".,;:!?")),
             len(set(ends)),
-            sum(len(w) < 3 for w in some),
+            len([w for w in some if len(w) < 3]),
             n * min(size / n, 20) / 10,
             len(some) * n / PASSAGE,
         ]
