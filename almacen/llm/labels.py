@@ -12,5 +12,5 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, features: Column, m
     identifier, so that reruns agree. Rows without a label are left out."""
     marked = labels.where(F.col(label).isNotNull()).groupBy(doc_id).agg(F.max(label).alias("label"))
     chosen = marked.orderBy(F.xxhash64(doc_id), doc_id).limit(most)
-    found = docs.select(F.col(doc_id).alias("doc_id"), features.alias("features")).join(F.broadcast(chosen.withColumnRenamed(doc_id, "doc_id")), "doc_id")
-    return found.select("doc_id", "features", "label").toArrow().sort_by("doc_id")
+    found = docs.join(F.broadcast(chosen.select(F.col(doc_id).alias("_labelled"), F.col("label").alias("_label"))), F.col(doc_id) == F.col("_labelled"))
+    return found.select(F.col("_labelled").alias("doc_id"), features.alias("features"), F.col("_label").alias("label")).toArrow().sort_by("doc_id")
