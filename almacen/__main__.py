@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     full = sub.add_parser("full-refresh", help="rebuild all sixteen tables")
     full.add_argument("raw_dir")
     full.add_argument("--strict-keys", action="store_true", help="stop on repeated dimension keys")
-    inc = sub.add_parser("incremental", help="apply a load of new order files")
+    inc = sub.add_parser("incremental", help="apply a load of new files")
     inc.add_argument("raw_dir")
     inc.add_argument("arrivals_dir")
     inc.add_argument("load_id")
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "full-refresh":
         result = refresh.warehouse_full_refresh(spark, args.raw_dir, strict_keys=args.strict_keys, fmt=args.format)
     elif args.command == "incremental":
-        result = incremental.refresh_after_arrivals(spark, args.raw_dir, args.arrivals_dir, args.load_id)
+        result = incremental.refresh_after_arrivals(spark, args.raw_dir, args.arrivals_dir, args.load_id, fmt=args.format)
     else:
         result = find_job(args.name)(spark, args.raw_dir)
         if args.output:

@@ -1,19 +1,18 @@
-"""Incremental refresh after new raw order files arrive.
+"""Incremental refresh after new raw files arrive.
 
-The full refresh stores the fact partitioned by order month and the marts by year and month.
-When new order-line or order-header files arrive, this job
+The full refresh stores bronze tables by load, the fact by order month and the marts by year and
+month. When files of any raw extract arrive, this job
 
-1. cleans them and stores their bronze rows under the load's own partition of the bronze
-   arrival tables (rewriting that partition on a rerun, so a load is never counted twice);
+1. cleans them and adds their rows to the bronze tables as a load of their own (replaced on a
+   rerun, so a load is never counted twice), where every later layer refresh finds them;
 2. finds the orders the load touches and every month their header rows (old and new) fall
-   in, plus the no-date partition when needed;
-3. rebuilds exactly those fact partitions from the bronze rows (base load plus all
-   arrivals), and then the mart partitions of those months from the fact.
+   in, plus the no-date partition when needed, and rebuilds exactly those fact partitions;
+3. rebuilds the dimensions whose extracts arrived, and then the mart partitions of the months
+   with touched orders or with sales to changed customers or of changed products.
 
 Every step is recomputed from bronze, the source of truth, so a stop at any point is repaired
-by running the same load again; the result equals a full rebuild over all rows. Arriving
-dimension extracts (customers, products ...) are not handled here: they are small and are
-rebuilt by the full refresh.
+by running the same load again before the next one; the result equals a full rebuild over all
+rows. A full refresh replaces all loads, so its landing folder must hold every extract file.
 """
 
 from __future__ import annotations
@@ -22,68 +21,57 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almacen.jobs.warehouse import BRONZE, GOLD, MARTS, SILVER, Warehouse, with_order_month
+from almacen.jobs.warehouse import BRONZE, BRONZE_TABLES, GOLD, MARTS, SILVER, Warehouse, with_order_month
 from almacen.plans import bronze, silver
 from almacen.sources.literals import literal_rows
 from almacen.sources.readers import raw_path, read_raw
-from almacen.sources.writers import ensure_checkpoint_dir, path_exists
+from almacen.sources.writers import path_exists, write_load
 
-ARRIVALS = {"order_lines": "bronze_order_line", "order_headers": "bronze_order_header"}
+ORDER_TABLES = ("bronze_order_line", "bronze_order_header")
+# Dimensions, their keys, and the bronze tables they are built from.
+DIMENSIONS = {
+    "dim_customer": ("customer_id", ("bronze_customer", "bronze_person")),
+    "dim_product": ("product_id", ("bronze_product", "bronze_subcategory", "bronze_category")),
+}
 
 _REPORT = T.StructType([T.StructField("job", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def _arrivals_path(wh: Warehouse, table: str) -> str:
-    return wh.path(BRONZE, f"{table}_arrivals")
-
-
-def stage_arrivals(wh: Warehouse, arrivals_dir: str, load_id: str) -> dict[str, DataFrame]:
-    """Clean the arriving order files into their load's partition of the arrival tables and
-    return the load's bronze rows."""
-    staged = {}
-    for raw_table, table in ARRIVALS.items():
-        if not path_exists(wh.spark, raw_path(arrivals_dir, raw_table)):
-            continue
-        builder = getattr(bronze, table)
-        rows = builder(read_raw(wh.spark, arrivals_dir, raw_table, wh.fmt)).withColumn("load_id", F.lit(load_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(_arrivals_path(wh, table))
-        )
-        staged[table] = wh.spark.read.parquet(_arrivals_path(wh, table)).where(F.col("load_id") == load_id).drop("load_id")
+def stage_arrivals(wh: Warehouse, arrivals_dir: str, load_id: str) -> set[str]:
+    """Clean the arriving files into the bronze tables as load ``load_id``; the tables they
+    belong to. The unknown members stay those of the full load."""
+    staged = set()
+    for raw_table, table in BRONZE_TABLES.items():
+        if path_exists(wh.spark, raw_path(arrivals_dir, raw_table, wh.fmt)):
+            raw = read_raw(wh.spark, arrivals_dir, raw_table, wh.fmt)
+            rows = getattr(bronze, table)(raw) if table in ORDER_TABLES else getattr(bronze, table)(raw, members=False)
+            write_load(rows, wh.root, BRONZE, table, load_id)
+            staged.add(table)
     return staged
 
 
-def _all_bronze(wh: Warehouse, table: str, except_load: str | None = None) -> DataFrame:
-    """A bronze order table: the full load plus every staged arrival (but ``except_load``)."""
-    base = wh.read(BRONZE, table)
-    arrivals = _arrivals_path(wh, table)
-    if path_exists(wh.spark, arrivals):
-        staged = wh.spark.read.parquet(arrivals)
-        if except_load is not None:
-            staged = staged.where(F.col("load_id") != except_load)
-        base = base.unionByName(staged.drop("load_id"))
-    return base
+def _loads(wh: Warehouse, table: str, condition: str, load_id: str) -> DataFrame:
+    """The rows of a bronze table whose load is (``=``) or is not (``!=``) ``load_id``."""
+    schema = T.StructType([*getattr(wh, table).schema.fields, T.StructField("load_id", T.StringType())])
+    rows = wh.spark.read.schema(schema).parquet(wh.path(BRONZE, table))
+    return rows.where(F.col("load_id") == load_id if condition == "=" else F.col("load_id") != load_id).drop("load_id")
 
 
 def affected_months(
-    headers: DataFrame, earlier_headers: DataFrame, new: dict[str, DataFrame]
+    headers: DataFrame, earlier_headers: DataFrame, new: list[DataFrame]
 ) -> tuple[list[int], bool]:
     """Order months whose fact rows the load changes, and whether the no-date partition does.
 
-    The touched orders are those of the load's lines and headers; their months are the
+    The touched orders are those of the load's lines and headers (``new``); their months are the
     months of all their header rows, old and new. The no-date partition changes when a
     touched order had no header before this load (its lines sat there) or has a header
     without a readable date. The month list is bounded by the calendar, so it is collected.
     """
-    touched = None
-    for table in new.values():
-        ids = table.select("order_id")
-        touched = ids if touched is None else touched.unionByName(ids)
-    if touched is None:
+    if not new:
         return [], False
+    touched = new[0].select("order_id")
+    for table in new[1:]:
+        touched = touched.unionByName(table.select("order_id"))
     touched = touched.distinct()
     months = with_order_month(headers).join(touched, "order_id", "left_semi").select("order_month").distinct()
     found = [r["order_month"] for r in months.collect()]
@@ -95,8 +83,8 @@ def rebuild_fact_months(wh: Warehouse, lines: DataFrame, headers: DataFrame, mon
     """Replace the fact partitions of ``months`` (and the no-date one) from bronze rows.
 
     Arrivals only add rows, so a dated month never loses rows; the no-date partition can,
-    when the last lines without a dated header get one. In that rare case the fact is
-    rewritten once without that partition (replacing partitions cannot remove one).
+    when the last lines without a dated header get one. An empty file then takes its place,
+    since replacing partitions by their new rows cannot empty one.
     """
     keep = F.col("order_month").isin(months) if months else F.lit(False)
     if no_date:
@@ -118,9 +106,22 @@ def rebuild_fact_months(wh: Warehouse, lines: DataFrame, headers: DataFrame, mon
         .parquet(path)
     )
     if no_date and undated.get["rows"] == 0:
-        ensure_checkpoint_dir(wh.spark, wh.root)
-        dated = wh.spark.read.parquet(path).where(F.col("order_month").isNotNull()).checkpoint(eager=True)
-        dated.write.mode("overwrite").partitionBy("order_month").parquet(path)
+        none = wh.spark.createDataFrame([], rows.schema)
+        none.write.mode("overwrite").parquet(f"{path}/order_month=__HIVE_DEFAULT_PARTITION__")
+
+
+def rebuild_dimension(wh: Warehouse, name: str, load_id: str) -> list[int]:
+    """Replace a dimension after rows of its extracts arrived; the order months with sales under
+    the keys whose rows this load added or changed."""
+    key, sources = DIMENSIONS[name]
+    now = [getattr(wh, table) for table in sources]
+    before = [_loads(wh, table, "!=", load_id) for table in sources]
+    build = getattr(silver, name)
+    wh.publish(build(*now), SILVER, name)
+    changed = build(*now).exceptAll(build(*before)).select(key).distinct()
+    fact = wh.spark.read.parquet(wh.path(SILVER, "fact_sales"))
+    months = fact.where(F.col("order_month").isNotNull()).join(changed, key, "left_semi").select("order_month").distinct()
+    return [r["order_month"] for r in months.collect()]
 
 
 def rebuild_mart_months(wh: Warehouse, months: list[int]) -> None:
@@ -149,22 +150,24 @@ def rebuild_mart_months(wh: Warehouse, months: list[int]) -> None:
 
 
 def refresh_after_arrivals(
-    spark: SparkSession, raw_dir: str, arrivals_dir: str, load_id: str, root: str | None = None
+    spark: SparkSession, raw_dir: str, arrivals_dir: str, load_id: str, root: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Apply one load of arriving order files to a warehouse built from ``raw_dir``.
+    """Apply one load of arriving files to a warehouse built from ``raw_dir``.
 
-    Returns one row per refreshed table (the fact and the five marts) with its row count.
-    Running the same ``load_id`` again, for instance after a stop, gives the same tables.
+    Returns one row per refreshed table (the fact, the five marts and the dimensions whose
+    extracts arrived) with its row count. Running the same ``load_id`` again, for instance after
+    a stop, gives the same tables.
     """
-    wh = Warehouse(spark, raw_dir, root=root, stored_layers=(BRONZE, SILVER))
-    new = stage_arrivals(wh, arrivals_dir, load_id)
-    lines = _all_bronze(wh, "bronze_order_line")
-    headers = _all_bronze(wh, "bronze_order_header")
-    earlier_headers = _all_bronze(wh, "bronze_order_header", except_load=load_id)
-    months, no_date = affected_months(headers, earlier_headers, new)
-    rebuild_fact_months(wh, lines, headers, months, no_date)
+    wh = Warehouse(spark, raw_dir, fmt, root=root, stored_layers=(BRONZE, SILVER))
+    staged = stage_arrivals(wh, arrivals_dir, load_id)
+    headers = wh.bronze_order_header
+    new = [_loads(wh, table, "=", load_id) for table in ORDER_TABLES if table in staged]
+    months, no_date = affected_months(headers, _loads(wh, "bronze_order_header", "!=", load_id), new)
+    if new:
+        rebuild_fact_months(wh, wh.bronze_order_line, headers, months, no_date)
+    changed = [name for name, (_, sources) in DIMENSIONS.items() if staged & set(sources)]
+    for name in changed:
+        months = sorted({*months, *rebuild_dimension(wh, name, load_id)})
     rebuild_mart_months(wh, months)
-    report = [("fact_sales", wh.read(SILVER, "fact_sales").count())]
-    report += [(m, spark.read.parquet(wh.path(GOLD, m)).count()) for m in MARTS]
-    return literal_rows(spark, report, _REPORT)
-
+    tables = [(SILVER, "fact_sales"), *((GOLD, m) for m in MARTS), *((SILVER, d) for d in changed)]
+    return literal_rows(spark, [(name, wh.read(layer, name, lambda: getattr(wh, name)).count()) for layer, name in tables], _REPORT)

@@ -22,6 +22,19 @@ from almacen.sources.writers import table_path, warehouse_root, write_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
+# Raw extracts and the bronze tables cleaned from them.
+BRONZE_TABLES = {
+    "product_categories": "bronze_category",
+    "product_subcategories": "bronze_subcategory",
+    "products": "bronze_product",
+    "persons": "bronze_person",
+    "customer_accounts": "bronze_customer",
+    "order_headers": "bronze_order_header",
+    "order_lines": "bronze_order_line",
+}
+# The load of a full refresh, which replaces all loads before it.
+FULL_LOAD = "full"
+
 MARTS = (
     "sales_by_territory_month",
     "sales_by_customer_month",
@@ -30,10 +43,11 @@ MARTS = (
     "sales_by_customer_category_month",
 )
 
-# Storage layout of the large tables: the fact by order month (``yyyymm`` of its order date,
-# null without one) and the marts by year and month, so a refresh can replace just the months
-# it touches and readers prune by month.
+# Storage layout: bronze tables by the load that brought the rows, so a load can be repeated; the
+# fact by order month (``yyyymm`` of its order date, null without one) and the marts by year and
+# month, so a refresh can replace just the months it touches and readers prune by month.
 PARTITIONING: dict[str, tuple[str, ...]] = {
+    **{table: ("load_id",) for table in BRONZE_TABLES.values()},
     "fact_sales": ("order_month",),
     **{m: ("year", "month") for m in MARTS},
 }
@@ -42,7 +56,7 @@ PARTITIONING: dict[str, tuple[str, ...]] = {
 PRODUCT_BROADCAST_ROWS = 1_000_000
 
 # Columns that exist only to partition storage.
-STORAGE_ONLY = ("order_month",)
+STORAGE_ONLY = ("order_month", "load_id")
 
 
 def with_order_month(fact: DataFrame) -> DataFrame:
@@ -107,6 +121,8 @@ class Warehouse:
         partition_by = PARTITIONING.get(name, ())
         if "order_month" in partition_by:
             df = with_order_month(df)
+        if "load_id" in partition_by:
+            df = df.withColumn("load_id", F.lit(FULL_LOAD))
         written = Observation(f"rows_{layer}_{name}")
         write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), self.root, layer, name, partition_by)
         return self.read(layer, name, lambda: df).select(*columns), int(written.get["rows"])

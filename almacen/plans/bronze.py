@@ -51,14 +51,14 @@ def _product_members(name_minus_one: str, name_minus_two: str) -> list[tuple]:
 PRODUCT_MEMBERS = _product_members(PRODUCT_NOT_INFORMED, PRODUCT_NOT_FOUND)
 
 
-def bronze_category(raw: DataFrame) -> DataFrame:
+def bronze_category(raw: DataFrame, members: bool = True) -> DataFrame:
     """Category key as an integer and the name unchanged, plus the two unknown members."""
     typed = raw.withColumn("product_category_id", lenient_int("product_category_id"))
     cleaned = project_rename(typed, {"product_category_id": "category_id", "name": "category_name"})
-    return add_unknown_members(raw.sparkSession, cleaned, CATEGORY_MEMBERS)
+    return add_unknown_members(raw.sparkSession, cleaned, CATEGORY_MEMBERS) if members else cleaned
 
 
-def bronze_subcategory(raw: DataFrame) -> DataFrame:
+def bronze_subcategory(raw: DataFrame, members: bool = True) -> DataFrame:
     """Subcategory and category keys as integers (a missing or unreadable category key
     becomes -1, an unknown one stays), the name unchanged, plus the two unknown members."""
     typed = raw.withColumns(
@@ -76,10 +76,10 @@ def bronze_subcategory(raw: DataFrame) -> DataFrame:
         },
     )
     cleaned = fill_defaults(cleaned, {"category_id": -1})
-    return add_unknown_members(raw.sparkSession, cleaned, SUBCATEGORY_MEMBERS)
+    return add_unknown_members(raw.sparkSession, cleaned, SUBCATEGORY_MEMBERS) if members else cleaned
 
 
-def bronze_product(raw: DataFrame) -> DataFrame:
+def bronze_product(raw: DataFrame, members: bool = True) -> DataFrame:
     """Ten product fields with defaults filled, colours recoded and the production flag
     derived; name and list price keep their nulls. Plus the two unknown members."""
     typed = raw.withColumns(
@@ -115,10 +115,10 @@ def bronze_product(raw: DataFrame) -> DataFrame:
         },
     )
     cleaned = derive_columns(filled, {"in_production": flag_to_boolean("make_flag")})
-    return add_unknown_members(raw.sparkSession, cleaned, PRODUCT_MEMBERS)
+    return add_unknown_members(raw.sparkSession, cleaned, PRODUCT_MEMBERS) if members else cleaned
 
 
-def bronze_person(raw: DataFrame) -> DataFrame:
+def bronze_person(raw: DataFrame, members: bool = True) -> DataFrame:
     """Person key, type and display name (suffix unused), plus the two unknown members."""
     named = raw.withColumn(
         "full_name", display_name("title", "first_name", "middle_name", "last_name")
@@ -126,10 +126,10 @@ def bronze_person(raw: DataFrame) -> DataFrame:
     cleaned = project_rename(
         named, {"business_entity_id": "person_id", "person_type": "person_type", "full_name": "full_name"}
     )
-    return add_unknown_members(raw.sparkSession, cleaned, PERSON_MEMBERS)
+    return add_unknown_members(raw.sparkSession, cleaned, PERSON_MEMBERS) if members else cleaned
 
 
-def bronze_customer(raw: DataFrame) -> DataFrame:
+def bronze_customer(raw: DataFrame, members: bool = True) -> DataFrame:
     """Customer, person and territory keys; a missing or malformed person key and a missing
     territory become -1, a person key naming no person stays. Plus the two unknown members."""
     typed = raw.withColumn("person_id", lenient_int("person_id"))
@@ -137,7 +137,7 @@ def bronze_customer(raw: DataFrame) -> DataFrame:
         typed, {"customer_id": "customer_id", "person_id": "person_id", "territory_id": "territory_id"}
     )
     cleaned = fill_defaults(kept, {"person_id": -1, "territory_id": -1})
-    return add_unknown_members(raw.sparkSession, cleaned, CUSTOMER_MEMBERS)
+    return add_unknown_members(raw.sparkSession, cleaned, CUSTOMER_MEMBERS) if members else cleaned
 
 
 def bronze_order_header(raw: DataFrame) -> DataFrame:

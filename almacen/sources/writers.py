@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.almacen.warehouse"
 
@@ -65,7 +66,7 @@ def write_table(
     partition overwrite); the table's other partitions stay as they are.
     """
     path = table_path(root, layer, name)
-    if partition_by:
+    if partition_by and "load_id" not in partition_by:  # a load is one partition: nothing to gather
         # Adaptive rebalancing by the partition columns: each output partition is written by
         # a few right-sized tasks instead of a small file from every task.
         df = df.hint("rebalance", *partition_by)
@@ -78,6 +79,12 @@ def write_table(
     return path
 
 
+def write_load(df: DataFrame, root: str, layer: str, name: str, load_id: str) -> None:
+    """Add the rows of one load to a table partitioned by load. The same load written again
+    replaces its rows, so a repeated load never counts twice."""
+    write_table(df.withColumn("load_id", F.lit(load_id)), root, layer, name, ("load_id",), replace_partitions=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -3,9 +3,10 @@
 Every job records its progress in a checkpoint folder, so a stopped job resumes with the
 first file it had not committed:
 
-* Appending jobs (bronze ingestion, quarantine, alerts) use the Parquet file sink, whose own
-  commit log makes each micro-batch land exactly once; readers that open the table with
-  Spark see only committed files.
+* Bronze ingestion adds each micro-batch to the table as a load of its own, which a replayed
+  batch replaces, so streams and batch loads fill the same tables.
+* Quarantine and alerts use the Parquet file sink, whose own commit log makes each micro-batch
+  land exactly once; readers that open the table with Spark see only committed files.
 * Current-state tables are merged per micro-batch with ``foreachBatch``. The table is split
   into hash buckets of the key; a batch rewrites only the buckets it touches, keeping the
   newest version per key, so replaying a batch after a restart changes nothing.
@@ -36,7 +37,7 @@ from almacen.operators.versions import (
 from almacen.plans import bronze, history, quality, silver
 from almacen.plans.gold import REVENUE
 from almacen.sources.schemas import RAW_SCHEMAS
-from almacen.sources.writers import ensure_checkpoint_dir, table_path
+from almacen.sources.writers import ensure_checkpoint_dir, table_path, write_load
 
 def raw_stream(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
@@ -74,18 +75,23 @@ def append_stream(
 # -- ingestion ----------------------------------------------------------------------------
 
 
+def _ingest(rows: DataFrame, root: str, name: str, available_now: bool) -> StreamingQuery:
+    """Add each micro-batch to a bronze table as a load of its own, beside those of batch jobs. A
+    batch replayed after a stop replaces its load."""
+
+    def add(batch: DataFrame, number: int) -> None:
+        write_load(batch, root, "bronze", name, f"stream-{number}")
+
+    writer = rows.writeStream.foreachBatch(add).option("checkpointLocation", table_path(root, "_streams", name)).queryName(name)
+    return _trigger(writer, available_now, "1 minute").start()
+
+
 def ingest_bronze_order_lines(
     spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Clean arriving order-line files into the bronze order-line table."""
     lines = bronze.bronze_order_line(raw_stream(spark, landing_dir, "order_lines", files_per_batch))
-    return append_stream(
-        lines,
-        table_path(root, "bronze", "bronze_order_line"),
-        table_path(root, "_streams", "bronze_order_line"),
-        "bronze_order_line",
-        available_now,
-    )
+    return _ingest(lines, root, "bronze_order_line", available_now)
 
 
 def ingest_bronze_order_headers(
@@ -93,13 +99,7 @@ def ingest_bronze_order_headers(
 ) -> StreamingQuery:
     """Clean arriving order-header files into the bronze order-header table."""
     headers = bronze.bronze_order_header(raw_stream(spark, landing_dir, "order_headers", files_per_batch))
-    return append_stream(
-        headers,
-        table_path(root, "bronze", "bronze_order_header"),
-        table_path(root, "_streams", "bronze_order_header"),
-        "bronze_order_header",
-        available_now,
-    )
+    return _ingest(headers, root, "bronze_order_header", available_now)
 
 
 def quarantine_order_lines(

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from almacen.jobs.incremental import refresh_after_arrivals
-from almacen.jobs.refresh import warehouse_full_refresh
+from almacen.jobs.refresh import gold_layer_refresh, silver_layer_refresh, warehouse_full_refresh
 from almacen.jobs.warehouse import GOLD, MARTS, SILVER, Warehouse
 from almacen.sources.schemas import RAW_TABLES
+from almacen.streaming.jobs import ingest_bronze_order_lines
 from tests.conftest import as_bag
 
 
@@ -72,6 +73,41 @@ def test_incremental_load_equals_full_rebuild(spark, small_dir, full_build):
     assert {r.job: r.rows for r in report}["fact_sales"] == len(full["fact_sales"])
 
 
+def _split_all(spark, small_dir) -> tuple[str, str]:
+    """All seven extracts cut in row order: most rows in the earlier load, the rest later."""
+    base = Path(tempfile.mkdtemp(prefix="almacen-split-all-"))
+    for table in RAW_TABLES:
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet").coalesce(1).withColumn("__seq", F.monotonically_increasing_id())
+        late = F.col("__seq") >= int(rows.count() * 0.8)
+        rows.where(~late).drop("__seq").write.parquet(str(base / "earlier" / f"{table}.parquet"))
+        rows.where(late).drop("__seq").write.parquet(str(base / "later" / f"{table}.parquet"))
+    return str(base / "earlier"), str(base / "later")
+
+
+def test_arrivals_of_every_extract_outlast_layer_refreshes(spark, small_dir, full_build):
+    _, full = full_build
+    earlier, later = _split_all(spark, small_dir)
+    warehouse_full_refresh(spark, earlier)
+    refresh_after_arrivals(spark, earlier, later, "load-1")
+    assert _tables(spark, Warehouse(spark, earlier)) == full
+    silver_layer_refresh(spark, earlier)
+    gold_layer_refresh(spark, earlier)
+    assert _tables(spark, Warehouse(spark, earlier)) == full
+    # A full refresh starts over from its landing folder, and the load can follow again.
+    warehouse_full_refresh(spark, earlier)
+    refresh_after_arrivals(spark, earlier, later, "load-2")
+    assert _tables(spark, Warehouse(spark, earlier)) == full
+
+
+def test_streamed_lines_join_those_of_the_full_load(spark, small_dir, full_build):
+    earlier, later = _split_orders(spark, small_dir)
+    warehouse_full_refresh(spark, earlier)
+    wh = Warehouse(spark, earlier)
+    ingest_bronze_order_lines(spark, f"{later}/order_lines.parquet", wh.root).awaitTermination()
+    every = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
+    assert wh.read("bronze", "bronze_order_line").count() == every
+
+
 def test_strict_key_check_stops_on_repeated_keys(spark, small_dir):
     # The customer extract repeats some accounts, so a strict run must stop.
     with pytest.raises(ValueError, match="dimension keys"):

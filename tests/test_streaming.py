@@ -43,7 +43,7 @@ def _land_and_run(spark, small_dir, tables_, start):
 def test_ingestion_and_quarantine(spark, small_dir):
     root = _land_and_run(spark, small_dir, ["order_lines"],
                          lambda land, root: jobs.quarantine_order_lines(spark, land["order_lines"], root, 1))
-    bronze = spark.read.parquet(table_path(root, "bronze", "bronze_order_line"))
+    bronze = spark.read.parquet(table_path(root, "bronze", "bronze_order_line")).drop("load_id")
     assert as_bag(bronze.collect()) == as_bag(tables.bronze_order_line(spark, small_dir).collect())
     quarantine = spark.read.parquet(table_path(root, "checks", "order_line_quarantine"))
     assert as_bag(quarantine.collect()) == as_bag(reports.order_line_quarantine(spark, small_dir).collect())
