@@ -9,6 +9,7 @@ join as long as what else they hold is as dense as the sparsest element on that
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import e, log
 
@@ -34,9 +35,16 @@ ASIDE_WORDS = frozenset(
     " footer gdpr login menu modal nav navbar navigation newsletter notice popup promo promoted promotion related replies"
     " reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Those of them whose text is often longer than the article.
+TALK_WORDS = frozenset("comment comments consent contentinfo cookie cookies disqus footer gdpr related replies reply".split())
+#: Parts of a name that tell what an element has around or in it, not what it is.
+TRAITS = re.compile(r"\b(?:has|with|without|no)[-_][a-z]+|\b[a-z]+[-_](?:open|closed)\b")
 #: The same for page headers, which count as part of an article when they are inside it.
 HEADER_WORDS = frozenset("header masthead banner".split())
 
+#: Elements that are no asides, whatever their names.
+UNMARKED = frozenset("html body article main".split())
+
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -49,21 +57,62 @@ HOLDS = frozenset("ul ol dl table select body article section div main".split())
 
 
 class _Node:
-    __slots__ = ("aside", "children", "density", "in_article", "link_chars", "link_tags", "parent", "tag", "tags", "text_chars", "total")
+    __slots__ = ("aside", "children", "density", "in_article", "link_chars", "link_tags", "marks", "parent", "plain", "tag", "tags", "text_chars", "total")
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: _Node | None, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.marks, self.aside, self.plain = tag, parent, marks, False, 0
         self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.children: list[_Node] = []
         self.text_chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not inside:
-        return True
-    words = {w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())}
-    return bool(words & ASIDE_WORDS) or not inside and bool(words & HEADER_WORDS)
+def _marks(tag: str, attributes: str, inside: bool) -> frozenset[str]:
+    """What in an element's tag and names speaks against article text."""
+    words = {w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", TRAITS.sub("", m[1].lower()))}
+    found = words & (ASIDE_WORDS if inside else ASIDE_WORDS | HEADER_WORDS)
+    return frozenset(found | {f"<{tag}>"} if tag in ASIDE_TAGS or tag == "header" and not inside else found)
+
+
+def _is_apart(n: _Node) -> bool:
+    """Whether an element's marks hold however much text it has."""
+    return any(m in TALK_WORDS or m[0] == "<" and m != "<form>" for m in n.marks)
+
+
+def _set_asides(nodes: list[_Node]) -> None:
+    """Make asides of the marked elements and all they hold, but for those around the page's body,
+    <main> or <article> and those with most of the unlinked text: they only wrap the article."""
+    apart = {id(n): _is_apart(n) for n in nodes}
+    below: dict[int, bool] = {}
+    for n in nodes:
+        below[id(n)] = n.parent is not None and (below[id(n.parent)] or apart[id(n.parent)] and n.parent.tag not in UNMARKED)
+        n.plain = n.text_chars
+    for n in reversed(nodes):
+        if n.parent and n.tag != "a" and not apart[id(n)]:
+            n.parent.plain += n.plain
+    # An article among comments or the like is the page's own only if it outweighs all else.
+    articles = [n for n in nodes if n.tag == "article" and n.plain and (not below[id(n)] or not apart[id(n)] and n.plain > nodes[0].plain)]
+    article = max(articles, key=lambda n: (not apart[id(n)], n.plain), default=None)
+    whole = article or max((n for n in nodes if n.tag == "main"), key=lambda n: n.plain, default=nodes[0])
+
+    around = {id(n.parent) for n in nodes if n is article or n.tag in ("body", "main")}
+    for n in reversed(nodes):
+        if id(n) in around:
+            around.add(id(n.parent))
+    within = {id(whole)}
+    covered: Counter[str] = Counter()
+    for n in nodes:
+        if id(n.parent) in within:
+            within.add(id(n))
+        if n.tag in UNMARKED or id(n) in around or id(n) in within and not apart[id(n)] and 2 * n.plain > whole.plain:
+            n.marks = frozenset()
+        n.aside = bool(n.marks) or n.parent is not None and n.parent.aside
+        if id(n) in within and n.marks and not apart[id(n)] and not n.parent.aside:
+            covered.update(dict.fromkeys(n.marks, n.plain))
+    # Where most of the text is in widgets, say, being one means nothing.
+    if usual := {m for m, chars in covered.items() if 2 * chars > whole.plain}:
+        for n in nodes:
+            n.aside = bool(n.marks - usual if id(n) in within else n.marks) or n.parent is not None and n.parent.aside
 
 
 def _read(html: str) -> tuple[list[_Node], list[tuple[_Node | None, str]]]:
@@ -100,12 +149,13 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node | None, str]]]:
             closes = CLOSES.get(tag, ()) + (("p",) if tag in BLOCK_TAGS else ())
             if closes and (found := open_above(closes, HOLDS)):
                 at = found.parent
-            node = _Node(tag, at, at.aside or tag not in ("html", "body", "article", "main") and _is_aside(tag, m[4], at.in_article))
+            node = _Node(tag, at, _marks(tag, m[4], at.in_article))
             at.children.append(node)
             nodes.append(node)
             if tag not in VOID_TAGS and not m[4].endswith("/"):
                 at = node
     add(html[end:])
+    _set_asides(nodes)
     return nodes, texts
 
 

@@ -29,6 +29,29 @@ PAGES = {
 }
 
 
+PARTS = "".join(f"<p>{LONG} Part {i}.</p>" for i in range(4))
+WRAPPERS = {
+    "widget": "<div class='elementor-widget elementor-widget-post'>{}</div>",
+    "beside a sidebar": f"<div class='content-sidebar-wrap'>{{}}<div class='sidebar'><p>{LONG}</p></div></div>",
+    "has a sidebar": "<div class='has-sidebar comments-open'>{}</div>",
+    "form around the page": f"<form id='aspnet'><nav>{MENU}</nav>{{}}<div class='newsletter'>Sign up</div></form>",
+    "two wrappers": "<form><div id='sidebar-layout'>{}</div></form>",
+}
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("name", WRAPPERS)
+def test_wrappers_named_like_asides_keep_their_article(name, tag):
+    comments = f"<section id='comments'><article class='comment'>{PARTS * 3}</article></section>"
+    page = f"<body><header>Site</header>{WRAPPERS[name].format(f'<{tag}>{PARTS}</{tag}>')}{comments}<footer>{LONG}</footer></body>"
+    assert main_text(page) == "\n".join(f"{LONG} Part {i}." for i in range(4))
+
+
+def test_article_made_of_widgets_is_whole():
+    widgets = "".join(f"<div class='widget widget-text'><p>{LONG} {i}</p></div>" for i in range(5))
+    assert main_text(f"<body><nav>{MENU}</nav><main>{widgets}</main></body>") == "\n".join(f"{LONG} {i}" for i in range(5))
+
+
 @pytest.mark.parametrize("name", PAGES)
 def test_main_text(name):
     html, text = PAGES[name]
