@@ -3,7 +3,8 @@
 Article text is dense: many characters per tag, few of them in links. Every element gets its
 characters per tag, lowered by its links; the element whose children add up to the highest sum
 holds the article. From there the way up to the body decides how far the article reaches: parents
-join as long as what else they hold is as dense as the sparsest element on that way.
+join if they hold another part as dense as the sparsest element on that way, or no menu. Short lines
+between the parts belong to the article, menus don't.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import pairwise
 from math import e, log
 
 from pyspark.sql import DataFrame
@@ -176,6 +178,11 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_links:
     return chars / max(tags, 1) * log(max(chars / max(link_chars, 1) * max(tags, 1) / max(link_tags, 1), 1)) / max(log(base), 0.1)
 
 
+def _is_menu(n: _Node) -> bool:
+    """Whether an element beside the article is a page's frame or mostly several links."""
+    return n.tag in ("nav", "header", "footer") if n.aside else n.link_tags > 2 and 2 * n.link_chars > n.text_chars
+
+
 def _article(nodes: list[_Node]) -> _Node | None:
     own = {id(n): n.text_chars for n in nodes}
     shown = [n for n in nodes if not n.aside]
@@ -197,12 +204,18 @@ def _article(nodes: list[_Node]) -> _Node | None:
     way = _way_up(best)
     if marked := [n for n in way if n.tag in ("article", "main")]:
         return next((n for n in marked if n.tag == "article"), marked[0])
-    below = [n for n in way if n.tag not in ("html", "body")]
-    least = min((n.density for n in below), default=0)
-    for n in below[1:]:
-        if any(c.text_chars and c.density < least for c in n.children if not (c.aside or c is best or c.tag in HEADINGS)):
-            break
-        best = n
+    least = min((n.density for n in way if n.tag not in ("html", "body")), default=0)
+    menus, unbroken = [], True
+    for child, n in pairwise(way):
+        others = [c for c in n.children if c is not child]
+        dense = _density(own[id(n)], 1, 0, 0, links) >= least or any(c.density >= least for c in others if not c.aside and c.tag not in HEADINGS)
+        listed = [c for c in others if _is_menu(c)]
+        menus += [c for c in listed if c.density < least]
+        unbroken = unbroken and not listed
+        if dense or unbroken:
+            best = n
+    for n in menus:
+        n.aside = True
     return best
 
 

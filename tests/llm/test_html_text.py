@@ -47,6 +47,13 @@ def test_wrappers_named_like_asides_keep_their_article(name, tag):
     assert main_text(page) == "\n".join(f"{LONG} Part {i}." for i in range(4))
 
 
+@pytest.mark.parametrize("page", ["<nav>{0}</nav><div id=content>{1}</div>", "<div>{0}</div><div id=content>{1}</div><div>{0}</div>", "{1}", "<div id=page><div>{0}</div>{1}</div>"])
+def test_unmarked_article_keeps_all_sections(page):
+    sections = [["3 May"], [f"{LONG} {i}" * 3 for i in range(5)], [f"{LONG} {i}" * 4 for i in range(3)], ["The end."]]
+    html = "".join(f"<p>{s[0]}</p>" if len(s) == 1 else f"<section>{''.join(f'<p>{p}</p>' for p in s)}</section>" for s in sections)
+    assert main_text(f"<body>{page.format(MENU, html)}</body>") == "\n".join(p for s in sections for p in s)
+
+
 def test_article_made_of_widgets_is_whole():
     widgets = "".join(f"<div class='widget widget-text'><p>{LONG} {i}</p></div>" for i in range(5))
     assert main_text(f"<body><nav>{MENU}</nav><main>{widgets}</main></body>") == "\n".join(f"{LONG} {i}" for i in range(5))
