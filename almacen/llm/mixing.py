@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from almacen.llm.shared import n_words, saved
 
-#: Parts of the hash range in which the last documents of a pattern are looked for, and how many
-#: documents at least are tried to fill what is left of its quota.
-BUCKETS, TRIED = 1 << 16, 256
+#: How many documents at least are tried one by one where a whole part of the hash range no longer
+#: fits. It decides the number of steps, not the result.
+TRIED = 256
+#: Repeated identifiers that are sent to every task rather than joined by shuffling documents.
+MOST_BROADCAST = 1_000_000
 
 
 def targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], most: int = 3) -> dict[str | None, float]:
@@ -88,13 +90,58 @@ def route(patterns: Sequence[tuple[Sequence, int]], quotas: Mapping, most: int =
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one pattern's last candidates, in hash order, those that still fit its quota."""
+    """Of one pattern's next candidates, in hash order, those that still fit its quota."""
     left, taken = int(rows["left"].iloc[0]), []
-    for u, size in rows.sort_values("u")[["u", "size"]].itertuples(index=False):
+    for u, size in rows.sort_values(["bucket", "u"])[["u", "size"]].itertuples(index=False):
         if size <= left:
-            taken.append(u)
+            taken.append((u, size))
             left -= size
-    return pd.DataFrame({"pattern": rows["pattern"].iloc[0], "u": taken})
+    return pd.DataFrame(taken, columns=["u", "size"]).assign(pattern=rows["pattern"].iloc[0])
+
+
+def _first_fitting(units: DataFrame, rests: Mapping[str, int]) -> tuple[dict[str, list[tuple[int, int, int]]], list[tuple[str, int]]]:
+    """Fill each pattern's rest with its documents in hash order, passing over those that no longer
+    fit, until none does. Gives the taken documents per pattern as ranges (after a bucket, up to a
+    bucket, up to a size) and others singly by hash."""
+    spark = units.sparkSession
+    ranges: dict[str, list[tuple[int, int, int]]] = {p: [] for p in rests}
+    single: list[tuple[str, int]] = []
+    open_ = {p: (-1, left) for p, left in rests.items() if left > 0}
+    so_far = Window.partitionBy("pattern").orderBy("bucket")
+    while open_:
+        state = spark.createDataFrame([(p, *at) for p, at in open_.items()], "pattern string, after long, left long")
+        fitting = units.join(F.broadcast(state), "pattern").where("bucket > after and size <= left")
+        sums = fitting.groupBy("pattern", "left", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+        running = sums.select("pattern", "left", "bucket", F.sum("words").over(so_far).alias("words"), (F.sum("docs").over(so_far)).alias("docs"))
+        fits = F.col("words") <= F.col("left")
+        before = F.coalesce(F.max(F.when(fits, F.col("docs"))).over(Window.partitionBy("pattern")), F.lit(0))
+        steps = (
+            running.withColumn("before", before)
+            .groupBy("pattern")
+            .agg(
+                F.max(F.when(fits, F.struct("bucket", "words"))).alias("whole"),
+                F.min(F.when(~fits & (F.col("docs") >= F.col("before") + TRIED), F.col("bucket"))).alias("until"),
+                F.max("bucket").alias("last"),
+            )
+            .collect()
+        )
+        tried = []
+        for r in steps:
+            after, left = open_[r.pattern]
+            inside, words = r.whole or (after, 0)
+            if r.whole:
+                ranges[r.pattern].append((after, inside, left))
+            if left > words and inside < r.last:
+                tried.append((r.pattern, inside, r.last if r.until is None else r.until, left - words))
+        open_ = {p: (until, left) for p, _, until, left in tried}
+        if tried:
+            edges = spark.createDataFrame(tried, "pattern string, inside long, until long, left long")
+            near = units.join(F.broadcast(edges), "pattern").where("bucket > inside and bucket <= until and size <= left")
+            for r in near.groupBy("pattern").applyInPandas(_fill, "pattern string, u long, size long").collect():
+                single.append((r.pattern, r.u))
+                open_[r.pattern] = (open_[r.pattern][0], open_[r.pattern][1] - r["size"])
+        open_ = {p: at for p, at in open_.items() if at[1] > 0}
+    return ranges, single
 
 
 def _copies(
@@ -105,10 +152,11 @@ def _copies(
     pattern = F.to_json(F.array_sort(F.array_distinct(F.coalesce(listed, F.array(F.lit(None).cast("string"))))))
     sized = [pattern.alias("pattern"), F.col(doc_id).alias("id"), n_words(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("size"), F.xxhash64(F.lit(seed), doc_id).alias("u")]
     rows = saved(docs.select(*sized)).withColumn("bucket", F.shiftrightunsigned("u", 48))
-    buckets = rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+    # Rows that repeat an identifier are taken or left together.
+    units = saved(rows.groupBy("pattern", "bucket", "u").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
 
     # One row per combination of sources comes here.
-    sums = sorted((r[0], r[1]) for r in buckets.groupBy("pattern").agg(F.sum("words")).collect())
+    sums = sorted((r[0], r[1]) for r in units.groupBy("pattern").agg(F.sum("size")).collect())
     members = [(json.loads(p) or [None], n) for p, n in sums]
     sizes = {s: 0 for s in sorted({s for m, _ in members for s in m}, key=lambda s: (s is None, s or ""))}
     for m, n in members:
@@ -117,40 +165,25 @@ def _copies(
     goal = targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(sizes)}, most)
     given = route(members, goal, most)
     spark = docs.sparkSession
-    quotas = spark.createDataFrame(
-        [(p, g // n if n else 1, g % n if n else 0) for (p, n), g in zip(sums, given, strict=True)],
-        "pattern string, whole long, rest long",
-    )
     source_sums = spark.createDataFrame([(json.dumps([s], ensure_ascii=False, separators=(",", ":")), n, goal[s]) for s, n in sizes.items()], "pattern string, source_size long, target double")
 
-    # The rest goes to the first documents by hash: whole buckets as far as they fit, then single
-    # documents of the next ones.
-    so_far = Window.partitionBy("pattern").orderBy("bucket")
-    running = buckets.select("pattern", "bucket", (F.sum("words").over(so_far)).alias("words"), (F.sum("docs").over(so_far)).alias("docs"))
-    fits = F.col("words") <= F.col("rest")
-    edge = (
-        running.join(F.broadcast(quotas), "pattern")
-        .groupBy("pattern", "whole", "rest")
-        .agg(
-            F.coalesce(F.max(F.when(fits, F.col("bucket"))), F.lit(-1)).alias("inside"),
-            F.coalesce(F.max(F.when(fits, F.col("words"))), F.lit(0)).alias("used"),
-            F.coalesce(F.max(F.when(fits, F.col("docs"))), F.lit(0)).alias("before"),
-        )
-    )
-    last = (
-        running.join(edge, "pattern")
-        .groupBy("pattern", "whole", "inside", (F.col("rest") - F.col("used")).alias("left"))
-        .agg(F.coalesce(F.min(F.when(F.col("docs") >= F.col("before") + TRIED, F.col("bucket"))), F.lit(BUCKETS)).alias("until"))
-    )
-    near = rows.join(last, "pattern").where("bucket > inside and bucket <= until and left > 0")
-    near = near.groupBy("pattern", "left", "u").agg(F.sum("size").alias("size"))
-    picked = near.groupBy("pattern").applyInPandas(_fill, "pattern string, u long").withColumn("picked", F.lit(1))
-    chosen = (
-        (docs.select(*sized, *more) if more else rows)
-        .join(last, "pattern")
-        .join(picked, ["pattern", "u"], "left")
-        .withColumn("copies", F.col("whole") + F.when(F.shiftrightunsigned("u", 48) <= F.col("inside"), 1).otherwise(F.coalesce("picked", F.lit(0))))
+    # The rest goes to the first documents by hash.
+    ranges, single = _first_fitting(units, {p: g % n if n else 0 for (p, n), g in zip(sums, given, strict=True)})
+    cuts = spark.createDataFrame(
+        [(p, g // n if n else 1, ranges[p]) for (p, n), g in zip(sums, given, strict=True)],
+        "pattern string, whole long, ranges array<struct<after: long, inside: long, most: long>>",
     )
+    picked = spark.createDataFrame([(*k, True) for k in single], "pattern string, u long, picked boolean")
+    repeated = units.where("rows > 1").select("pattern", "u", F.col("size").alias("together"))
+    n_repeated = repeated.count()
+    chosen = (docs.select(*sized, *more) if more else rows).join(cuts, "pattern").join(F.broadcast(picked), ["pattern", "u"], "left")
+    if n_repeated:
+        chosen = chosen.join(F.broadcast(repeated) if n_repeated <= MOST_BROADCAST else repeated, ["pattern", "u"], "left")
+    else:
+        chosen = chosen.withColumn("together", F.lit(None).cast("long"))
+    bucket, together = F.shiftrightunsigned("u", 48), F.coalesce("together", "size")
+    in_range = F.exists("ranges", lambda r: (bucket > r["after"]) & (bucket <= r["inside"]) & (together <= r["most"]))
+    chosen = chosen.withColumn("copies", F.col("whole") + (in_range | F.coalesce("picked", F.lit(False))).cast("long"))
     return chosen.withColumn("copies", F.least("copies", F.lit(most))), source_sums
 
 

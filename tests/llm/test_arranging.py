@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from almacen.llm import mixing, packing, sharding
@@ -57,6 +58,31 @@ def test_mixture_comes_near_its_targets(spark, odd_docs, no_docs):
     assert mixing.mixture(no_docs).count() == mixing.mixed(no_docs).count() == 0
 
 
+def test_rest_of_a_quota_passes_over_long_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "TRIED", 4)
+    sizes = [(i, 3_000_000 if i % 400 == 7 else 100 + i % 300) for i in range(3000)]
+    units = spark.createDataFrame(sizes, "id long, size long").selectExpr("'a' pattern", "xxhash64(id) u", "size").selectExpr("*", "shiftrightunsigned(u, 48) bucket").cache()
+    rows = sorted(units.collect(), key=lambda r: (r.bucket, r.u))
+    for rest in (0, 99, 50_000, 500_000, 2_999_999):
+        left, expected = rest, set()
+        for r in rows:
+            if r["size"] <= left and left:
+                expected.add(r.u)
+                left -= r["size"]
+        ranges, single = mixing._first_fitting(units, {"a": rest})
+        found = {r.u for r in rows if any(a < r.bucket <= b and r["size"] <= most for a, b, most in ranges["a"])}
+        assert found | {u for _, u in single} == expected
+
+
+def test_a_long_document_does_not_end_the_search_for_fitting_ones(spark):
+    early = spark.range(1500).orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(0), "id"), 48)).first().id
+    docs = spark.range(1600).selectExpr(
+        "id doc_id", f"repeat('w ', CASE WHEN id = {early} THEN 100000 WHEN id < 1500 THEN 40 ELSE 1000 END) text", "if(id < 1500, 'a', 'b') source"
+    )
+    found = [r for r in mixing.mixture(docs, weights=(1, 4)).collect() if r.doc_id < 1500]
+    assert 0 <= found[0].target - sum(r.taken for r in found) < 41
+
+
 def test_overlapping_sources_are_mixed_by_pattern(spark):
     rows = [(i, sentence(i, 50), [["a"], ["a", "b"], ["b", "a", "a"], None][i % 4]) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source array<string>")
