@@ -23,7 +23,8 @@ from almacen.llm.shared import each_text
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|math|object|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|iframe|object|title|annotation|annotation-xml)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</svg\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[/!?][^>]*(?:>|\Z)|<[a-z][^>]*\Z",
     re.I | re.S,
@@ -52,6 +53,11 @@ BLOCK_TAGS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Formulas are text: their many tags say nothing about density.
+MATH_TAGS = frozenset(
+    "maction math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle"
+    " msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes, and the elements beyond which it closes nothing.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -138,7 +144,7 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node | None, str]]]:
         add(html[end : m.start()])
         end = m.end()
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or tag in MATH_TAGS:
             continue
         if tag in BLOCK_TAGS:
             texts.append((None, ""))

@@ -23,6 +23,11 @@ PAGES = {
     ),
     "cut off in a tag": (f"<body><nav>{MENU}</nav><article><p>{LONG}</p><p>Last wor</artic", f"{LONG}\nLast wor"),
     "list and table": (f"<main><p>{LONG}<ul><li>one<li>two</ul><table><tr><td>a<td>b</table></main>", f"{LONG}\none\ntwo\na\nb"),
+    "formulas and drawings": (
+        f"<article><p>{LONG}<svg width='1'/> Then <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='tex'>x=2</annotation></semantics></math>"
+        f" holds<math/>.</p><svg><text>Axis</text></svg><p>{LONG}</p></article>",
+        f"{LONG} Then x=2 holds.\n{LONG}",
+    ),
     "only a menu": (f"<body><nav>{MENU}</nav></body>", ""),
     "plain text": ("just  text &lt;b&gt;", "just text <b>"),
     "nothing": ("", ""),
