@@ -176,7 +176,7 @@ def _copies(
     picked = spark.createDataFrame([(*k, True) for k in single], "pattern string, u long, picked boolean")
     repeated = units.where("rows > 1").select("pattern", "u", F.col("size").alias("together"))
     n_repeated = repeated.count()
-    chosen = (docs.select(*sized, *more) if more else rows).join(cuts, "pattern").join(F.broadcast(picked), ["pattern", "u"], "left")
+    chosen = (docs.select(*sized, *more) if more else rows).join(F.broadcast(cuts), "pattern").join(F.broadcast(picked), ["pattern", "u"], "left")
     if n_repeated:
         chosen = chosen.join(F.broadcast(repeated) if n_repeated <= MOST_BROADCAST else repeated, ["pattern", "u"], "left")
     else:
