@@ -176,6 +176,15 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     return paired.groupBy("shard", "low", "high").applyInArrow(_linked(max_bits), "a long, b long")
 
 
+def _smallest(marked: DataFrame, of: Column | str, max_bits: int) -> DataFrame:
+    """``print, smallest``: for each fingerprint the smallest ``of`` among all rows it reaches over links."""
+    distinct = saved(marked.groupBy("print").agg(F.min(of).alias("first")))
+    roots = smallest_reachable(links(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
+    rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("smallest"))
+    return rooted.join(groups, "root").select("print", "smallest")
+
+
 def near_copy_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -188,11 +197,7 @@ def near_copy_groups(
     empty table an empty one.
     """
     marked = saved(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(width)(text).alias("print")))
-    distinct = saved(marked.groupBy("print").agg(F.min("doc_id").alias("first")))
-    roots = smallest_reachable(links(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
-    rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = rooted.join(groups, "root").select("print", "component_id")
+    found = _smallest(marked, "doc_id", max_bits).withColumnRenamed("smallest", "component_id")
     return marked.join(found, "print", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -202,7 +207,11 @@ def without_near_copies(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3, max_bits: int = 3
 ) -> DataFrame:
     """``docs``, all columns as they are, with one document left of each group of near copies: the
-    one with the smallest identifier. Rows without an identifier stay."""
-    groups = near_copy_groups(docs, doc_id, text, width, max_bits)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(copies, doc_id, "left_anti").select(*docs.columns)
+    one with the smallest identifier, those without one last. Rows that repeat both identifier and
+    text are one document, which stays or goes as a whole."""
+    of_text = F.xxhash64(F.col(text))
+    marked = saved(docs.select(F.col(doc_id).alias("_id"), of_text.alias("_hash"), fingerprint(width)(text).alias("print")))
+    document = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "print", "_hash")
+    found = marked.join(_smallest(marked, document, max_bits), "print").where(~document.eqNullSafe(F.col("smallest")))
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (of_text == F.col("_hash"))
+    return docs.join(found.select("_id", "_hash"), same, "left_anti").select(*docs.columns)

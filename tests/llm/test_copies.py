@@ -71,6 +71,15 @@ def test_near_copies_leave_one_of_each_group(odd_docs, no_docs):
     assert near_copies.near_copy_groups(no_docs).count() == near_copies.without_near_copies(no_docs).count() == 0
 
 
+def test_near_copies_are_dropped_by_row_not_by_identifier(spark):
+    edited = sentence(1, 400) + " end"
+    assert (_fingerprint(edited) ^ _fingerprint(sentence(1, 400))).bit_count() <= 3
+    rows = [(1, sentence(1, 400)), (2, edited), (2, sentence(2, 400)), (None, sentence(3, 400)), (None, sentence(3, 400) + " "), (None, edited)]
+    left = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text.split()[0]) for r in left} == {(1, sentence(1).split()[0]), (2, sentence(2).split()[0]), (None, sentence(3).split()[0])}
+    assert len(left) == 3
+
+
 def test_tree_shards_meet_every_close_pair():
     chance = np.random.default_rng(1)
     base = chance.integers(0, 2**63, 3000, dtype=np.uint64)
