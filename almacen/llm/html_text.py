@@ -42,7 +42,7 @@ ASIDE_WORDS = frozenset(
 TALK_WORDS = frozenset("comment comments consent contentinfo cookie cookies disqus footer gdpr related replies reply".split())
 #: Parts of a name that tell what an element has around or in it, not what it is.
 TRAITS = re.compile(r"\b(?:has|with|without|no)[-_][a-z]+|\b[a-z]+[-_](?:open|closed)\b")
-#: The same for page headers, which count as part of an article when they are inside it.
+#: Words like these for page headers, which count as part of an article when they are inside it.
 HEADER_WORDS = frozenset("header masthead banner".split())
 
 #: Elements that are no asides, whatever their names.
