@@ -13,13 +13,19 @@ from almacen.llm import (
     mixing,
     near_copies,
     packing,
+    periodic_runs,
     quality_model,
     quality_rules,
+    ranked_search,
     sharding,
     token_counts,
     toxicity,
+    url_filter,
 )
 
+#: Hosts and paths whose pages are blocked or allowed whatever the learned rules say.
+STATED_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -87,3 +93,25 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.page_texts(_read(spark, folder, "pages"), "page_id", "html", "url")
+
+
+def passage_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark passage best."""
+    return ranked_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document, as counts and digests."""
+    return periodic_runs.digests(periodic_runs.periodic_runs(docs))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address judged by stated rules, then by rules learned from labelled documents: an
+    address ends in the number of the document that its page shows, and documents labelled toxic or
+    of low quality are unwanted. Labels of 200,000 documents at most are used, the first by hash."""
+    pages = _read(spark, folder, "pages")
+    labels = _read(spark, folder, "labels").orderBy(F.xxhash64("doc_id"), "doc_id").limit(200_000)
+    unwanted = labels.select(F.col("doc_id").cast("string").alias("shown"), F.expr("toxic = 1 or quality = 0").alias("unwanted"))
+    shown = F.regexp_extract(url_filter.path("url"), r"/(\d+)[^/]*/?$", 1)
+    known = pages.select("url", shown.alias("shown")).join(F.broadcast(unwanted), "shown")
+    return url_filter.judged(pages.select("page_id", "url"), STATED_RULES, url_filter.learned_rules(known)).drop("url")

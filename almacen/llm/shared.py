@@ -34,7 +34,7 @@ def each_text(returns: DataType) -> Callable:
 
     def wrap(function: Callable[[str], object]) -> Callable[[Column | str], Column]:
         def apply(batch: pa.Array) -> pa.Array:
-            return pa.array((function(t) for part in _parts(batch) for t in part.to_pylist()), kind)
+            return pa.array((function(t) for part in slices(batch) for t in part.to_pylist()), kind)
 
         def of(column: Column | str) -> Column:
             whole = F.coalesce((F.col(column) if isinstance(column, str) else column).cast("string"), F.lit(""))
@@ -47,7 +47,7 @@ def each_text(returns: DataType) -> Callable:
     return wrap
 
 
-def _parts(batch: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def slices(batch: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
     """A text array in slices of about ``most_bytes``."""
     ends = np.cumsum(pa.compute.binary_length(batch).to_numpy(zero_copy_only=False))
     start = 0
