@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from almacen.jobs.warehouse import BRONZE, BRONZE_TABLES, GOLD, MARTS, SILVER, Warehouse, with_order_month
 from almacen.plans import bronze, silver
 from almacen.sources.literals import literal_rows
-from almacen.sources.readers import raw_path, read_raw
+from almacen.sources.readers import raw_path
 from almacen.sources.writers import path_exists, write_load
 
 ORDER_TABLES = ("bronze_order_line", "bronze_order_header")
@@ -43,7 +43,7 @@ def stage_arrivals(wh: Warehouse, arrivals_dir: str, load_id: str) -> set[str]:
     staged = set()
     for raw_table, table in BRONZE_TABLES.items():
         if path_exists(wh.spark, raw_path(arrivals_dir, raw_table, wh.fmt)):
-            raw = read_raw(wh.spark, arrivals_dir, raw_table, wh.fmt)
+            raw = wh.raw(raw_table, arrivals_dir)
             rows = getattr(bronze, table)(raw) if table in ORDER_TABLES else getattr(bronze, table)(raw, members=False)
             write_load(rows, wh.root, BRONZE, table, load_id)
             staged.add(table)
@@ -124,8 +124,11 @@ def rebuild_dimension(wh: Warehouse, name: str, load_id: str) -> list[int]:
     return [r["order_month"] for r in months.collect()]
 
 
-def rebuild_mart_months(wh: Warehouse, months: list[int]) -> None:
-    """Replace the mart partitions of ``months`` from the stored fact and dimensions."""
+def rebuild_mart_months(
+    wh: Warehouse, months: list[int], marts: tuple[str, ...] = MARTS, overrides: dict[str, DataFrame] | None = None
+) -> None:
+    """Replace the partitions of ``months`` in ``marts`` from the stored fact and dimensions, or
+    from the tables in ``overrides``."""
     if not months:
         return
     fact = wh.spark.read.parquet(wh.path(SILVER, "fact_sales")).where(F.col("order_month").isin(months)).drop("order_month")
@@ -137,9 +140,9 @@ def rebuild_mart_months(wh: Warehouse, months: list[int]) -> None:
         wh.calendar_start,
         wh.calendar_end,
         stored_layers=(BRONZE, SILVER),
-        overrides={"fact_sales": fact},
+        overrides={"fact_sales": fact, **(overrides or {})},
     )
-    for mart in MARTS:
+    for mart in marts:
         (
             getattr(month_wh, mart)
             .write.mode("overwrite")

@@ -132,20 +132,21 @@ def gold_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet")
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, raw_dir: str, strict_keys: bool = False, fmt: str = "parquet"
+    spark: SparkSession, raw_dir: str, strict_keys: bool = False, fmt: str = "parquet", root: str | None = None
 ) -> DataFrame:
     """Rebuild all sixteen tables from the raw extracts: schema check, then bronze, silver
     and gold in order, each layer reading only what the previous one wrote. Repeated
     dimension keys are flagged (written to the checks layer), or stop the run with
-    ``strict_keys``. ``fmt`` is the landing folder's format (see ``read_raw``)."""
+    ``strict_keys``. ``fmt`` is the landing folder's format (see ``read_raw``), ``root`` the warehouse's folder if
+    not the session's."""
     check_raw_schemas(spark, raw_dir, fmt)
     report = []
-    for name, rows in _run_layer(Warehouse(spark, raw_dir, fmt), BRONZE):
+    for name, rows in _run_layer(Warehouse(spark, raw_dir, fmt, root), BRONZE):
         report.append((name, BRONZE, rows))
-    stored = Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE,))
+    stored = Warehouse(spark, raw_dir, fmt, root, stored_layers=(BRONZE,))
     flag_duplicate_keys(stored, fail=strict_keys)
     for name, rows in _run_layer(stored, SILVER):
         report.append((name, SILVER, rows))
-    for name, rows in _run_layer(Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE, SILVER)), GOLD):
+    for name, rows in _run_layer(Warehouse(spark, raw_dir, fmt, root, stored_layers=(BRONZE, SILVER)), GOLD):
         report.append((name, GOLD, rows))
     return literal_rows(spark, report, _FULL_REPORT)

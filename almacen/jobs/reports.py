@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.jobs.warehouse import Warehouse
+from almacen.jobs.warehouse import SILVER, Warehouse
 from almacen.operators.versions import merge_latest, read_current
-from almacen.plans import history, marts, quality
+from almacen.plans import customers, history, marts, quality
 from almacen.sources.readers import found_schema
 from almacen.sources.schemas import RAW_SCHEMAS
 
@@ -338,3 +338,35 @@ def overdue_orders(spark: SparkSession, raw_dir: str, as_of: str = "2025-01-01")
     """Orders shipped late or unshipped past their due date."""
     current = history.order_header_latest_versions(Warehouse(spark, raw_dir).raw("order_headers"))
     return history.overdue_orders(current, as_of)
+
+
+def fact_sales_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write what the fact said about each order line at any past moment, and return it."""
+    wh = Warehouse(spark, raw_dir)
+    return wh.publish(history.fact_sales_history(wh.raw("order_lines"), wh.raw("order_headers")), SILVER, "fact_sales_history")
+
+
+def order_backlog_by_month_end(spark: SparkSession, raw_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Orders not yet shipped at each month's end, by territory."""
+    wh = Warehouse(spark, raw_dir)
+    return history.order_backlog_by_month_end(wh.raw("order_lines"), wh.raw("order_headers"), as_of)
+
+
+# -- customers and products for marketing ---------------------------------------------------
+
+
+def customer_rfm_scores(spark: SparkSession, raw_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Recency, frequency and revenue scores of every buying customer."""
+    wh = Warehouse(spark, raw_dir)
+    return customers.customer_rfm_scores(wh.raw("order_lines"), wh.raw("order_headers"), wh.raw("customer_accounts"), as_of)
+
+
+def product_companions(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
+    """The products most often bought together with each product."""
+    wh = Warehouse(spark, raw_dir)
+    return customers.product_companions(wh.raw("order_lines"), wh.raw("products"), k)
+
+
+def person_survey_answers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Answers of the survey text kept with each person."""
+    return customers.person_survey_answers(Warehouse(spark, raw_dir).raw("persons"))

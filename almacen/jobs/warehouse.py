@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import calendar_days
-from almacen.plans import bronze, gold, silver
+from almacen.plans import bronze, erasure, gold, silver
 from almacen.sources.readers import read_raw, read_table
-from almacen.sources.writers import table_path, warehouse_root, write_table
+from almacen.sources.writers import table_exists, table_path, warehouse_root, write_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+# Standing requests that every refresh obeys.
+REQUESTS = "requests"
 
 # Raw extracts and the bronze tables cleaned from them.
 BRONZE_TABLES = {
@@ -138,8 +140,16 @@ class Warehouse:
 
     # -- raw -----------------------------------------------------------------------------
 
-    def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, table, self.fmt)
+    def raw(self, table: str, raw_dir: str | None = None) -> DataFrame:
+        """A raw extract of the landing folder (or of ``raw_dir``), without erased persons."""
+        rows = read_raw(self.spark, raw_dir or self.raw_dir, table, self.fmt)
+        return erasure.leave_out(table, rows, self.erased_persons) if table in erasure.PERSON_TABLES else rows
+
+    @cached_property
+    def erased_persons(self) -> DataFrame | None:
+        """Keys of the persons to be left out of every table, if any were ever asked for."""
+        path = self.path(REQUESTS, "erased_persons")
+        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
 
     # -- bronze --------------------------------------------------------------------------
 

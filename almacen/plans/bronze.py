@@ -8,6 +8,7 @@ a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -36,19 +37,12 @@ NO_SIZE = "Sin Tamaño"
 NO_CLASS = "Sin Clase"
 NO_STYLE = "Sin Estilo"
 NO_COLOR = "Sin Color"
-PRODUCT_NOT_INFORMED = "Producto No Informado "
-PRODUCT_NOT_FOUND = "Producto No Encontrado"
 
 
-def _product_members(name_minus_one: str, name_minus_two: str) -> list[tuple]:
-    zero = Decimal("0.00")
-    return [
-        (-1, name_minus_one, "0", zero, NO_SIZE, zero, NO_CLASS, NO_STYLE, -1, NO_COLOR, False),
-        (-2, name_minus_two, "0", zero, NO_SIZE, zero, NO_CLASS, NO_STYLE, -2, NO_COLOR, False),
-    ]
-
-
-PRODUCT_MEMBERS = _product_members(PRODUCT_NOT_INFORMED, PRODUCT_NOT_FOUND)
+PRODUCT_MEMBERS = [
+    (-1, "Producto No Informado ", "0", Decimal("0.00"), NO_SIZE, Decimal("0.00"), NO_CLASS, NO_STYLE, -1, NO_COLOR, False),
+    (-2, "Producto No Encontrado", "0", Decimal("0.00"), NO_SIZE, Decimal("0.00"), NO_CLASS, NO_STYLE, -2, NO_COLOR, False),
+]
 
 
 def bronze_category(raw: DataFrame, members: bool = True) -> DataFrame:
@@ -140,9 +134,10 @@ def bronze_customer(raw: DataFrame, members: bool = True) -> DataFrame:
     return add_unknown_members(raw.sparkSession, cleaned, CUSTOMER_MEMBERS) if members else cleaned
 
 
-def bronze_order_header(raw: DataFrame) -> DataFrame:
+def bronze_order_header(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order headers with order, due and ship dates as ``yyyymmdd`` keys (null when the text
-    gives no date) and missing customer and territory keys sent to -1."""
+    gives no date) and missing customer and territory keys sent to -1. Columns named in ``keep``
+    stay as they are."""
     keyed = raw.withColumns(
         {
             "order_date_key": date_key(lenient_date("order_date")),
@@ -161,15 +156,16 @@ def bronze_order_header(raw: DataFrame) -> DataFrame:
             "order_date_key": "order_date_key",
             "due_date_key": "due_date_key",
             "ship_date_key": "ship_date_key",
+            **{column: column for column in keep},
         },
     )
     return fill_defaults(kept, {"customer_id": -1, "territory_id": -1})
 
 
-def bronze_order_line(raw: DataFrame) -> DataFrame:
+def bronze_order_line(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order lines with the decimal-comma price parsed (rounded half up to 3 places, null when
     unreadable or 100,000 or more) and the gross line total; the discount text is carried
-    unparsed and missing products go to -1."""
+    unparsed and missing products go to -1. Columns named in ``keep`` stay as they are."""
     priced = raw.withColumn("unit_price", decimal_comma("unit_price", 8, 3))
     priced = derive_columns(
         priced,
@@ -189,6 +185,7 @@ def bronze_order_line(raw: DataFrame) -> DataFrame:
             "line_total": "line_total",
             "unit_price_discount": "unit_discount",
             "modified_date": "modified_date",
+            **{column: column for column in keep},
         },
     )
     return fill_defaults(kept, {"product_id": -1})

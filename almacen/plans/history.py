@@ -6,7 +6,7 @@ builders pick the current version per key and report on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.functions.columns import lenient_date
@@ -17,6 +17,12 @@ from almacen.operators.versions import distinct_rows, latest_versions
 # Lowest timestamp, used to rank unreadable modification times below every readable one.
 _OLDEST = "0001-01-01 00:00:00"
 
+
+def modified_at() -> Column:
+    """A raw header's modification time, null when its text does not read as one."""
+    return F.try_to_timestamp(F.col("modified_date"), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
+
+
 # Order statuses that never ship: rejected and cancelled.
 NEVER_SHIPPED_STATUSES = (4, 6)
 
@@ -39,7 +45,7 @@ def order_line_latest_versions(raw_lines: DataFrame) -> DataFrame:
 def header_version_order() -> list:
     """Version order of header rows: readable modification time (unreadable text is older
     than any readable one), then revision number."""
-    ts = F.try_to_timestamp(F.col("modified_date"), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
+    ts = modified_at()
     return [
         ts.isNotNull(),
         F.coalesce(ts, F.to_timestamp(F.lit(_OLDEST))),
@@ -98,3 +104,95 @@ def fact_sales_current_versions(raw_lines: DataFrame, raw_headers: DataFrame) ->
     lines = bronze.bronze_order_line(order_line_latest_versions(raw_lines))
     headers = bronze.bronze_order_header(order_header_latest_versions(raw_headers))
     return silver.fact_sales(lines, headers)
+
+
+def _header_periods(raw_headers: DataFrame) -> DataFrame:
+    """Cleaned header versions with the period in which each was the latest known one. An order
+    whose first header has a modification time gets a period without header values before it."""
+    oldest = F.lit(_OLDEST).cast("timestamp_ntz")
+    dated = raw_headers.withColumn("known_from", F.coalesce(modified_at().cast("timestamp_ntz"), oldest))
+    revision = F.coalesce(F.col("revision_number"), F.lit(-(2**31)))
+    versions = latest_versions(dated, ["sales_order_id", "known_from"], [revision, F.xxhash64(*raw_headers.columns)])
+    cleaned = bronze.bronze_order_header(versions, keep=["known_from"])
+    by_order = Window.partitionBy("order_id").orderBy("known_from")
+    values = [c for c in cleaned.columns if c not in ("order_id", "known_from")]
+    known = F.struct(*values, F.col("known_from").alias("header_from"), F.lead("known_from").over(by_order).alias("header_to"))
+    nothing = [F.lit(None).cast(cleaned.schema[c].dataType).alias(c) for c in values]
+    before = F.struct(*nothing, oldest.alias("header_from"), F.col("known_from").alias("header_to"))
+    first = (F.row_number().over(by_order) == 1) & (F.col("known_from") > oldest)
+    periods = cleaned.select("order_id", F.when(first, F.array(before, known)).otherwise(F.array(known)).alias("periods"))
+    return periods.select("order_id", F.inline("periods"))
+
+
+def fact_sales_history(raw_lines: DataFrame, raw_headers: DataFrame) -> DataFrame:
+    """What the fact over current versions said about each order line at any past moment.
+
+    One row per line and longest period without a change in its fact values: from ``valid_from``
+    up to, but without, ``valid_to`` (null in the last one). A row counts as known from its
+    modification time on, a header without a readable one always. Versions are folded first; then
+    a line's periods meet those of its order's header where they overlap, and neighbouring
+    periods with equal values become one.
+    """
+    oldest = F.lit(_OLDEST).cast("timestamp_ntz")
+    dated = raw_lines.withColumn("known_from", F.coalesce(F.col("modified_date").cast("timestamp_ntz"), oldest))
+    versions = latest_versions(dated, ["sales_order_detail_id", "known_from"], [F.xxhash64(*raw_lines.columns)])
+    by_line = Window.partitionBy("order_line_id").orderBy("known_from")
+    lines = bronze.bronze_order_line(versions, keep=["known_from"]).drop("modified_date")
+    lines = lines.withColumn("known_to", F.lead("known_from").over(by_line)).withColumnRenamed("order_id", "line_order")
+    overlap = (
+        (F.col("line_order") == F.col("order_id"))
+        & (F.col("known_to").isNull() | (F.col("header_from") < F.col("known_to")))
+        & (F.col("header_to").isNull() | (F.col("header_to") > F.col("known_from")))
+    )
+    met = lines.join(_header_periods(raw_headers), overlap, "left").drop("order_id").withColumnRenamed("line_order", "order_id")
+    facts = met.select(*silver.FACT_COLUMNS, F.greatest("known_from", "header_from").alias("valid_from"))
+    in_time = Window.partitionBy("order_line_id").orderBy("valid_from")
+    values = F.struct(*silver.FACT_COLUMNS)
+    changed = facts.withColumn("same", F.coalesce(values.eqNullSafe(F.lag(values).over(in_time)), F.lit(False))).where("not same")
+    return changed.drop("same").withColumn("valid_to", F.lead("valid_from").over(in_time))
+
+
+def order_backlog_by_month_end(raw_lines: DataFrame, raw_headers: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """Orders placed but not shipped at the end of each month before ``as_of``, by territory: how
+    many, the value of their lines and the earliest order date. Rejected and cancelled orders, and
+    those without an order date since 2000, are left out.
+
+    Orders are first counted by the months in which they were placed and shipped. Only these
+    counts, whose number depends on the calendar and not on the orders, are spread over the month
+    ends between.
+    """
+    lines = bronze.bronze_order_line(order_line_latest_versions(raw_lines))
+    totals = lines.groupBy("order_id").agg(F.sum("line_total").alias("revenue"))
+    headers = bronze.bronze_order_header(order_header_latest_versions(raw_headers))
+    year, month, day = (int(part) for part in as_of.split("-"))
+    counted = F.col("order_date_key").between(20000101, 10000 * year + 100 * month + day - 1)
+    closed = F.coalesce(F.col("status").isin(*NEVER_SHIPPED_STATUSES), F.lit(False))
+
+    def month_of(key: str) -> Column:
+        return (F.floor(F.col(key) / 10000) * 12 + F.floor(F.col(key) / 100) % 100 - 1).cast("int")
+
+    this_month = year * 12 + month - 1
+    spans = (
+        headers.where(counted & ~closed)
+        .join(totals, "order_id", "left")
+        .groupBy(
+            "territory_id",
+            month_of("order_date_key").alias("placed"),
+            F.least(F.coalesce(month_of("ship_date_key"), F.lit(this_month)), F.lit(this_month)).alias("shipped"),
+        )
+        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"), F.min("order_date_key").alias("oldest"))
+        .where("placed < shipped")
+    )
+    ends = spans.withColumn("at", F.explode(F.sequence("placed", F.col("shipped") - 1)))
+    return (
+        ends.groupBy("territory_id", "at")
+        .agg(F.sum("orders").alias("open_orders"), F.sum("revenue").cast("decimal(38,3)").alias("open_revenue"), F.min("oldest").alias("oldest"))
+        .select(
+            "territory_id",
+            F.floor(F.col("at") / 12).cast("int").alias("year"),
+            (F.col("at") % 12 + 1).cast("int").alias("month"),
+            "open_orders",
+            "open_revenue",
+            F.to_date(F.col("oldest").cast("string"), "yyyyMMdd").alias("oldest_order_date"),
+        )
+    )

@@ -103,3 +103,32 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
     ``DataFrame.checkpoint`` can cut lineage."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/_checkpoints")
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the cluster's shared checkpoint folder, so that plans
+    reading it several times neither repeat its work nor depend on the executors that did it."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, checkpoint_base(spark) or spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir"))
+    return df.checkpoint()
+
+
+def rewrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for in the table at ``path``, which ``df`` may read.
+
+    The rows are first written beside the table. If a run stops while it replaces files,
+    :func:`finish_rewrite` completes the table from there, so no row is lost.
+    """
+    df.write.mode("overwrite").parquet(f"{path}.pending")
+    finish_rewrite(df.sparkSession, path, partition_by)
+
+
+def finish_rewrite(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Complete a rewrite of the table at ``path`` that stopped; nothing happens if none did."""
+    pending = f"{path}.pending"
+    if not table_exists(spark, pending):
+        return
+    rows = spark.read.parquet(pending)
+    if set(partition_by) <= set(rows.columns):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        spark.range(0).toDF("nothing_pending").write.mode("overwrite").parquet(pending)
