@@ -21,15 +21,17 @@ from pyspark.sql.types import StringType
 
 from almacen.llm.shared import each_text
 
+#: A tag's attributes: quotes count only after an equals sign.
+ATTRIBUTES = r"""(?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|object|title|annotation|annotation-xml)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</svg\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(script|style|noscript|template|iframe|object|title|annotation|annotation-xml)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</svg\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>"
     r"|<[/!?][^>]*(?:>|\Z)|<[a-z][^>]*\Z",
     re.I | re.S,
 )
-LABEL = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+LABEL = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements that never hold article text, and words in the class, id or role of others that don't.
 ASIDE_TAGS = frozenset("nav footer aside form button select textarea menu dialog head".split())
@@ -42,6 +44,12 @@ ASIDE_WORDS = frozenset(
 TALK_WORDS = frozenset("comment comments consent contentinfo cookie cookies disqus footer gdpr related replies reply".split())
 #: Parts of a name that tell what an element has around or in it, not what it is.
 TRAITS = re.compile(r"\b(?:has|with|without|no)[-_][a-z]+|\b[a-z]+[-_](?:open|closed)\b")
+#: Words that go with those in names of a page's parts. An id with other words too, such as
+#: ``related-work``, comes from a heading of the article.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons container content form hide inner item items left link links list"
+    " main message outer panel popular post posts right section show slot stories thread top wrap wrapper".split()
+)
 #: Words like these for page headers, which count as part of an article when they are inside it.
 HEADER_WORDS = frozenset("header masthead banner".split())
 
@@ -62,6 +70,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 #: What an opening tag closes, and the elements beyond which it closes nothing.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 HOLDS = frozenset("ul ol dl table select body article section div main".split())
+#: What a page's head may hold beside what :data:`TOKEN` leaves out; anything else ends it.
+HEAD_TAGS = frozenset("meta link base bgsound basefont".split())
 
 
 class _Node:
@@ -77,7 +87,11 @@ class _Node:
 
 def _marks(tag: str, attributes: str, inside: bool) -> frozenset[str]:
     """What in an element's tag and names speaks against article text."""
-    words = {w for m in LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", TRAITS.sub("", m[1].lower()))}
+    words: set[str] = set()
+    for name, value in LABEL.findall(attributes):
+        said = set(re.findall(r"[a-z]+", TRAITS.sub("", value.lower())))
+        if name.lower() != "id" or not inside or tag not in HEADINGS and said <= ASIDE_WORDS | LAYOUT_WORDS:
+            words |= said
     found = words & (ASIDE_WORDS if inside else ASIDE_WORDS | HEADER_WORDS)
     return frozenset(found | {f"<{tag}>"} if tag in ASIDE_TAGS or tag == "header" and not inside else found)
 
@@ -127,14 +141,26 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node | None, str]]]:
     """A page's elements in order, and its text with the element around it; None starts a block."""
     nodes = [_Node("html", None)]
     at, texts, end = nodes[0], [], 0
+    opened: Counter[str] = Counter()
+
+    def leave(node: _Node) -> None:
+        nonlocal at
+        last = node.parent
+        while at is not last:
+            opened[at.tag] -= 1
+            at = at.parent
 
     def add(text: str) -> None:
         if text:
+            if at.tag == "head" and text.strip():
+                leave(at)
             text = unescape(text)
             texts.append((at, text))
             at.text_chars += len("".join(text.split()))
 
     def open_above(tags: tuple[str, ...], until: frozenset[str]) -> _Node | None:
+        if not any(opened[tag] > 0 for tag in tags):
+            return None
         node = at
         while node.parent and node.tag not in tags and node.tag not in until:
             node = node.parent
@@ -152,16 +178,19 @@ def _read(html: str) -> tuple[list[_Node], list[tuple[_Node | None, str]]]:
             texts.append((at, " "))
         if m[2]:
             if found := open_above((tag,), frozenset()):
-                at = found.parent
+                leave(found)
         else:
+            if at.tag == "head" and tag not in HEAD_TAGS:
+                leave(at)
             closes = CLOSES.get(tag, ()) + (("p",) if tag in BLOCK_TAGS else ())
             if closes and (found := open_above(closes, HOLDS)):
-                at = found.parent
+                leave(found)
             node = _Node(tag, at, _marks(tag, m[4], at.in_article))
             at.children.append(node)
             nodes.append(node)
             if tag not in VOID_TAGS and not m[4].endswith("/"):
                 at = node
+                opened[tag] += 1
     add(html[end:])
     _set_asides(nodes)
     return nodes, texts

@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 
 from almacen.llm.shared import each_text, numbered, saved
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 1_500_000
+#: Words whose ids a Python worker remembers, and the most bytes in one of them.
+REMEMBERED, LONGEST_REMEMBERED = 1_500_000, 64
 
 #: How merge rules over bytes spell them: printable ones as they are, the others by characters from
 #: 256 on.
@@ -40,6 +40,11 @@ PIECES = ArrayType(
 )
 
 
+def _all_letters(word: str) -> bool:
+    """Whether a word is one run of letters, in lower case too: there some become letter and accent."""
+    return word.isalpha() and word.lower().isalpha()
+
+
 class _WordIds(dict):
     """Token ids by word, little-endian 32-bit, for a tokenizer that never joins words."""
 
@@ -50,15 +55,16 @@ class _WordIds(dict):
         low = word.lower()
         if word.isalpha():
             ids = self[low] if low != word else self._letters(word.decode())
-        elif word[-1] in b",." and word[:-1].decode().isalpha():
+        elif word[-1] in b",." and _all_letters(word[:-1].decode()):
             ids = self[low[:-1]] + self[word[-1:]]
         elif (text := "".join(map(str.lower, word.decode()))).isalpha() and is_normalized("NFC", text):
             ids = self._letters("".join(map(SPELLING.__getitem__, text.encode())))
         else:
             ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
         return ids
 
     def _letters(self, spelt: str) -> bytes:

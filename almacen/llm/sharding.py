@@ -1,6 +1,6 @@
 """Sharding a corpus so that shards balance in bytes, tokens and rows at once.
 
-Equal texts stay together unless they would fill much of a shard. Groups are placed as vectors
+Equal texts stay together unless they would fill more than a whole shard. Groups are placed as vectors
 (bytes, tokens, rows): the largest first, each on the shard whose free room points most in the
 group's own direction. Small groups travel in bundles, so the number of vectors to place is fixed.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from almacen.llm.shared import n_words, numbered, saved
 
-#: Bundles that small groups are hashed into, and the parts of a shard above which a group is split.
+#: Bundles that small groups are hashed into, and the parts of a shard: a group above one part is placed
+#: on its own, one above all parts of a shard is split into such parts.
 BUNDLES, PARTS = 8_192, 64
 
 
@@ -50,7 +51,8 @@ def sharded(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", text: str
     most = [max((x or 0) / shards / PARTS, 1) for x in total]
     # At most 3 * shards * PARTS groups can be this large.
     over = F.greatest(*(F.col(k) / m for k, m in zip(("bytes", "tokens", "rows"), most, strict=True)))
-    large = rows.groupBy("same").agg(*sums).select("same", F.ceil(over).cast("int").alias("split")).where("split > 1")
+    large = rows.groupBy("same").agg(*sums).select("same", F.ceil(over).cast("int").alias("parts")).where("parts > 1")
+    large = large.select("same", F.when(F.col("parts") > PARTS, F.col("parts")).otherwise(1).alias("split"))
     unit = F.when(F.col("split").isNull(), F.struct(F.pmod("same", F.lit(BUNDLES)).alias("a"), F.lit(-1).alias("b"))).otherwise(
         F.struct(F.col("same").alias("a"), F.pmod(F.xxhash64("doc_id", "text_crc32"), F.col("split")).cast("int").alias("b"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -108,6 +109,17 @@ def test_packing_is_gapless_and_keeps_every_token(odd_docs, no_docs, tokenizer):
     assert packing.packed_documents(no_docs, tokenizer).count() == 0
 
 
+def test_ids_of_words_in_many_scripts_match_the_tokenizer(tokenizer):
+    chance, whole = random.Random(2), Tokenizer.from_file(tokenizer)
+    ids_of = packing._word_ids(open(tokenizer, encoding="utf-8").read())
+    # Made-up words: letters with odd lower cases, marks, digits and signs, with and without a stop.
+    letters = "aZéßÇİıŞÅΣςΩЖщאبกहि日本한ǅﬁ𝔘😀'-_1٣²\u0301\u200d.,!"
+    words = ["İ.", "İ", "ΑΣ.", "é.", "x" * 300 + "."] + ["".join(chance.choices(letters, k=chance.randrange(1, 7))) for _ in range(3000)]
+    words += [w + "." for w in words]
+    for word in words:
+        assert np.frombuffer(ids_of[word.encode()], "<u4").tolist() == whole.encode(word, add_special_tokens=False).ids, ascii(word)
+
+
 def test_plan_uses_every_piece_and_few_sequences():
     chance = np.random.default_rng(0)
     for most in (60, 100):
@@ -128,6 +140,19 @@ def test_a_smallest_piece_gives_way_to_two_that_fit_better():
     assert packing._two_for_one([20, 30, 60], {20: 1, 30: 1, 60: 1}, {60: 1, 30: 1}, 30, 10) is None
 
 
+def test_equal_texts_share_a_shard_unless_they_fill_more_than_one(spark):
+    rows = [(i, sentence(i // 150 if i < 600 else i, 50)) for i in range(2000)]  # four groups of 150, each over half a shard
+    rows += [(i, "copy " * 50) for i in range(2000, 3000)]  # a third of all rows
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found, texts = sharding.sharded(docs, 8).collect(), dict(rows)
+    shards = defaultdict(set)
+    for r in found:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert {t for t, s in shards.items() if len(s) > 1} == {"copy " * 50}
+    rows_in = Counter(r.shard for r in found)
+    assert max(rows_in.values()) < 1.1 * min(rows_in.values())
+
+
 def test_shards_balance_and_number_their_rows(spark, odd_docs, no_docs):
     rows = [(i, sentence(i if i % 3 else 0, 40 + i % 50 * (i % 3 > 0))) for i in range(3000)]  # a third are copies
     found = sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()

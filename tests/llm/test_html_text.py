@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from almacen.llm.html_text import main_text, page_texts
@@ -28,6 +30,14 @@ PAGES = {
         f" holds<math/>.</p><svg><text>Axis</text></svg><p>{LONG}</p></article>",
         f"{LONG} Then x=2 holds.\n{LONG}",
     ),
+    "ids made from headings": (
+        f"<article><p>{LONG}</p><h2 id='navigation'>Navigation</h2><p>One.</p><h2 id='comments'>Comments</h2><p>Two.</p>"
+        f"<section id='related-work'><h2>Related work</h2><p>{LONG}</p></section><div id='related-posts'><p>{LONG}</p></div></article>",
+        f"{LONG}\nNavigation\nOne.\nComments\nTwo.\nRelated work\n{LONG}",
+    ),
+    "head without an end": (f"<html><head><title>T</title><meta charset=utf-8><link rel=x><p>{LONG}</p><p>More.</p>", f"{LONG}\nMore."),
+    "head before bare text": (f"<head><title>T</title>\n{LONG}", LONG),
+    "apostrophe in a bare attribute": (f"<article><p title=don't>{LONG}</p><p title='a>b' data-x=\"it's>\">Isn't it?</p></article>", f"{LONG}\nIsn't it?"),
     "only a menu": (f"<body><nav>{MENU}</nav></body>", ""),
     "plain text": ("just  text &lt;b&gt;", "just text <b>"),
     "nothing": ("", ""),
@@ -78,3 +88,15 @@ def test_page_texts_keeps_every_page(spark):
     assert page_texts(pages.limit(0)).count() == 0
     deep = "<div>" * 20_000 + LONG
     assert main_text(deep) == LONG
+    assert main_text("<div></b></p>" * 50_000 + LONG) == LONG  # end tags without a start cost nothing
+
+
+def test_texts_match_a_plain_reading_of_marked_articles():
+    """Any mixture of blocks inside <article>, against the text they were written from."""
+    chance = random.Random(3)
+    for _ in range(200):
+        blocks = [" ".join(chance.choices(["word", "text", "a", "longer-word", "&amp;", "1 &lt; 2"], k=chance.randrange(1, 60))) for _ in range(chance.randrange(1, 12))]
+        tags = [chance.choice(["p", "h2", "li", "blockquote", "div", "td"]) for _ in blocks]
+        inner = "".join(f"<{t} class=x{chance.randrange(9)}>{b.replace(' a ', ' <b>a</b> ')}{f'</{t}>' if t != 'p' else ''}" for t, b in zip(tags, blocks))
+        page = f"<html><head><title>T</title></head><body><nav>{MENU}</nav><div class=ad>{LONG}</div><article>{inner}</article><footer>{LONG}</footer></body></html>"
+        assert main_text(page) == "\n".join(b.replace("&amp;", "&").replace("&lt;", "<") for b in blocks)
