@@ -74,6 +74,7 @@ def copy_groups(
 def without_copies(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", runs: int = 256, fan_in: int = 16
 ) -> DataFrame:
-    """``docs``, all columns as they are, with one document left of each group of equal texts."""
+    """``docs``, all columns as they are, with one document left of each group of equal texts.
+    Nulls and repeated rows count as in :func:`copy_groups`; an empty table stays empty."""
     rows = _digests(docs, doc_id, text, runs, F.struct("*").alias("doc"))
     return _verdicts(rows, saved(_digests(docs, doc_id, text, runs)), runs, fan_in).where("kept").select("doc.*")

@@ -12,5 +12,7 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, features: Column, m
     identifier, so that reruns agree. Rows without a label are left out."""
     marked = labels.where(F.col(label).isNotNull()).groupBy(doc_id).agg(F.max(label).alias("label"))
     chosen = marked.orderBy(F.xxhash64(doc_id), doc_id).limit(most)
-    found = docs.join(F.broadcast(chosen.select(F.col(doc_id).alias("_labelled"), F.col("label").alias("_label"))), F.col(doc_id) == F.col("_labelled"))
-    return found.select(F.col("_labelled").alias("doc_id"), features.alias("features"), F.col("_label").alias("label")).toArrow().sort_by("doc_id")
+    key, value = ("_" * (max(map(len, docs.columns)) + n) for n in (1, 2))  # longer than any name in docs
+    chosen = chosen.select(F.col(doc_id).alias(key), F.col("label").alias(value))
+    found = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col(key))
+    return found.select(F.col(key).alias("doc_id"), features.alias("features"), F.col(value).alias("label")).toArrow().sort_by("doc_id")

@@ -208,10 +208,12 @@ def without_near_copies(
 ) -> DataFrame:
     """``docs``, all columns as they are, with one document left of each group of near copies: the
     one with the smallest identifier, those without one last. Rows that repeat both identifier and
-    text are one document, which stays or goes as a whole."""
+    text are one document, which stays or goes as a whole. A null text counts as empty; an empty table
+    stays empty."""
     of_text = F.xxhash64(F.col(text))
     marked = saved(docs.select(F.col(doc_id).alias("_id"), of_text.alias("_hash"), fingerprint(width)(text).alias("print")))
     document = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "print", "_hash")
     found = marked.join(_smallest(marked, document, max_bits), "print").where(~document.eqNullSafe(F.col("smallest")))
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (of_text == F.col("_hash"))
-    return docs.join(found.select("_id", "_hash"), same, "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"), of_text.alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
+    return rows.join(found.select("_id", "_hash"), same, "left_anti").select("doc.*")

@@ -96,7 +96,8 @@ def ledger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
 
 def passing(docs: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose texts pass ``policy``."""
+    """The rows of ``docs``, all columns as they are, whose texts pass ``policy``. A null text
+    counts as empty; repeated rows are judged each; an empty table stays empty."""
     measured = docs.select(F.struct("*").alias("doc"), _measured(text).alias("m"))
     return measured.where(passes(policy, _failed("m"))).select("doc.*")
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, kept string, shard int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, kept string, shard int, _id string, _hash int, _label int, _labelled int, doc int"
 
 PROSE = "The river kept its course through the old town while people walked along the quiet banks in spring and talked about"
 
@@ -33,7 +33,7 @@ def odd_docs(spark):
         (27, "same", "en", "s0", 0, "x", 1, "k", 9),
         (None, sentence(50), "en", "s0", 0, "x", 1, "k", 9),
     ]
-    return spark.createDataFrame(rows, SCHEMA).repartition(3)
+    return spark.createDataFrame([(*row, "x", 1, 1, 1, 1) for row in rows], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="session")
