@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
-Each stage reads all documents that the one before it kept and writes its own as Parquet in the
-cluster's shared folder, so a stage that fails is repeated alone.
+Each stage reads all documents that the one before it kept and writes its own as Parquet in a shared
+folder. A run that is given the folder of one that stopped goes on after its last finished stage.
+
+Null texts count as empty, which the quality rules reject. Repeated rows are exact copies, of which one
+stays. No documents give no packed pieces.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almacen.llm import exact_copies, mixing, near_copies, packing, quality_rules
 from almacen.llm.queries import word_tokenizer
-from almacen.sources.writers import checkpoint_base
+from almacen.sources.writers import checkpoint_base, table_exists
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,14 +52,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``<folder>/documents.parquet`` and return the packed pieces. Every
-    stage's result stays in a new folder below the session's checkpoint folder."""
+def run(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    """Apply all stages to ``<folder>/documents.parquet`` and return the packed pieces. Every stage's
+    result stays in ``into``, by default a new folder below the session's checkpoint folder; stages
+    that it already holds are not repeated."""
     base = checkpoint_base(spark) or spark.conf.get("spark.sql.warehouse.dir")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    into = f"{base}/corpus-{uuid.uuid4().hex}"
+    into = into or f"{base}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         path = f"{into}/{name.replace(' ', '-')}"
-        stage(spark, docs, folder).write.parquet(path)
+        if not table_exists(spark, path):
+            stage(spark, docs, folder).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
