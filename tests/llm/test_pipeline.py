@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -24,3 +26,23 @@ def test_run_writes_and_rereads_every_stage(spark, odd_docs):
     folder = tempfile.mkdtemp(prefix="corpus-")
     odd_docs.write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).where("length > 0").count() > 10
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, odd_docs, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    odd_docs.write.parquet(f"{folder}/documents.parquet")
+    called = []
+
+    def stage(name, works=True):
+        def of(spark, docs, folder):
+            called.append(name)
+            return docs if works else 1 / 0
+
+        return name, of
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two", works=False)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, folder, f"{folder}/run")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two")])
+    assert corpus_pipeline.run(spark, folder, f"{folder}/run").count() == odd_docs.count()
+    assert called == ["one", "two", "two"]
