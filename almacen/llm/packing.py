@@ -55,7 +55,7 @@ class _WordIds(dict):
         low = word.lower()
         if word.isalpha():
             ids = self[low] if low != word else self._letters(word.decode())
-        elif word[-1] in b",." and _all_letters(word[:-1].decode()):
+        elif word[-1] in b",." and (word[:-1].isalpha() or _all_letters(word[:-1].decode())):
             ids = self[low[:-1]] + self[word[-1:]]
         elif (text := "".join(map(str.lower, word.decode()))).isalpha() and is_normalized("NFC", text):
             ids = self._letters("".join(map(SPELLING.__getitem__, text.encode())))
