@@ -9,6 +9,7 @@ way leaves earlier tables complete and a rerun replaces every table again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from almacen.jobs.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from almacen.plans import quality
 from almacen.sources.literals import literal_rows
-from almacen.sources.readers import found_schema
+from almacen.sources.readers import found_types
 from almacen.sources.schemas import RAW_SCHEMAS
 from almacen.sources.writers import table_exists
 
@@ -69,13 +70,13 @@ def _missing(spark: SparkSession, wh: Warehouse, layer: str) -> bool:
     return not all(table_exists(spark, wh.path(layer, n)) for n in LAYER_JOBS[layer])
 
 
-def check_raw_schemas(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> None:
+def check_raw_schemas(spark: SparkSession, raw_dir: str, fmt: str = "parquet", tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> None:
     """Stop before any cleaning when a raw extract's columns or types differ from the
     declared schema. Text extracts carry no types: their header is checked against the
     declared names when they are read."""
     if fmt != "parquet":
         return
-    found = {t: found_schema(spark, raw_dir, t) for t in RAW_SCHEMAS}
+    found = found_types(spark, raw_dir, tables)
     bad = [
         r
         for r in quality.raw_schema_check(spark, RAW_SCHEMAS, found).collect()

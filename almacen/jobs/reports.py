@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almacen.jobs.warehouse import SILVER, Warehouse
 from almacen.operators.versions import merge_latest, read_current
-from almacen.plans import customers, history, marts, quality
-from almacen.sources.readers import found_schema
+from almacen.plans import customers, forecast, history, marts, quality
+from almacen.sources.readers import found_types
 from almacen.sources.schemas import RAW_SCHEMAS
 
 CHECKS, CURRENT = "checks", "current"
@@ -223,8 +223,7 @@ def raw_parse_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def raw_schema_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw extract columns and types against the declared schemas."""
-    found = {t: found_schema(spark, raw_dir, t) for t in RAW_SCHEMAS}
-    return quality.raw_schema_check(spark, RAW_SCHEMAS, found)
+    return quality.raw_schema_check(spark, RAW_SCHEMAS, found_types(spark, raw_dir, list(RAW_SCHEMAS)))
 
 
 def order_line_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -370,3 +369,8 @@ def product_companions(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFra
 def person_survey_answers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Answers of the survey text kept with each person."""
     return customers.person_survey_answers(Warehouse(spark, raw_dir).raw("persons"))
+
+
+def sales_forecast_by_category(spark: SparkSession, raw_dir: str, year: int = 2024) -> DataFrame:
+    """Expected monthly revenue of each category in ``year``, beside the actual one."""
+    return forecast.sales_forecast_by_category(sales_by_category_month(spark, raw_dir), year)

@@ -1,18 +1,25 @@
 """Runnable jobs for the sixteen warehouse tables and the two repaired variants.
 
-Each job takes a session and a landing folder of raw extracts, builds its table from the raw
-rows, replaces the table under the warehouse root and returns the written table.
+Each job takes a session and a landing folder of raw extracts, builds its table, replaces it under
+the warehouse root and returns the written table. Bronze jobs check their extract's schema and clean
+its rows. The others read the stored bronze tables, later loads included, if all of them are there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.jobs.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from almacen.jobs.refresh import check_raw_schemas
+from almacen.jobs.warehouse import BRONZE, BRONZE_TABLES, GOLD, SILVER, Warehouse
+from almacen.sources.writers import table_exists
 
 
 def _publish(spark: SparkSession, raw_dir: str, name: str, layer: str) -> DataFrame:
     wh = Warehouse(spark, raw_dir)
+    if layer == BRONZE:
+        check_raw_schemas(spark, raw_dir, tables=[raw for raw, table in BRONZE_TABLES.items() if table == name])
+    elif all(table_exists(spark, wh.path(BRONZE, table)) for table in BRONZE_TABLES.values()):
+        wh = Warehouse(spark, raw_dir, stored_layers=(BRONZE,))
     return wh.publish(getattr(wh, name), layer, name)
 
 

@@ -18,7 +18,7 @@ from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import calendar_days
 from almacen.plans import bronze, erasure, gold, silver
 from almacen.sources.readers import read_raw, read_table
-from almacen.sources.writers import table_exists, table_path, warehouse_root, write_table
+from almacen.sources.writers import record_files, table_exists, table_path, warehouse_root, write_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Standing requests that every refresh obeys.
@@ -124,6 +124,7 @@ class Warehouse:
         if "order_month" in partition_by:
             df = with_order_month(df)
         if "load_id" in partition_by:
+            record_files(df, self.root, name)
             df = df.withColumn("load_id", F.lit(FULL_LOAD))
         written = Observation(f"rows_{layer}_{name}")
         write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), self.root, layer, name, partition_by)

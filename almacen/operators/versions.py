@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.sources.writers import ensure_checkpoint_dir, path_exists
+from almacen.sources.writers import finish_rewrite, kept, path_exists, rewrite_partitions
 
 # Buckets of a current-state table; a merge rewrites only the buckets its keys hash to.
 DEFAULT_BUCKETS = 16
@@ -49,10 +49,11 @@ def merge_latest(
 
     Only the buckets the batch touches are read and rewritten; within them the newest
     version per key wins, so an older version arriving late never replaces a newer one and
-    merging the same batch twice gives the same table. The merged buckets are checkpointed
-    before they replace the stored ones, cutting the read of the table they overwrite.
+    merging the same batch twice gives the same table. The merged buckets are written beside
+    the table before they replace the stored ones; the next merge completes one that stopped.
     """
     spark = batch.sparkSession
+    finish_rewrite(spark, target, ["bucket"])
     incoming = latest_versions(batch, keys, order).withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
@@ -69,14 +70,12 @@ def merge_latest(
             replace_touched_only = False
         candidates = stored.unionByName(incoming)
     merged = latest_versions(candidates, keys, order)
-    if candidates is not incoming:
-        # The merge reads the table it replaces: materialise it first to cut that lineage.
-        ensure_checkpoint_dir(spark, target.rstrip("/").rsplit("/", 2)[0])
-        merged = merged.checkpoint(eager=True)
-    writer = merged.write.mode("overwrite").partitionBy("bucket")
-    if replace_touched_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target)
+    if candidates is incoming:
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
+    elif replace_touched_only:
+        rewrite_partitions(merged, target, ["bucket"])
+    else:
+        kept(merged).write.mode("overwrite").partitionBy("bucket").parquet(target)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
@@ -84,11 +83,6 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("bucket")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """A current-state table, or None before its first merge."""
-    return read_current(spark, path) if path_exists(spark, path) else None
-
-
 def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
     """The rows of the given buckets of a current-state table (partition pruning, no full
     scan), or None before its first merge."""

@@ -257,26 +257,16 @@ def territory_year_to_date(territory_month: DataFrame) -> DataFrame:
 def customer_category_pivot(customer_category_month: DataFrame, category_names: list[str]) -> DataFrame:
     """Marketing view: one row per customer name and month, one revenue column per category.
 
-    ``category_names`` are the pivot columns (the category dimension's names); naming them
-    avoids an extra job to discover them. Sales whose category name is null land in the
+    ``category_names`` are the revenue columns (the category dimension's names, compared exactly);
+    naming them avoids an extra job to discover them. Sales whose category name is null land in the
     ``category_unknown`` column.
     """
     labelled = customer_category_month.withColumn(
         "__category", F.coalesce(F.col("category_name"), F.lit("category_unknown"))
     )
-    values = [*dict.fromkeys(category_names), "category_unknown"]
-    pivoted = (
-        labelled.groupBy("full_name", "year", "month_name", "month")
-        .pivot("__category", values)
-        .agg(F.sum("revenue"))
-    )
-    return pivoted.select(
-        "full_name",
-        "year",
-        "month_name",
-        "month",
-        *[F.col(f"`{v}`").cast(REVENUE).alias(v) for v in values],
-    )
+    values = dict.fromkeys([*category_names, "category_unknown"])
+    sums = [F.sum(F.when(F.col("__category") == F.lit(v), F.col("revenue"))).cast(REVENUE).alias(v) for v in values]
+    return labelled.groupBy("full_name", "year", "month_name", "month").agg(*sums)
 
 
 def customer_first_order_cohorts(orders: DataFrame) -> DataFrame:

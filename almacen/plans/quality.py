@@ -153,17 +153,16 @@ SCHEMA_CHECK_SCHEMA = T.StructType(
 
 
 def raw_schema_check(
-    spark: SparkSession, declared: dict[str, T.StructType], found: dict[str, T.StructType]
+    spark: SparkSession, declared: dict[str, T.StructType], found: dict[str, dict[str, str]]
 ) -> DataFrame:
     """Compare each raw extract's columns and types with its declared schema.
 
     One row per declared column and per undeclared column found; ``ok`` when both types are
-    present and equal. Works on schemas only (file footers), never on the rows.
+    present and equal. ``found`` gives each table's types by column.
     """
     rows = []
-    for table, expected in declared.items():
-        got = {f.name: f.dataType.simpleString() for f in found[table].fields}
-        want = {f.name: f.dataType.simpleString() for f in expected.fields}
+    for table, got in found.items():
+        want = {f.name: f.dataType.simpleString() for f in declared[table].fields}
         for name, dtype in want.items():
             rows.append((table, name, dtype, got.get(name), got.get(name) == dtype))
         for name, dtype in got.items():

@@ -8,6 +8,8 @@ as text (decimal-comma prices, dates, keys) stay text until the cleaning functio
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,8 +138,22 @@ def read_raw(
     raise ValueError(f"unknown raw format {fmt!r}")
 
 
-def found_schema(spark: SparkSession, raw_dir: str, table: str) -> T.StructType:
-    """The columns that the files of a raw Parquet extract carry between them. Spark reads all
-    footers, in parallel tasks; a column that files type differently stops the read with an
-    error that names it."""
-    return spark.read.option("mergeSchema", "true").parquet(raw_path(raw_dir, table)).schema
+def found_types(spark: SparkSession, raw_dir: str, tables: Sequence[str]) -> dict[str, dict[str, str]]:
+    """Each raw Parquet extract's columns and their types, from the footer of every one of its files.
+
+    A column that files type differently shows all its types, one that some files lack ``missing``
+    among them. Footers are read some at a time; no row is.
+    """
+    files = [
+        (table, unquote(file))
+        for table in tables
+        for file in spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(raw_dir, table)).inputFiles()
+    ]
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda f: {c.name: c.dataType.simpleString() for c in spark.read.parquet(f[1]).schema}, files))
+    found: dict[str, dict[str, str]] = {}
+    for table in tables:
+        own = [schema for (of, _), schema in zip(files, schemas, strict=True) if of == table]
+        columns = dict.fromkeys(c for schema in own for c in schema)
+        found[table] = {c: ", ".join(sorted({schema.get(c, "missing") for schema in own})) for c in columns}
+    return found

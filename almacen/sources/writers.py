@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.almacen.warehouse"
@@ -85,6 +85,30 @@ def write_load(df: DataFrame, root: str, layer: str, name: str, load_id: str) ->
     write_table(df.withColumn("load_id", F.lit(load_id)), root, layer, name, ("load_id",), replace_partitions=True)
 
 
+def plain_path(file: Column) -> Column:
+    """A file's path in one spelling: Spark writes local ones with one slash or three."""
+    return F.regexp_replace(file, "^file:/+", "/")
+
+
+def _files_path(root: str, name: str) -> str:
+    return table_path(root, "loads", name)
+
+
+def record_files(df: DataFrame, root: str, name: str) -> None:
+    """Keep the names of the raw files that ``df``, a full load of bronze table ``name``, reads."""
+    files = df.sparkSession.createDataFrame([(f,) for f in df.inputFiles()], "file string")
+    files.select(plain_path(F.col("file")).alias("file")).write.mode("overwrite").parquet(_files_path(root, name))
+
+
+def not_yet_loaded(rows: DataFrame, root: str, name: str, file: str) -> DataFrame:
+    """``rows`` without those whose raw file (column ``file``) the last full load has read."""
+    path = _files_path(root, name)
+    if table_exists(rows.sparkSession, path):
+        loaded = rows.sparkSession.read.parquet(path).select(F.col("file").alias("loaded_file"))
+        rows = rows.join(loaded, plain_path(F.col(file)) == F.col("loaded_file"), "left_anti")
+    return rows.drop(file)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -11,8 +11,8 @@ first file it had not committed:
   into hash buckets of the key; a batch rewrites only the buckets it touches, keeping the
   newest version per key, so replaying a batch after a restart changes nothing.
 * The streaming mart keeps running sums per territory and month in the state store and
-  rewrites the (small) mart with the updated groups, so months already published are
-  corrected when late lines arrive.
+  rewrites the (small) mart from them, so months already published are corrected when late
+  lines arrive, and a batch repeated after a stop gives the whole mart again.
 """
 
 from __future__ import annotations
@@ -32,12 +32,15 @@ from almacen.operators.versions import (
     merge_latest,
     read_buckets,
     read_current,
-    read_if_present,
 )
 from almacen.plans import bronze, history, quality, silver
 from almacen.plans.gold import REVENUE
 from almacen.sources.schemas import RAW_SCHEMAS
-from almacen.sources.writers import ensure_checkpoint_dir, table_path, write_load
+from almacen.sources.writers import ensure_checkpoint_dir, not_yet_loaded, table_path, write_load
+
+# The raw file of each streamed row.
+SOURCE_FILE = "_metadata.file_path AS source_file"
+
 
 def raw_stream(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
@@ -77,10 +80,11 @@ def append_stream(
 
 def _ingest(rows: DataFrame, root: str, name: str, available_now: bool) -> StreamingQuery:
     """Add each micro-batch to a bronze table as a load of its own, beside those of batch jobs. A
-    batch replayed after a stop replaces its load."""
+    batch replayed after a stop replaces its load. Files that a full refresh has read since they
+    arrived belong to its load and are passed over."""
 
     def add(batch: DataFrame, number: int) -> None:
-        write_load(batch, root, "bronze", name, f"stream-{number}")
+        write_load(not_yet_loaded(batch, root, name, "source_file"), root, "bronze", name, f"stream-{number}")
 
     writer = rows.writeStream.foreachBatch(add).option("checkpointLocation", table_path(root, "_streams", name)).queryName(name)
     return _trigger(writer, available_now, "1 minute").start()
@@ -90,7 +94,8 @@ def ingest_bronze_order_lines(
     spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Clean arriving order-line files into the bronze order-line table."""
-    lines = bronze.bronze_order_line(raw_stream(spark, landing_dir, "order_lines", files_per_batch))
+    raw = raw_stream(spark, landing_dir, "order_lines", files_per_batch).selectExpr("*", SOURCE_FILE)
+    lines = bronze.bronze_order_line(raw, keep=["source_file"])
     return _ingest(lines, root, "bronze_order_line", available_now)
 
 
@@ -98,7 +103,8 @@ def ingest_bronze_order_headers(
     spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Clean arriving order-header files into the bronze order-header table."""
-    headers = bronze.bronze_order_header(raw_stream(spark, landing_dir, "order_headers", files_per_batch))
+    raw = raw_stream(spark, landing_dir, "order_headers", files_per_batch).selectExpr("*", SOURCE_FILE)
+    headers = bronze.bronze_order_header(raw, keep=["source_file"])
     return _ingest(headers, root, "bronze_order_header", available_now)
 
 
@@ -286,8 +292,8 @@ def territory_month_mart_stream(
     """Keep the monthly territory revenue mart current as order lines arrive.
 
     Lines join the whole header table (static side) and the calendar; running sums per
-    territory and month live in the state store, and each micro-batch rewrites the mart with
-    its updated groups, so late lines correct months already published.
+    territory and month live in the state store, and each micro-batch writes the whole mart from
+    them, so late lines correct months already published and nothing depends on the stored mart.
     """
     target = table_path(root, "gold", "sales_by_territory_month_stream")
     lines = bronze.bronze_order_line(raw_stream(spark, landing_dir, "order_lines", files_per_batch))
@@ -295,19 +301,13 @@ def territory_month_mart_stream(
     counted = join_calendar(fact, dim_date(spark, start, end), "order_date_key")
     sums = counted.groupBy("territory_id", "year", "month_name", "month").agg(F.sum("line_total").alias("revenue"))
 
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.select("territory_id", "year", "month_name", "month", F.col("revenue").cast(REVENUE).alias("revenue"))
-        current = read_if_present(spark, target)
-        if current is not None:
-            kept = current.join(updated.select("territory_id", "year", "month"), ["territory_id", "year", "month"], "left_anti")
-            updated = kept.unionByName(updated)
-        ensure_checkpoint_dir(spark, root)
-        merged = updated.select("territory_id", "year", "month_name", "month", "revenue").checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(target)
+    def publish(sums: DataFrame, batch_id: int) -> None:
+        columns = ["territory_id", "year", "month_name", "month", F.col("revenue").cast(REVENUE).alias("revenue")]
+        sums.select(*columns).write.mode("overwrite").parquet(target)
 
     writer = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        sums.writeStream.outputMode("complete")
+        .foreachBatch(publish)
         .option("checkpointLocation", table_path(root, "_streams", "sales_by_territory_month"))
         .queryName("sales_by_territory_month_stream")
     )

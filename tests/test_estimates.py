@@ -74,7 +74,7 @@ def test_schema_check_reports_a_changed_column(spark):
     from almacen.plans.quality import raw_schema_check
 
     declared = {"t": T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])}
-    found = {"t": T.StructType([T.StructField("a", T.StringType()), T.StructField("c", T.IntegerType())])}
+    found = {"t": {"a": "string", "c": "int"}}
     rows = sorted(tuple(r) for r in raw_schema_check(spark, declared, found).collect())
     assert rows == [("t", "a", "bigint", "string", False), ("t", "b", "string", None, False),
                     ("t", "c", None, "int", False)]

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from almacen.jobs import tables
 from almacen.jobs.incremental import refresh_after_arrivals
 from almacen.jobs.refresh import gold_layer_refresh, silver_layer_refresh, warehouse_full_refresh
 from almacen.jobs.warehouse import GOLD, MARTS, SILVER, Warehouse
@@ -71,6 +72,10 @@ def test_incremental_load_equals_full_rebuild(spark, small_dir, full_build):
     report = refresh_after_arrivals(spark, earlier, later, "load-1").collect()
     assert _tables(spark, Warehouse(spark, earlier)) == full
     assert {r.job: r.rows for r in report}["fact_sales"] == len(full["fact_sales"])
+    # Single jobs keep what was loaded later.
+    tables.fact_sales(spark, earlier)
+    tables.sales_by_territory_month(spark, earlier)
+    assert _tables(spark, Warehouse(spark, earlier)) == full
 
 
 def _split_all(spark, small_dir) -> tuple[str, str]:
