@@ -16,6 +16,7 @@ import sys
 
 from almacen.jobs import incremental, refresh, reports, steps, tables
 from almacen.session import build_session
+from almacen.sources.readers import FORMAT_CONF
 from almacen.sources.writers import WAREHOUSE_CONF
 
 JOB_MODULES = (tables, reports, steps, refresh)
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--output", help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)
 
-    extra = {WAREHOUSE_CONF: args.warehouse} if args.warehouse else None
+    extra = {FORMAT_CONF: args.format, **({WAREHOUSE_CONF: args.warehouse} if args.warehouse else {})}
     spark = build_session(extra=extra)
     if args.command == "full-refresh":
         result = refresh.warehouse_full_refresh(spark, args.raw_dir, strict_keys=args.strict_keys, fmt=args.format)

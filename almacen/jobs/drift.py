@@ -30,7 +30,7 @@ def _waiting(wh: Warehouse) -> bool:
     return table_exists(wh.spark, path) and "revenue" in wh.spark.read.parquet(path).columns
 
 
-def refresh_and_compare(spark: SparkSession, raw_dir: str, root: str | None = None, fmt: str = "parquet") -> DataFrame:
+def refresh_and_compare(spark: SparkSession, raw_dir: str, root: str | None = None, fmt: str | None = None) -> DataFrame:
     """Rebuild the warehouse and return the months whose revenue in a mart differs from before, one
     row per mart and month: ``earlier_revenue``, ``later_revenue`` (null without any) and ``change``.
 

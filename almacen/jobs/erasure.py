@@ -51,7 +51,7 @@ def _mend_bronze(wh: Warehouse, table: str, erased: DataFrame) -> None:
         mended.where(F.lit(False)).drop("load_id").write.mode("overwrite").parquet(f"{path}/load_id={load}")
 
 
-def erase_persons(spark: SparkSession, raw_dir: str, persons: DataFrame, root: str | None = None, fmt: str = "parquet") -> DataFrame:
+def erase_persons(spark: SparkSession, raw_dir: str, persons: DataFrame, root: str | None = None, fmt: str | None = None) -> DataFrame:
     """Erase ``persons`` (column ``person_id``) from the warehouse built from ``raw_dir``; their
     customers become those of no known person. Returns the stored marketing mart. Running it again
     changes nothing; a key that names nobody is kept as a request too."""

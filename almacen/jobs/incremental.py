@@ -153,7 +153,7 @@ def rebuild_mart_months(
 
 
 def refresh_after_arrivals(
-    spark: SparkSession, raw_dir: str, arrivals_dir: str, load_id: str, root: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, raw_dir: str, arrivals_dir: str, load_id: str, root: str | None = None, fmt: str | None = None
 ) -> DataFrame:
     """Apply one load of arriving files to a warehouse built from ``raw_dir``.
 

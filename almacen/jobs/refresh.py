@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from almacen.jobs.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from almacen.plans import quality
 from almacen.sources.literals import literal_rows
-from almacen.sources.readers import found_types
+from almacen.sources.readers import found_types, landing_format
 from almacen.sources.schemas import RAW_SCHEMAS
 from almacen.sources.writers import table_exists
 
@@ -70,11 +70,11 @@ def _missing(spark: SparkSession, wh: Warehouse, layer: str) -> bool:
     return not all(table_exists(spark, wh.path(layer, n)) for n in LAYER_JOBS[layer])
 
 
-def check_raw_schemas(spark: SparkSession, raw_dir: str, fmt: str = "parquet", tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> None:
+def check_raw_schemas(spark: SparkSession, raw_dir: str, fmt: str | None = None, tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> None:
     """Stop before any cleaning when a raw extract's columns or types differ from the
     declared schema. Text extracts carry no types: their header is checked against the
     declared names when they are read."""
-    if fmt != "parquet":
+    if landing_format(spark, fmt) != "parquet":
         return
     found = found_types(spark, raw_dir, tables)
     bad = [
@@ -104,7 +104,7 @@ def flag_duplicate_keys(wh: Warehouse, fail: bool = False) -> int:
     return n
 
 
-def bronze_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+def bronze_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str | None = None) -> DataFrame:
     """Check the raw extracts' schemas, then run the seven raw-to-bronze jobs, each replacing
     its table; one row per job."""
     check_raw_schemas(spark, raw_dir, fmt)
@@ -112,7 +112,7 @@ def bronze_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet"
     return literal_rows(spark, written, _REPORT)
 
 
-def silver_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+def silver_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str | None = None) -> DataFrame:
     """Build the calendar, dimensions and fact from the written bronze tables (writing the
     bronze layer first when it is missing); one row per job."""
     wh = Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE,))
@@ -122,7 +122,7 @@ def silver_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet"
     return literal_rows(spark, written, _REPORT)
 
 
-def gold_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+def gold_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str | None = None) -> DataFrame:
     """Publish the five marts from the written silver tables (writing missing upstream
     layers first); one row per job."""
     wh = Warehouse(spark, raw_dir, fmt, stored_layers=(BRONZE, SILVER))
@@ -133,7 +133,7 @@ def gold_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str = "parquet")
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, raw_dir: str, strict_keys: bool = False, fmt: str = "parquet", root: str | None = None
+    spark: SparkSession, raw_dir: str, strict_keys: bool = False, fmt: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Rebuild all sixteen tables from the raw extracts: schema check, then bronze, silver
     and gold in order, each layer reading only what the previous one wrote. Repeated

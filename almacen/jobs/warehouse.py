@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import calendar_days
 from almacen.plans import bronze, erasure, gold, silver
-from almacen.sources.readers import read_raw, read_table
+from almacen.sources.readers import landing_format, read_raw, read_table
 from almacen.sources.writers import record_files, table_exists, table_path, warehouse_root, write_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -67,7 +67,7 @@ def with_order_month(fact: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Raw extracts in ``raw_dir`` (``fmt`` parquet, csv or json) and the tables built from
+    """Raw extracts in ``raw_dir`` (in format ``fmt``, or the session's) and the tables built from
     them. ``root`` overrides the session's warehouse location; layers in ``stored_layers`` are
     read from their written tables; ``overrides`` replaces named tables outright."""
 
@@ -75,7 +75,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         raw_dir: str,
-        fmt: str = "parquet",
+        fmt: str | None = None,
         root: str | None = None,
         calendar_start: str = CALENDAR_START,
         calendar_end: str = CALENDAR_END,
@@ -86,7 +86,7 @@ class Warehouse:
         self.stored_layers = frozenset(stored_layers)
         self.overrides = dict(overrides or {})
         self.raw_dir = raw_dir
-        self.fmt = fmt
+        self.fmt = landing_format(spark, fmt)
         self._root = root
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end

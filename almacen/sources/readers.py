@@ -74,7 +74,7 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     A multi-line file cannot be split, so large extracts should arrive as many files in a
     folder; ``path`` may be such a folder.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    return spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True).json(path)
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
@@ -95,6 +95,15 @@ EXPORT_FORMATS: dict[str, tuple[str, str | None]] = {
     "order_lines": ("csv", ";"),
 }
 
+# The format of landing folders, for jobs that are not told one.
+FORMAT_CONF = "spark.almacen.format"
+
+
+def landing_format(spark: SparkSession, fmt: str | None = None) -> str:
+    """``fmt``, or else the session's format of landing folders (Parquet unless set)."""
+    return fmt or spark.conf.get(FORMAT_CONF, "parquet")
+
+
 _SUFFIX = {"parquet": "parquet", "csv": "csv", "csv_positional": "csv", "json": "json"}
 
 
