@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almacen.jobs.warehouse import SILVER, Warehouse
 from almacen.operators.versions import merge_latest, read_current
-from almacen.plans import customers, forecast, history, marts, quality
+from almacen.plans import changes, customers, forecast, history, marts, quality
 from almacen.sources.readers import found_types
 from almacen.sources.schemas import RAW_SCHEMAS
 
@@ -360,6 +360,12 @@ def customer_rfm_scores(spark: SparkSession, raw_dir: str, as_of: str = "2025-01
     return customers.customer_rfm_scores(wh.raw("order_lines"), wh.raw("order_headers"), wh.raw("customer_accounts"), as_of)
 
 
+def customer_repurchase_chance(spark: SparkSession, raw_dir: str, as_of: str = "2024-07-01") -> DataFrame:
+    """The chance that each customer orders again within six months."""
+    wh = Warehouse(spark, raw_dir)
+    return customers.customer_repurchase_chance(wh.raw("order_headers"), wh.raw("customer_accounts"), as_of)
+
+
 def product_companions(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
     """The products most often bought together with each product."""
     wh = Warehouse(spark, raw_dir)
@@ -374,3 +380,8 @@ def person_survey_answers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_forecast_by_category(spark: SparkSession, raw_dir: str, year: int = 2024) -> DataFrame:
     """Expected monthly revenue of each category in ``year``, beside the actual one."""
     return forecast.sales_forecast_by_category(sales_by_category_month(spark, raw_dir), year)
+
+
+def revenue_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each category's yearly revenue change comes from: units, prices or the range."""
+    return changes.revenue_change_drivers(fact_sales_current_versions(spark, raw_dir), Warehouse(spark, raw_dir).dim_product)

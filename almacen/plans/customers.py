@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from almacen.functions.columns import lenient_int
 from almacen.operators.ranks import score, score_steps
 from almacen.plans import bronze, silver
-from almacen.plans.history import order_header_latest_versions, order_line_latest_versions
+from almacen.plans.history import NEVER_SHIPPED_STATUSES, order_header_latest_versions, order_line_latest_versions
 from almacen.sources.writers import kept
 
 # Products of one order that meet in one row group when pairs are counted.
 BASKET_PART = 256
 
+# Half-years before the estimate that show how often customers came back; the number of orders from
+# which on customers are taken as alike; and how many customers of average habits each group gets added,
+# so that small groups don't claim certainty.
+PAST_HALF_YEARS, ALIKE_FROM, AVERAGE_CUSTOMERS = 3, 15, 10
+
 
 def customer_rfm_scores(raw_lines: DataFrame, raw_headers: DataFrame, accounts: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """Buying customers with days since their last order, orders and revenue before ``as_of``, each
@@ -36,6 +41,35 @@ def customer_rfm_scores(raw_lines: DataFrame, raw_headers: DataFrame, accounts:
     return customers.withColumns({name: score(value, score_steps(customers, value)) for name, value in measures.items()})
 
 
+def customer_repurchase_chance(raw_headers: DataFrame, accounts: DataFrame, as_of: str = "2024-07-01", end: str = "2024-12-31") -> DataFrame:
+    """The chance that each customer with an order before ``as_of`` orders again within six months, and
+    whether they did by ``end``.
+
+    It is the share of customers with as many orders who came back in each of the past half-years.
+    Orders from ``as_of`` on change no chance. Rejected and cancelled orders don't count, nor do
+    customers without an account.
+    """
+    headers = bronze.bronze_order_header(order_header_latest_versions(raw_headers))
+    day = F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd")
+    placed = headers.where((F.col("order_date_key") >= 20000101) & ~F.coalesce(F.col("status").isin(*NEVER_SHIPPED_STATUSES), F.lit(False)))
+    placed = placed.select("customer_id", day.alias("day")).where(F.col("day") <= F.lit(end).cast("date"))
+    estimated_on = F.lit(as_of).cast("date")
+    halves = []
+    for back in range(PAST_HALF_YEARS + 1):
+        start = F.add_months(estimated_on, -6 * back)
+        after = F.col("day") >= start
+        within = after & (F.col("day") < F.add_months(start, 6)) if back else after
+        halves.append(F.struct(F.lit(back).alias("back"), F.count_if(~after).alias("orders"), (F.count_if(within) > 0).alias("again")))
+    seen = placed.groupBy("customer_id").agg(F.array(*halves).alias("halves")).join(accounts.select("customer_id"), "customer_id", "left_semi")
+    seen = kept(seen.select("customer_id", F.inline("halves")).where("orders > 0").withColumn("alike", F.least("orders", F.lit(ALIKE_FROM))))
+    past = seen.where("back > 0")
+    customers, returned = past.agg(F.count("*"), F.count_if("again")).first()
+    average = F.lit(AVERAGE_CUSTOMERS * (returned + 1) / (customers + 2))
+    groups = past.groupBy("alike").agg(F.count("*").alias("customers"), F.count_if("again").alias("returned"))  # ALIKE_FROM rows at most
+    chance = (F.coalesce("returned", F.lit(0)) + average) / (F.coalesce("customers", F.lit(0)) + AVERAGE_CUSTOMERS)
+    return seen.where("back = 0").join(F.broadcast(groups), "alike", "left").select("customer_id", chance.alias("chance"), F.col("again").alias("ordered_again"))
+
+
 def product_companions(raw_lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` products that most orders hold beside it (ties by identifier),
     with the share of its orders and how much that exceeds the companion's share of all orders.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from almacen.jobs import reports
+from almacen.plans import customers
 from almacen.plans.expected import expected_sql
 from tests.conftest import duck
 
@@ -78,3 +79,27 @@ def test_schema_check_reports_a_changed_column(spark):
     rows = sorted(tuple(r) for r in raw_schema_check(spark, declared, found).collect())
     assert rows == [("t", "a", "bigint", "string", False), ("t", "b", "string", None, False),
                     ("t", "c", None, "int", False)]
+
+
+def test_repurchase_chance(spark, small_dir, scratch):
+    found = {r.customer_id: r for r in reports.customer_repurchase_chance(spark, small_dir).collect()}
+    orders = (
+        "SELECT h.customer_id, CAST(strptime(CAST(h.order_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM ("
+        + expected_sql("stream_order_header_upsert") + ") v JOIN (" + expected_sql("bronze_order_header") + ") h"
+        " ON v.sales_order_id = h.order_id AND v.status = h.status"
+        " WHERE h.status NOT IN (4, 6) AND h.order_date_key BETWEEN 20000101 AND 20241231"
+    )
+    exact = duck(small_dir).execute(
+        f"SELECT customer_id, bool_or(day >= DATE '2024-07-01') FROM ({orders}) WHERE customer_id IN (SELECT customer_id FROM customer_accounts)"
+        " GROUP BY customer_id HAVING bool_or(day < DATE '2024-07-01')"
+    ).fetchall()
+    assert {c: r.ordered_again for c, r in found.items()} == dict(exact)
+    share = sum(r.ordered_again for r in found.values()) / len(found)
+    error = sum((r.chance - r.ordered_again) ** 2 for r in found.values()) / len(found)
+    assert error <= 1.2 * share * (1 - share)
+    # Orders after the estimate change no chance.
+    headers = spark.read.parquet(f"{small_dir}/order_headers.parquet")
+    earlier = headers.where("order_date IS NULL OR substring(order_date, 1, 10) < '2024-07-01' OR substring(order_date, 1, 2) != '20'")
+    accounts = spark.read.parquet(f"{small_dir}/customer_accounts.parquet")
+    assert {r.customer_id: r.chance for r in customers.customer_repurchase_chance(earlier, accounts).collect()} == {c: r.chance for c, r in found.items()}
+    assert customers.customer_repurchase_chance(headers.limit(0), accounts).count() == 0
