@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.jobs.refresh import warehouse_full_refresh
-from almacen.jobs.warehouse import GOLD, MARTS, Warehouse
+from almacen.jobs.warehouse import CHECKS, GOLD, MARTS, Warehouse
 from almacen.sources.writers import table_exists
 
-CHECKS, KEPT = "checks", "mart_month_totals"
+KEPT = "mart_month_totals"
 
 
 def _month_totals(wh: Warehouse) -> DataFrame:

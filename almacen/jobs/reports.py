@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.jobs.warehouse import SILVER, Warehouse
+from almacen.jobs.warehouse import CHECKS, SILVER, Warehouse
 from almacen.operators.versions import merge_latest, read_current
 from almacen.plans import changes, customers, forecast, history, marts, quality
 from almacen.sources.readers import found_types
 from almacen.sources.schemas import RAW_SCHEMAS
 
-CHECKS, CURRENT = "checks", "current"
+CURRENT = "current"
 
 
 # -- revenue reports ----------------------------------------------------------------------
@@ -226,10 +226,12 @@ def raw_schema_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.raw_schema_check(spark, RAW_SCHEMAS, found_types(spark, raw_dir, list(RAW_SCHEMAS)))
 
 
-def order_line_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw order lines without a computable total, written to the quarantine table."""
-    wh = Warehouse(spark, raw_dir)
-    return wh.publish(quality.order_line_quarantine(wh.raw("order_lines")), CHECKS, "order_line_quarantine")
+def order_line_quarantine(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Raw order lines without a computable total, written to the quarantine table. The table also
+    keeps what a replay of the lines needs."""
+    wh = Warehouse(spark, raw_dir, root=root)
+    replay = ("product_id", "unit_price_discount", "modified_date")
+    return wh.publish(quality.order_line_quarantine(wh.raw("order_lines"), replay), CHECKS, "order_line_quarantine").drop(*replay)
 
 
 def order_date_issues(spark: SparkSession, raw_dir: str) -> DataFrame:

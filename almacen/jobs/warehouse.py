@@ -21,6 +21,7 @@ from almacen.sources.readers import landing_format, read_raw, read_table
 from almacen.sources.writers import record_files, table_exists, table_path, warehouse_root, write_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+CHECKS = "checks"
 # Standing requests that every refresh obeys.
 REQUESTS = "requests"
 

@@ -7,6 +7,7 @@ as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,8 +172,9 @@ def raw_schema_check(
     return literal_rows(spark, rows, SCHEMA_CHECK_SCHEMA)
 
 
-def order_line_quarantine(raw_lines: DataFrame) -> DataFrame:
-    """Raw order lines that cannot yield a line total, with the first reason that applies."""
+def order_line_quarantine(raw_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw order lines that cannot yield a line total, with the first reason that applies and the
+    columns named in ``keep``."""
     text = F.col("unit_price")
     dotted = F.trim(F.translate(text, ",", "."))
     readable = dotted.try_cast(T.DecimalType(38, 0)).isNotNull()
@@ -184,7 +186,7 @@ def order_line_quarantine(raw_lines: DataFrame) -> DataFrame:
         .when(F.col("order_qty").isNull(), F.lit("quantity_missing"))
     )
     return (
-        raw_lines.select("sales_order_id", "sales_order_detail_id", "unit_price", "order_qty", reason.alias("reason"))
+        raw_lines.select("sales_order_id", "sales_order_detail_id", "unit_price", "order_qty", reason.alias("reason"), *keep)
         .where(F.col("reason").isNotNull())
     )
 
