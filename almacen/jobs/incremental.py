@@ -25,7 +25,7 @@ from almacen.jobs.warehouse import BRONZE, BRONZE_TABLES, GOLD, MARTS, SILVER, W
 from almacen.plans import bronze, silver
 from almacen.sources.literals import literal_rows
 from almacen.sources.readers import raw_path
-from almacen.sources.writers import path_exists, write_load
+from almacen.sources.writers import empty_partition, kept, path_exists, write_load
 
 ORDER_TABLES = ("bronze_order_line", "bronze_order_header")
 # Dimensions, their keys, and the bronze tables they are built from.
@@ -50,7 +50,7 @@ def stage_arrivals(wh: Warehouse, arrivals_dir: str, load_id: str) -> set[str]:
     return staged
 
 
-def _loads(wh: Warehouse, table: str, condition: str, load_id: str) -> DataFrame:
+def loads(wh: Warehouse, table: str, condition: str, load_id: str) -> DataFrame:
     """The rows of a bronze table whose load is (``=``) or is not (``!=``) ``load_id``."""
     schema = T.StructType([*getattr(wh, table).schema.fields, T.StructField("load_id", T.StringType())])
     rows = wh.spark.read.schema(schema).parquet(wh.path(BRONZE, table))
@@ -115,7 +115,7 @@ def rebuild_dimension(wh: Warehouse, name: str, load_id: str) -> list[int]:
     the keys whose rows this load added or changed."""
     key, sources = DIMENSIONS[name]
     now = [getattr(wh, table) for table in sources]
-    before = [_loads(wh, table, "!=", load_id) for table in sources]
+    before = [loads(wh, table, "!=", load_id) for table in sources]
     build = getattr(silver, name)
     wh.publish(build(*now), SILVER, name)
     changed = build(*now).exceptAll(build(*before)).select(key).distinct()
@@ -125,10 +125,14 @@ def rebuild_dimension(wh: Warehouse, name: str, load_id: str) -> list[int]:
 
 
 def rebuild_mart_months(
-    wh: Warehouse, months: list[int], marts: tuple[str, ...] = MARTS, overrides: dict[str, DataFrame] | None = None
+    wh: Warehouse,
+    months: list[int],
+    marts: tuple[str, ...] = MARTS,
+    overrides: dict[str, DataFrame] | None = None,
+    may_empty: bool = False,
 ) -> None:
     """Replace the partitions of ``months`` in ``marts`` from the stored fact and dimensions, or
-    from the tables in ``overrides``."""
+    from the tables in ``overrides``. With ``may_empty``, months without any rows are emptied too."""
     if not months:
         return
     fact = wh.spark.read.parquet(wh.path(SILVER, "fact_sales")).where(F.col("order_month").isin(months)).drop("order_month")
@@ -143,13 +147,17 @@ def rebuild_mart_months(
         overrides={"fact_sales": fact, **(overrides or {})},
     )
     for mart in marts:
+        rows = kept(getattr(month_wh, mart)) if may_empty else getattr(month_wh, mart)
         (
-            getattr(month_wh, mart)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month")
             .parquet(wh.path(GOLD, mart))
         )
+        if may_empty:
+            filled = {r.year * 100 + r.month for r in rows.select("year", "month").distinct().collect()}
+            for month in set(months) - filled:
+                empty_partition(rows, wh.path(GOLD, mart), {"year": month // 100, "month": month % 100})
 
 
 def refresh_after_arrivals(
@@ -164,8 +172,8 @@ def refresh_after_arrivals(
     wh = Warehouse(spark, raw_dir, fmt, root=root, stored_layers=(BRONZE, SILVER))
     staged = stage_arrivals(wh, arrivals_dir, load_id)
     headers = wh.bronze_order_header
-    new = [_loads(wh, table, "=", load_id) for table in ORDER_TABLES if table in staged]
-    months, no_date = affected_months(headers, _loads(wh, "bronze_order_header", "!=", load_id), new)
+    new = [loads(wh, table, "=", load_id) for table in ORDER_TABLES if table in staged]
+    months, no_date = affected_months(headers, loads(wh, "bronze_order_header", "!=", load_id), new)
     if new:
         rebuild_fact_months(wh, wh.bronze_order_line, headers, months, no_date)
     changed = [name for name, (_, sources) in DIMENSIONS.items() if staged & set(sources)]

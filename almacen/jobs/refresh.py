@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almacen.jobs.warehouse import BRONZE, GOLD, SILVER, Warehouse
@@ -104,6 +106,17 @@ def flag_duplicate_keys(wh: Warehouse, fail: bool = False) -> int:
     return n
 
 
+def stored_totals(wh: Warehouse) -> DataFrame:
+    """Rows and revenue of every stored table, as they are now; revenue is null for tables without any."""
+    totals = []
+    for layer, name in ((layer, name) for layer, names in LAYER_JOBS.items() for name in names):
+        table = wh.read(layer, name, lambda name=name: getattr(wh, name))
+        money = next((F.sum(c) for c in ("line_total", "revenue") if c in table.columns), F.lit(None))
+        found = table.agg(F.count("*").alias("rows"), money.cast("decimal(38,3)").alias("revenue"))
+        totals.append(found.select(F.lit(name).alias("job"), F.lit(layer).alias("layer"), "rows", "revenue"))
+    return reduce(DataFrame.unionAll, totals)
+
+
 def bronze_layer_refresh(spark: SparkSession, raw_dir: str, fmt: str | None = None) -> DataFrame:
     """Check the raw extracts' schemas, then run the seven raw-to-bronze jobs, each replacing
     its table; one row per job."""

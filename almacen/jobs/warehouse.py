@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import calendar_days
 from almacen.plans import bronze, erasure, gold, silver
+from almacen.sources.deliveries import without_files
 from almacen.sources.readers import landing_format, read_raw, read_table
 from almacen.sources.writers import record_files, table_exists, table_path, warehouse_root, write_table
 
@@ -35,6 +36,8 @@ BRONZE_TABLES = {
     "order_headers": "bronze_order_header",
     "order_lines": "bronze_order_line",
 }
+# The extracts whose deliveries can be withdrawn.
+ORDER_EXTRACTS = ("order_lines", "order_headers")
 # The load of a full refresh, which replaces all loads before it.
 FULL_LOAD = "full"
 
@@ -143,8 +146,11 @@ class Warehouse:
     # -- raw -----------------------------------------------------------------------------
 
     def raw(self, table: str, raw_dir: str | None = None) -> DataFrame:
-        """A raw extract of the landing folder (or of ``raw_dir``), without erased persons."""
+        """A raw extract of the landing folder (or of ``raw_dir``), without erased persons and
+        withdrawn files."""
         rows = read_raw(self.spark, raw_dir or self.raw_dir, table, self.fmt)
+        if table in ORDER_EXTRACTS and self.withdrawn_files is not None:
+            rows = without_files(rows, self.withdrawn_files.where(F.col("extract") == table))
         return erasure.leave_out(table, rows, self.erased_persons) if table in erasure.PERSON_TABLES else rows
 
     @cached_property
@@ -153,6 +159,12 @@ class Warehouse:
         path = self.path(REQUESTS, "erased_persons")
         return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
 
+    @cached_property
+    def withdrawn_files(self) -> DataFrame | None:
+        """What the files of withdrawn deliveries are known by, if any were ever withdrawn."""
+        path = self.path(REQUESTS, "withdrawn_files")
+        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
+
     # -- bronze --------------------------------------------------------------------------
 
     @cached_property

@@ -137,6 +137,15 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def empty_partition(df: DataFrame, path: str, partition: dict[str, object]) -> None:
+    """Leave no rows in one partition of the table at ``path``, which has the columns of ``df``. Replacing
+    partitions by their new rows cannot do that. A partition that does not exist is not made."""
+    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    folder = "/".join([path, *(escape(column, str(value)) for column, value in partition.items())])
+    if path_exists(df.sparkSession, folder):
+        df.where(F.lit(False)).drop(*partition).write.mode("overwrite").parquet(folder)
+
+
 def rewrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``df`` has rows for in the table at ``path``, which ``df`` may read.
 
