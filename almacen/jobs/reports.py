@@ -7,13 +7,16 @@ replace that table and return it.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from almacen.jobs.warehouse import CHECKS, SILVER, Warehouse
+from almacen.jobs.warehouse import CHECKS, GOLD, MARTS, SILVER, Warehouse
 from almacen.operators.versions import merge_latest, read_current
 from almacen.plans import changes, customers, forecast, history, marts, quality
 from almacen.sources.readers import found_types
 from almacen.sources.schemas import RAW_SCHEMAS
+from almacen.sources.writers import table_exists
 
 CURRENT = "current"
 
@@ -282,17 +285,16 @@ def territory_mismatch_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Row counts and revenue totals of the fact and the five marts."""
+    """Row counts and revenue totals of the fact and the five marts as they are stored, so that a stale
+    or damaged mart shows. A table that is not stored yet is built for the comparison."""
     wh = Warehouse(spark, raw_dir)
-    tables = {
-        "fact_sales": (wh.fact_sales, "line_total"),
-        "sales_by_territory_month": (wh.sales_by_territory_month, "revenue"),
-        "sales_by_customer_month": (wh.sales_by_customer_month, "revenue"),
-        "sales_by_product_month": (wh.sales_by_product_month, "revenue"),
-        "sales_by_subcategory_month": (wh.sales_by_subcategory_month, "revenue"),
-        "sales_by_customer_category_month": (wh.sales_by_customer_category_month, "revenue"),
-    }
-    return quality.table_totals(tables)
+
+    def table(layer: str, name: str) -> DataFrame:
+        build = partial(getattr, wh, name)
+        return wh.read(layer, name, build) if table_exists(spark, wh.path(layer, name)) else build()
+
+    marts = {mart: (table(GOLD, mart), "revenue") for mart in MARTS}
+    return quality.table_totals({"fact_sales": (table(SILVER, "fact_sales"), "line_total"), **marts})
 
 
 # -- versions -----------------------------------------------------------------------------

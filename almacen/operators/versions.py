@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from almacen.sources.writers import finish_rewrite, kept, path_exists, rewrite_partitions
 
-# Buckets of a current-state table; a merge rewrites only the buckets its keys hash to.
-DEFAULT_BUCKETS = 16
+# Current-state tables are stored by ranges of this many keys, one or two gigabytes of order rows. New keys
+# rise, so a batch rewrites the newest range and those of the rows it corrects, however large the table is.
+KEYS_PER_RANGE = 10_000_000
+# The storage partition of a current-state table: the first key of a row's range.
+RANGE = "range_start"
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -32,9 +35,9 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    """Hash bucket of a key: the storage partition of current-state tables."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def range_start(key: Column, width: int) -> Column:
+    """The first key of the range of ``width`` keys that ``key`` lies in; -1 without a key."""
+    return F.coalesce(key - F.pmod(key, F.lit(width)), F.lit(-1)).cast("long")
 
 
 def merge_latest(
@@ -42,50 +45,50 @@ def merge_latest(
     target: str,
     keys: Sequence[str],
     order: Sequence[Column],
-    bucket_key: str,
-    buckets: int = DEFAULT_BUCKETS,
+    range_key: str,
+    width: int = KEYS_PER_RANGE,
 ) -> None:
     """Merge a batch of row versions into a current-state table keyed by ``keys``.
 
-    Only the buckets the batch touches are read and rewritten; within them the newest
-    version per key wins, so an older version arriving late never replaces a newer one and
-    merging the same batch twice gives the same table. The merged buckets are written beside
+    Only the ranges of ``range_key`` that the batch touches are read and rewritten; within them the
+    newest version per key wins, so an older version arriving late never replaces a newer one and
+    merging the same batch twice gives the same table. The merged ranges are written beside
     the table before they replace the stored ones; the next merge completes one that stopped.
     """
     spark = batch.sparkSession
-    finish_rewrite(spark, target, ["bucket"])
-    incoming = latest_versions(batch, keys, order).withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    finish_rewrite(spark, target, [RANGE])
+    incoming = latest_versions(batch, keys, order).withColumn(RANGE, range_start(F.col(range_key), width))
+    touched = [r[RANGE] for r in incoming.select(RANGE).distinct().collect()]
     if not touched:
         return
     candidates = incoming
     replace_touched_only = True
     if path_exists(spark, target):
         stored = spark.read.parquet(target)
-        if "bucket" in stored.columns:
-            stored = stored.where(F.col("bucket").isin(touched))
+        if RANGE in stored.columns:
+            stored = stored.where(F.col(RANGE).isin(touched))
         else:
-            # A table written without buckets is adopted whole and rewritten bucketed once.
-            stored = stored.withColumn("bucket", bucket_of(F.col(bucket_key), buckets))
+            # A table stored in another layout is adopted whole and rewritten by ranges once.
+            stored = stored.select(*[c for c in incoming.columns if c != RANGE], range_start(F.col(range_key), width).alias(RANGE))
             replace_touched_only = False
         candidates = stored.unionByName(incoming)
     merged = latest_versions(candidates, keys, order)
     if candidates is incoming:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        merged.write.mode("overwrite").partitionBy(RANGE).parquet(target)
     elif replace_touched_only:
-        rewrite_partitions(merged, target, ["bucket"])
+        rewrite_partitions(merged, target, [RANGE])
     else:
-        kept(merged).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        kept(merged).write.mode("overwrite").partitionBy(RANGE).parquet(target)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """A current-state table without its bucket column."""
-    return spark.read.parquet(target).drop("bucket")
+    """A current-state table without its storage column."""
+    return spark.read.parquet(target).drop(RANGE)
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    """The rows of the given buckets of a current-state table (partition pruning, no full
+def read_ranges(spark: SparkSession, path: str, starts: list[int]) -> DataFrame | None:
+    """The rows of the given ranges of a current-state table (partition pruning, no full
     scan), or None before its first merge."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("bucket").isin(buckets)).drop("bucket")
+    return spark.read.parquet(path).where(F.col(RANGE).isin(starts)).drop(RANGE)

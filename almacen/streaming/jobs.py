@@ -7,8 +7,8 @@ first file it had not committed:
   batch replaces, so streams and batch loads fill the same tables.
 * Quarantine and alerts use the Parquet file sink, whose own commit log makes each micro-batch
   land exactly once; readers that open the table with Spark see only committed files.
-* Current-state tables are merged per micro-batch with ``foreachBatch``. The table is split
-  into hash buckets of the key; a batch rewrites only the buckets it touches, keeping the
+* Current-state tables are merged per micro-batch with ``foreachBatch``. The table is
+  stored by ranges of keys; a batch rewrites only the ranges it touches, keeping the
   newest version per key, so replaying a batch after a restart changes nothing.
 * The streaming mart keeps running sums per territory and month in the state store and
   rewrites the (small) mart from them, so months already published are corrected when late
@@ -27,11 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from almacen.functions.dates import CALENDAR_END, CALENDAR_START, dim_date
 from almacen.operators.joins import join_calendar
 from almacen.operators.versions import (
-    DEFAULT_BUCKETS,
-    bucket_of,
+    KEYS_PER_RANGE,
+    RANGE,
     merge_latest,
-    read_buckets,
+    range_start,
     read_current,
+    read_ranges,
 )
 from almacen.plans import bronze, history, quality, silver
 from almacen.plans.gold import REVENUE
@@ -169,14 +170,14 @@ def upsert_order_lines(
     root: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    width: int = KEYS_PER_RANGE,
 ) -> StreamingQuery:
     """Keep the current-lines table (one row per line id, newest ``modified_date``) up to
     date from arriving order-line files."""
     target = table_path(root, "current", "order_lines")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, target, ["sales_order_detail_id"], history.line_version_order(), "sales_order_detail_id", buckets)
+        merge_latest(batch, target, ["sales_order_detail_id"], history.line_version_order(), "sales_order_detail_id", width)
 
     stream = raw_stream(spark, landing_dir, "order_lines", files_per_batch)
     return upsert_stream(stream, target, table_path(root, "_streams", "current_order_lines"), "current_order_lines", merge, available_now)
@@ -188,14 +189,14 @@ def upsert_order_headers(
     root: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    width: int = KEYS_PER_RANGE,
 ) -> StreamingQuery:
     """Keep the current-headers table (one row per order, newest version) up to date from
     arriving order-header files."""
     target = table_path(root, "current", "order_headers")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, target, ["sales_order_id"], history.header_version_order(), "sales_order_id", buckets)
+        merge_latest(batch, target, ["sales_order_id"], history.header_version_order(), "sales_order_id", width)
 
     stream = raw_stream(spark, landing_dir, "order_headers", files_per_batch)
     return upsert_stream(stream, target, table_path(root, "_streams", "current_order_headers"), "current_order_headers", merge, available_now)
@@ -211,33 +212,33 @@ def upsert_fact_sales(
     root: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    width: int = KEYS_PER_RANGE,
 ) -> list[StreamingQuery]:
     """Maintain the fact from streams of line and header versions.
 
-    Each micro-batch merges its versions into the current lines or headers (both bucketed by
-    order id), then rebuilds the fact buckets of the orders it touched, so a line that
+    Each micro-batch merges its versions into the current lines or headers (both stored by
+    ranges of order ids), then rebuilds the fact ranges of the orders it touched, so a line that
     arrived before its header is completed when the header arrives. Line ids are assumed to
     stay with their order across versions.
     """
     lines_path = table_path(root, "current", "fact_lines")
     headers_path = table_path(root, "current", "fact_headers")
-    # Both streams rebuild fact buckets from both current tables; one batch at a time keeps
+    # Both streams rebuild fact ranges from both current tables; one batch at a time keeps
     # each rebuild from reading the other stream's half-merged state.
     one_at_a_time = threading.Lock()
 
     def merge_lines(batch: DataFrame, batch_id: int) -> None:
         with one_at_a_time:
-            merge_latest(batch, lines_path, ["sales_order_detail_id"], history.line_version_order(), "sales_order_id", buckets)
+            merge_latest(batch, lines_path, ["sales_order_detail_id"], history.line_version_order(), "sales_order_id", width)
             refresh_fact_from(batch)
 
     def merge_headers(batch: DataFrame, batch_id: int) -> None:
         with one_at_a_time:
-            merge_latest(batch, headers_path, ["sales_order_id"], history.header_version_order(), "sales_order_id", buckets)
+            merge_latest(batch, headers_path, ["sales_order_id"], history.header_version_order(), "sales_order_id", width)
             refresh_fact_from(batch)
 
     def refresh_fact_from(batch: DataFrame) -> None:
-        _refresh_fact(spark, lines_path, headers_path, root, batch.select(F.col("sales_order_id").alias("order_id")), buckets)
+        _refresh_fact(spark, lines_path, headers_path, root, batch.select(F.col("sales_order_id").alias("order_id")), width)
 
     lines = raw_stream(spark, lines_landing, "order_lines", files_per_batch)
     headers = raw_stream(spark, headers_landing, "order_headers", files_per_batch)
@@ -248,30 +249,30 @@ def upsert_fact_sales(
 
 
 def _refresh_fact(
-    spark: SparkSession, lines_path: str, headers_path: str, root: str, order_ids: DataFrame, buckets: int
+    spark: SparkSession, lines_path: str, headers_path: str, root: str, order_ids: DataFrame, width: int
 ) -> None:
     target = table_path(root, "silver", "fact_sales_current")
-    touched = [r["bucket"] for r in order_ids.select(bucket_of(F.col("order_id"), buckets).alias("bucket")).distinct().collect()]
+    touched = [r[RANGE] for r in order_ids.select(range_start(F.col("order_id"), width).alias(RANGE)).distinct().collect()]
     if not touched:
         return
-    # Both current tables are bucketed by order id, so the touched orders' rows are read by
+    # Both current tables are stored by order id, so the touched orders' rows are read by
     # partition pruning alone.
-    lines = read_buckets(spark, lines_path, touched)
+    lines = read_ranges(spark, lines_path, touched)
     if lines is None:
         return
-    headers = read_buckets(spark, headers_path, touched)
+    headers = read_ranges(spark, headers_path, touched)
     if headers is None:
         headers = spark.createDataFrame([], RAW_SCHEMAS["order_headers"])
     fact = silver.fact_sales(
         bronze.bronze_order_line(lines),
         bronze.bronze_order_header(headers),
-    ).withColumn("bucket", bucket_of(F.col("order_id"), buckets))
+    ).withColumn(RANGE, range_start(F.col("order_id"), width))
     ensure_checkpoint_dir(spark, root)
     fact = fact.checkpoint(eager=True)
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy(RANGE)
         .parquet(target)
     )
 

@@ -21,7 +21,7 @@ from almacen.operators.conform import (
     unmatched_rows,
 )
 from almacen.operators.joins import join_calendar, join_lines_headers, key_found
-from almacen.operators.versions import latest_versions
+from almacen.operators.versions import latest_versions, merge_latest, read_current
 
 
 def test_project_rename_keeps_order_and_drops_the_rest(spark):
@@ -126,17 +126,28 @@ def test_sort_by_date(spark):
 def test_merge_latest_never_lets_an_older_version_win(spark):
     import tempfile
 
-    from almacen.operators.versions import merge_latest, read_current
-
     target = f"{tempfile.mkdtemp(prefix='almacen-merge-')}/current"
     ts = dt.datetime
     schema = "k bigint, at timestamp, v string"
     newer = spark.createDataFrame([(1, ts(2020, 1, 5), "new"), (2, ts(2020, 1, 1), "only")], schema)
     older = spark.createDataFrame([(1, ts(2020, 1, 1), "old"), (3, ts(2020, 1, 2), "late key")], schema)
     order = [F.col("at")]
-    merge_latest(newer, target, ["k"], order, "k", buckets=4)
-    merge_latest(older, target, ["k"], order, "k", buckets=4)
+    merge_latest(newer, target, ["k"], order, "k", width=2)
+    merge_latest(older, target, ["k"], order, "k", width=2)
     first = sorted((r.k, r.v) for r in read_current(spark, target).collect())
     assert first == [(1, "new"), (2, "only"), (3, "late key")]
-    merge_latest(older, target, ["k"], order, "k", buckets=4)
+    merge_latest(older, target, ["k"], order, "k", width=2)
     assert sorted((r.k, r.v) for r in read_current(spark, target).collect()) == first
+
+
+def test_new_keys_leave_the_files_of_other_ranges_alone(spark, scratch):
+    target, order = f"{scratch}/ranges", [F.col("at")]
+    rows = spark.range(30).selectExpr("id AS k", "timestamp '2020-01-01' AS at")
+
+    def files(ranges):
+        return {r[0] for r in spark.read.parquet(target).where(F.col("range_start").isin(ranges)).select("_metadata.file_path").distinct().collect()}
+
+    merge_latest(rows.where("k < 25"), target, ["k"], order, "k", width=10)
+    before = files([0, 10])
+    merge_latest(rows.where("k >= 25"), target, ["k"], order, "k", width=10)
+    assert files([0, 10]) == before and read_current(spark, target).count() == 30

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from almacen.jobs import tables
 from almacen.jobs.incremental import refresh_after_arrivals
 from almacen.jobs.refresh import gold_layer_refresh, silver_layer_refresh, warehouse_full_refresh
+from almacen.jobs.reports import mart_reconciliation
 from almacen.jobs.warehouse import GOLD, MARTS, SILVER, Warehouse
 from almacen.sources.schemas import RAW_TABLES
 from almacen.streaming.jobs import ingest_bronze_order_lines
@@ -168,3 +169,14 @@ def test_schema_drift_stops_the_run_before_cleaning(spark, small_dir):
     with pytest.raises(ValueError, match="declared schemas"):
         warehouse_full_refresh(spark, str(base))
     assert not Path(Warehouse(spark, str(base)).path("bronze", "bronze_category")).exists()
+
+
+def test_reconciliation_shows_a_mart_that_lost_rows(spark, small_dir, full_build):
+    wh, name = Warehouse(spark, small_dir), "sales_by_territory_month"
+    whole = wh.sales_by_territory_month
+    before = {r.table_name: r for r in mart_reconciliation(spark, small_dir).collect()}
+    wh.publish(whole.where("month != 3"), GOLD, name)
+    after = {r.table_name: r for r in mart_reconciliation(spark, small_dir).collect()}
+    wh.publish(whole, GOLD, name)
+    assert after[name].rows < before[name].rows and after[name].revenue < before[name].revenue
+    assert all(after[t] == before[t] for t in before if t != name)
