@@ -19,8 +19,10 @@ from almacen.llm.shared import each_text
 
 #: Log probability of a byte of a character that no piece covers.
 BYTE = -25.0
-#: Words a Python worker remembers before it starts a new trie.
-REMEMBERED = 300_000
+#: Nodes of a Python worker's trie before it starts a new one, some 250 MB.
+NODES = 1_000_000
+#: Words of more characters, such as texts without blanks, are scored without the trie.
+LONG = 100
 START = "▁"  # how vocabularies write the blank before a word
 
 
@@ -41,41 +43,52 @@ class WordCounts(dict):
         # Every ending of a piece, with the piece's score if it is one: shorter endings tell when no
         # longer piece can match.
         self.endings = {piece[i:]: -inf for piece in pieces for i in range(1, len(piece))} | dict(pieces)
+        self.reach = max(map(len, pieces), default=1)
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        # Nodes by number: who follows a node by a character, best score, tokens of that segmentation.
+        # Nodes by number: who follows a node by a character, best score and tokens of that segmentation.
         self.next: dict[int, int] = {}
-        self.best, self.tokens = [0.0], [0]
+        self.nodes = [(0.0, 0)]
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
+        text, node, way = START + word.decode(), 0, [(0.0, 0)]
+        if len(text) > LONG:
+            return self._long(text)
+        if len(self.nodes) >= NODES:
             self.forget()
-        text, node, way = START + word.decode(), 0, [0]
         for end, char in enumerate(text, 1):
             step = node * 0x110000 + ord(char)
             if (child := self.next.get(step)) is None:
-                child = self.next[step] = len(self.best)
-                score, count = self._score(text, end, way)
-                self.best.append(score)
-                self.tokens.append(count)
+                child = self.next[step] = len(self.nodes)
+                self.nodes.append(self._score(text, end, way))
             node = child
-            way.append(node)
-        self[word] = self.tokens[node]
-        return self.tokens[node]
-
-    def _score(self, text: str, end: int, way: list[int]) -> tuple[float, int]:
-        """The best score of ``text`` up to ``end``, and its tokens, given the nodes before."""
+            way.append(self.nodes[node])
+        self[word] = way[-1][1]
+        return way[-1][1]
+
+    def _long(self, text: str) -> int:
+        """The tokens of ``text``, holding only the scores that a piece can reach back to."""
+        way = [(0.0, 0)]
+        for end in range(1, len(text) + 1):
+            way.append(self._score(text, end, way))
+            if len(way) > 100 * self.reach:
+                del way[: -self.reach]
+        return way[-1][1]
+
+    def _score(self, text: str, end: int, way: list[tuple[float, int]]) -> tuple[float, int]:
+        """The best score of ``text`` up to ``end``, and its tokens, given those of its beginnings, the
+        longest last."""
         size = len(text[end - 1].encode())
-        best, last, count = self.best[way[-1]] + BYTE * size, way[-1], size
-        for start in range(end - 1, -1, -1):
-            piece = self.endings.get(text[start:end])
+        best, tokens = way[-1][0] + BYTE * size, way[-1][1] + size
+        for back in range(1, end + 1):
+            piece = self.endings.get(text[end - back : end])
             if piece is None:
                 break
-            if self.best[way[start]] + piece > best:
-                best, last, count = self.best[way[start]] + piece, way[start], 1
-        return best, self.tokens[last] + count
+            if way[-back][0] + piece > best:
+                best, tokens = way[-back][0] + piece, way[-back][1] + 1
+        return best, tokens
 
 
 _counts: dict[int, WordCounts] = {}

@@ -102,8 +102,9 @@ def test_token_counts_match_the_best_of_all_segmentations(spark, odd_docs, no_do
     words = ["a", "ab", "aba", "abab", "ababab", "bbb", "aé", "é", "日a", "babaab"]
     expected = [_every_segmentation("▁" + w)[1] for w in words]
     assert list(map(token_counts.WordCounts(PIECES).__getitem__, map(str.encode, words))) == expected
-    monkeypatch.setattr(token_counts, "REMEMBERED", 2)
-    assert list(map(token_counts.WordCounts(PIECES).__getitem__, map(str.encode, words * 2))) == expected * 2
+    for limit, value in (("NODES", 2), ("LONG", 3)):
+        monkeypatch.setattr(token_counts, limit, value)
+        assert list(map(token_counts.WordCounts(PIECES).__getitem__, map(str.encode, words * 2))) == expected * 2
     docs = spark.createDataFrame([(1, " ".join(words)), (2, None)], "doc_id long, text string")
     assert {tuple(r) for r in token_counts.token_counts(docs, PIECES).collect()} == {(1, len(words), sum(expected)), (2, 0, 0)}
     assert token_counts.token_counts(odd_docs, PIECES).count() == odd_docs.count()
