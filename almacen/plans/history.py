@@ -17,6 +17,21 @@ from almacen.operators.versions import distinct_rows, latest_versions
 # Lowest timestamp, used to rank unreadable modification times below every readable one.
 _OLDEST = "0001-01-01 00:00:00"
 
+# The raw columns that the fact and the choice of the newest version need.
+FACT_LINE_COLUMNS = ("sales_order_id", "sales_order_detail_id", "order_qty", "product_id", "unit_price", "unit_price_discount", "modified_date")
+FACT_HEADER_COLUMNS = (
+    "sales_order_id",
+    "revision_number",
+    "order_date",
+    "due_date",
+    "ship_date",
+    "status",
+    "customer_id",
+    "territory_id",
+    "ship_method_id",
+    "modified_date",
+)
+
 
 def modified_at() -> Column:
     """A raw header's modification time, null when its text does not read as one."""

@@ -140,6 +140,15 @@ def test_merge_latest_never_lets_an_older_version_win(spark):
     assert sorted((r.k, r.v) for r in read_current(spark, target).collect()) == first
 
 
+def test_merge_latest_takes_over_tables_with_more_columns(spark, scratch):
+    target, order = f"{scratch}/wider", [F.col("at")]
+    rows = spark.range(3).selectExpr("id AS k", "1L AS at", "'x' AS unused")
+    merge_latest(rows, target, ["k"], order, "k")
+    merge_latest(rows.selectExpr("k", "k AS at"), target, ["k"], order, "k")
+    current = read_current(spark, target)
+    assert sorted(current.columns) == ["at", "k"] and sorted((r.k, r.at) for r in current.collect()) == [(0, 1), (1, 1), (2, 2)]
+
+
 def test_new_keys_leave_the_files_of_other_ranges_alone(spark, scratch):
     target, order = f"{scratch}/ranges", [F.col("at")]
     rows = spark.range(30).selectExpr("id AS k", "timestamp '2020-01-01' AS at")
