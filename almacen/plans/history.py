@@ -125,9 +125,10 @@ def _header_periods(raw_headers: DataFrame) -> DataFrame:
     """Cleaned header versions with the period in which each was the latest known one. An order
     whose first header has a modification time gets a period without header values before it."""
     oldest = F.lit(_OLDEST).cast("timestamp_ntz")
-    dated = raw_headers.withColumn("known_from", F.coalesce(modified_at().cast("timestamp_ntz"), oldest))
+    known_from = F.coalesce(modified_at().cast("timestamp_ntz"), oldest).alias("known_from")
+    dated = raw_headers.select(*FACT_HEADER_COLUMNS, known_from, F.xxhash64(*raw_headers.columns).alias("row_hash")).drop("modified_date")
     revision = F.coalesce(F.col("revision_number"), F.lit(-(2**31)))
-    versions = latest_versions(dated, ["sales_order_id", "known_from"], [revision, F.xxhash64(*raw_headers.columns)])
+    versions = latest_versions(dated, ["sales_order_id", "known_from"], [revision, F.col("row_hash")])
     cleaned = bronze.bronze_order_header(versions, keep=["known_from"])
     by_order = Window.partitionBy("order_id").orderBy("known_from")
     values = [c for c in cleaned.columns if c not in ("order_id", "known_from")]
@@ -149,8 +150,9 @@ def fact_sales_history(raw_lines: DataFrame, raw_headers: DataFrame) -> DataFram
     periods with equal values become one.
     """
     oldest = F.lit(_OLDEST).cast("timestamp_ntz")
-    dated = raw_lines.withColumn("known_from", F.coalesce(F.col("modified_date").cast("timestamp_ntz"), oldest))
-    versions = latest_versions(dated, ["sales_order_detail_id", "known_from"], [F.xxhash64(*raw_lines.columns)])
+    known_from = F.coalesce(F.col("modified_date").cast("timestamp_ntz"), oldest).alias("known_from")
+    dated = raw_lines.select(*FACT_LINE_COLUMNS, known_from, F.xxhash64(*raw_lines.columns).alias("row_hash"))
+    versions = latest_versions(dated, ["sales_order_detail_id", "known_from"], [F.col("row_hash")])
     by_line = Window.partitionBy("order_line_id").orderBy("known_from")
     lines = bronze.bronze_order_line(versions, keep=["known_from"]).drop("modified_date")
     lines = lines.withColumn("known_to", F.lead("known_from").over(by_line)).withColumnRenamed("order_id", "line_order")

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from almacen.jobs.warehouse import Warehouse
-from almacen.plans import marts
+from almacen.plans import history, marts
 
 SLOW_OR_QUADRATIC = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -58,3 +58,12 @@ def test_marketing_mart_plans_agree(spark, small_dir):
     summed_first = gold.sales_by_customer_category_month(*args, broadcast_products=False)
     assert as_bag(broadcast.collect()) == as_bag(summed_first.collect())
     assert wh.products_fit_broadcast
+
+
+def test_history_folds_versions_without_unused_columns(spark, small_dir):
+    wh = Warehouse(spark, small_dir)
+    rows = history.fact_sales_history(wh.raw("order_lines"), wh.raw("order_headers"))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 200)
+    folds = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "max_by(" in line]
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert folds and not any(column in line for line in folds for column in ("rowguid", "carrier_tracking_number", "comment"))
