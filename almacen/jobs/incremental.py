@@ -17,7 +17,9 @@ rows. A full refresh replaces all loads, so its landing folder must hold every e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +27,7 @@ from almacen.jobs.warehouse import BRONZE, BRONZE_TABLES, GOLD, MARTS, SILVER, W
 from almacen.plans import bronze, silver
 from almacen.sources.literals import literal_rows
 from almacen.sources.readers import raw_path
-from almacen.sources.writers import empty_partition, kept, path_exists, write_load
+from almacen.sources.writers import empty_partition, path_exists, write_load
 
 ORDER_TABLES = ("bronze_order_line", "bronze_order_header")
 # Dimensions, their keys, and the bronze tables they are built from.
@@ -79,34 +81,37 @@ def affected_months(
     return sorted(m for m in found if m is not None), was_headerless or any(m is None for m in found)
 
 
+def replace_months(rows: DataFrame, path: str, partition_by: Sequence[str], month: Column) -> set[int]:
+    """Replace the partitions that ``rows`` fills in the table at ``path``; their months, 0 for none.
+    The months (bounded by the calendar) are noted while writing, so nothing is computed twice."""
+    written = Observation("written_months")
+    months = F.concat_ws(",", F.collect_set(F.coalesce(month, F.lit(0)).cast("string")))
+    (
+        rows.observe(written, months.alias("months"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    return {int(m) for m in written.get["months"].split(",") if m}
+
+
 def rebuild_fact_months(wh: Warehouse, lines: DataFrame, headers: DataFrame, months: list[int], no_date: bool) -> None:
-    """Replace the fact partitions of ``months`` (and the no-date one) from bronze rows.
+    """Replace the fact partitions of ``months`` (and the no-date one) from bronze rows. Partitions
+    left without rows are emptied.
 
-    Arrivals only add rows, so a dated month never loses rows; the no-date partition can,
-    when the last lines without a dated header get one. An empty file then takes its place,
-    since replacing partitions by their new rows cannot empty one.
+    Lines with and without a header come from one join, which shuffles the lines once.
     """
     keep = F.col("order_month").isin(months) if months else F.lit(False)
     if no_date:
         keep = keep | F.col("order_month").isNull()
-    chosen = with_order_month(headers).where(keep).drop("order_month")
-    lines = lines.drop("modified_date")
-    rows = lines.join(chosen, "order_id", "inner").select(*silver.FACT_COLUMNS)
-    if no_date:
-        headerless = lines.join(headers.select("order_id"), "order_id", "left_anti")
-        rows = rows.unionByName(silver.fact_sales(headerless, headers.where(F.lit(False))))
-    undated = Observation("undated_fact_rows")
+    rows = with_order_month(silver.fact_sales(lines, headers)).where(keep)
     path = wh.path(SILVER, "fact_sales")
-    (
-        with_order_month(rows)
-        .observe(undated, F.count_if(F.col("order_month").isNull()).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month")
-        .parquet(path)
-    )
-    if no_date and undated.get["rows"] == 0:
-        none = wh.spark.createDataFrame([], rows.schema)
+    filled = replace_months(rows, path, ["order_month"], F.col("order_month"))
+    for month in set(months) - filled:
+        empty_partition(rows, path, {"order_month": month})
+    if no_date and 0 not in filled:
+        none = wh.spark.createDataFrame([], rows.drop("order_month").schema)
         none.write.mode("overwrite").parquet(f"{path}/order_month=__HIVE_DEFAULT_PARTITION__")
 
 
@@ -129,10 +134,10 @@ def rebuild_mart_months(
     months: list[int],
     marts: tuple[str, ...] = MARTS,
     overrides: dict[str, DataFrame] | None = None,
-    may_empty: bool = False,
 ) -> None:
     """Replace the partitions of ``months`` in ``marts`` from the stored fact and dimensions, or
-    from the tables in ``overrides``. With ``may_empty``, months without any rows are emptied too."""
+    from the tables in ``overrides``. Months left without rows are emptied. Once written, a mart
+    serves those summed from it."""
     if not months:
         return
     fact = wh.spark.read.parquet(wh.path(SILVER, "fact_sales")).where(F.col("order_month").isin(months)).drop("order_month")
@@ -146,18 +151,14 @@ def rebuild_mart_months(
         stored_layers=(BRONZE, SILVER),
         overrides={"fact_sales": fact, **(overrides or {})},
     )
+    year_month = F.col("year") * 100 + F.col("month")
     for mart in marts:
-        rows = kept(getattr(month_wh, mart)) if may_empty else getattr(month_wh, mart)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(wh.path(GOLD, mart))
-        )
-        if may_empty:
-            filled = {r.year * 100 + r.month for r in rows.select("year", "month").distinct().collect()}
-            for month in set(months) - filled:
-                empty_partition(rows, wh.path(GOLD, mart), {"year": month // 100, "month": month % 100})
+        rows = getattr(month_wh, mart)
+        filled = replace_months(rows, wh.path(GOLD, mart), ["year", "month"], year_month)
+        for month in set(months) - filled:
+            empty_partition(rows, wh.path(GOLD, mart), {"year": month // 100, "month": month % 100})
+        stored = wh.read(GOLD, mart, lambda rows=rows: rows).select(*rows.columns)
+        setattr(month_wh, mart, stored.where(year_month.isin(months)))
 
 
 def refresh_after_arrivals(

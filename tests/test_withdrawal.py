@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almacen.jobs import withdrawal
-from almacen.jobs.incremental import refresh_after_arrivals
+from almacen.jobs.incremental import rebuild_fact_months, refresh_after_arrivals
 from almacen.jobs.refresh import LAYER_JOBS, warehouse_full_refresh
 from almacen.jobs.warehouse import Warehouse
 from almacen.plans.expected import expected_sql
@@ -92,6 +92,17 @@ def test_months_that_only_the_delivery_filled_become_empty(spark, small_dir, scr
     assert as_bag(warehouse_full_refresh(spark, f"{root}/all", root=root).collect()) == before
 
 
+def test_rebuilt_months_without_lines_become_empty(spark, small_dir, scratch):
+    wh = Warehouse(spark, small_dir, root=f"{scratch}/emptied-{uuid.uuid4().hex}")
+    wh.publish(wh.fact_sales, "silver", "fact_sales")
+    fact = spark.read.parquet(wh.path("silver", "fact_sales"))
+    before = {r.order_month: r["count"] for r in fact.groupBy("order_month").count().collect()}
+    month = max(m for m in before if m)
+    rebuild_fact_months(wh, wh.bronze_order_line.where("order_id IS NULL AND order_id IS NOT NULL"), wh.bronze_order_header, [month], True)
+    after = spark.read.parquet(wh.path("silver", "fact_sales")).groupBy("order_month").count().collect()
+    assert {r.order_month: r["count"] for r in after} == {m: n for m, n in before.items() if m not in (month, None)}
+
+
 def _copy_files(source, into):
     Path(into).mkdir(parents=True, exist_ok=True)
     for file in Path(source).glob("part-*.parquet"):
