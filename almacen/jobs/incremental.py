@@ -83,11 +83,16 @@ def affected_months(
 
 def replace_months(rows: DataFrame, path: str, partition_by: Sequence[str], month: Column) -> set[int]:
     """Replace the partitions that ``rows`` fills in the table at ``path``; their months, 0 for none.
-    The months (bounded by the calendar) are noted while writing, so nothing is computed twice."""
+    The months (bounded by the calendar) are noted while writing, so nothing is computed twice.
+
+    Rows are gathered by partition first. Else every task would write a small file for each month, and
+    whatever reads the table would open as many files as there are tasks times months.
+    """
     written = Observation("written_months")
     months = F.concat_ws(",", F.collect_set(F.coalesce(month, F.lit(0)).cast("string")))
     (
         rows.observe(written, months.alias("months"))
+        .hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

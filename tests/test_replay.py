@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from almacen.jobs import replay, reports
+from almacen.jobs.incremental import replace_months
 from almacen.jobs.refresh import warehouse_full_refresh
 from almacen.jobs.warehouse import MARTS, Warehouse
 from almacen.plans.expected import expected_sql
@@ -38,3 +40,12 @@ def test_replayed_lines_regain_their_revenue(spark, data_root, scratch, monkeypa
         expected = con.execute(expected_sql(name)).fetchall()
         columns = [d[0] for d in con.description]
         assert as_bag(wh.read(layer, name).select(*columns).collect()) == as_bag(expected), name
+
+
+def test_rebuilt_months_are_not_scattered_over_files(spark, scratch):
+    path = f"{scratch}/months-{uuid.uuid4().hex}"
+    rows = spark.range(0, 600, 1, 6).select("id", (F.col("id") % 5 + 1).cast("int").alias("month"))  # each task has rows of every month
+    assert replace_months(rows, path, ["month"], F.col("month")) == {1, 2, 3, 4, 5}
+    stored = spark.read.parquet(path)
+    assert len(stored.inputFiles()) == 5
+    assert sorted(r.id for r in stored.collect()) == list(range(600))
