@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almacen.functions.dates import dim_date, sort_by_date
+from almacen.operators import versions
 from almacen.operators.aggregates import monthly_sum, monthly_sum_multi, reaggregate, top_k
 from almacen.operators.conform import (
     add_unknown_members,
@@ -160,3 +161,18 @@ def test_new_keys_leave_the_files_of_other_ranges_alone(spark, scratch):
     before = files([0, 10])
     merge_latest(rows.where("k >= 25"), target, ["k"], order, "k", width=10)
     assert files([0, 10]) == before and read_current(spark, target).count() == 30
+
+
+def test_merge_tasks_keep_their_size_as_the_table_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 50, raising=False)
+    given = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # each merging task then writes its own file
+    try:
+        target, rows = f"{scratch}/sized-merge", spark.range(1000).repartition(3).select(F.col("id").alias("k"), F.lit(1).alias("at"))
+        merge_latest(rows, target, ["k"], [F.col("at")], "k")
+        assert len(spark.read.parquet(target).inputFiles()) == 20
+        assert spark.conf.get("spark.sql.shuffle.partitions") == given["spark.sql.shuffle.partitions"]
+    finally:
+        for name, value in given.items():
+            spark.conf.set(name, value)
+    assert read_current(spark, target).count() == 1000
