@@ -91,8 +91,8 @@ def replace_months(rows: DataFrame, path: str, partition_by: Sequence[str], mont
     written = Observation("written_months")
     months = F.concat_ws(",", F.collect_set(F.coalesce(month, F.lit(0)).cast("string")))
     (
-        rows.observe(written, months.alias("months"))
-        .hint("rebalance", *partition_by)
+        rows.hint("rebalance", *partition_by)
+        .observe(written, months.alias("months"))  # last, as Spark drops what lies below the shuffle of no rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
