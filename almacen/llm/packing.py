@@ -8,25 +8,31 @@ of their length.
 
 from __future__ import annotations
 
+import re
 from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
 from operator import attrgetter
 from pathlib import Path
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from almacen.llm.shared import each_text, numbered, saved
+from almacen.llm.shared import numbered, saved, slices
 
-#: Words whose ids a Python worker remembers, and the most bytes in one of them.
-REMEMBERED, LONGEST_REMEMBERED = 1_500_000, 64
+#: Words after which a Python worker forgets those it has not met lately (it remembers up to twice as
+#: many), and the most bytes in one of them.
+REMEMBERED, LONGEST_REMEMBERED = 600_000, 64
+
+#: Bytes of text that a task takes up at once, and the most bytes of token ids that it hands on at once.
+AT_ONCE = 4 << 20
 
 #: How merge rules over bytes spell them: printable ones as they are, the others by characters from
 #: 256 on.
@@ -35,9 +41,9 @@ SPELLING = [chr(b) if b in _PLAIN else chr(256 + sum(x not in _PLAIN for x in ra
 
 TOKEN_ID = attrgetter("id")
 
-PIECES = ArrayType(
-    StructType([StructField("piece", IntegerType()), StructField("start", LongType()), StructField("ids", BinaryType())])
-)
+#: What a lower-case ASCII word falls into before merging: letters, single digits, runs of signs. Short
+#: forms (``'s``) and special tokens (``<|...|>``) follow other rules, so their signs are left out.
+PARTS = re.compile(rb"[a-z]+|[0-9]|[!-&(-/:;=-@\[-`{}~]+")
 
 
 def _all_letters(word: str) -> bool:
@@ -50,26 +56,33 @@ class _WordIds(dict):
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.merged = self.tokenizer.model.tokenize
+        self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        low = word.lower()
-        if word.isalpha():
-            ids = self[low] if low != word else self._letters(word.decode())
-        elif word[-1] in b",." and (word[:-1].isalpha() or _all_letters(word[:-1].decode())):
-            ids = self[low[:-1]] + self[word[-1:]]
-        elif (text := "".join(map(str.lower, word.decode()))).isalpha() and is_normalized("NFC", text):
-            ids = self._letters("".join(map(SPELLING.__getitem__, text.encode())))
-        else:
-            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        ids = self.earlier.get(word) or self._encoded(word)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def _encoded(self, word: bytes) -> bytes:
+        low = word.lower()
+        if word.isalpha():
+            return self[low] if low != word else self._letters(word.decode())
+        if word[-1] in b",." and (word[:-1].isalpha() or _all_letters(word[:-1].decode())):
+            return self[low[:-1]] + self[word[-1:]]
+        if word.isascii() and len(parts := PARTS.findall(low)) > 1 and b"".join(parts) == low:
+            return b"".join(map(self.__getitem__, parts))
+        if (text := "".join(map(str.lower, word.decode()))).isalpha() and is_normalized("NFC", text):
+            return self._letters("".join(map(SPELLING.__getitem__, text.encode())))
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
     def _letters(self, spelt: str) -> bytes:
         """The ids of one run of lower-case letters: only the merge rules matter, which is quicker."""
-        return array("I", map(TOKEN_ID, self.tokenizer.model.tokenize(spelt))).tobytes()
+        return array("I", map(TOKEN_ID, self.merged(spelt))).tobytes()
 
 
 @lru_cache(1)
@@ -77,20 +90,36 @@ def _word_ids(definition: str) -> _WordIds:
     return _WordIds(definition)
 
 
-def token_pieces(tokenizer: str, capacity: int, end: int = 0) -> Callable[[Column | str], Column]:
-    """A text column's tokens, then the id ``end``, as ``array<struct<piece, start, ids>>``: pieces
-    of ``capacity`` tokens, the last one shorter, each with the tokens before it.
+def token_pieces(tokenizer: str, capacity: int, end: int = 0) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that turns rows of ``doc_id, text`` (UTF-8 bytes) into ``doc_id,
+    piece, start, ids``: each text's tokens, then the id ``end``, in pieces of ``capacity`` tokens, the
+    last one shorter, each with the number of tokens before it.
 
+    Pieces are handed on a few at a time, so a task never holds the ids of all the texts it was given.
     ``tokenizer`` is the path of a `tokenizers` file whose tokens are lower case and never hold
     white space. It is read here, so executors need no access to it.
     """
     definition, closing = Path(tokenizer).read_text(encoding="utf-8"), np.array([end], "<u4").tobytes()
+    width = 4 * capacity
+
+    def cut(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
+        row = 0
+        for some in slices(texts, AT_ONCE):
+            for text in some.to_pylist():
+                ids = b"".join(map(_word_ids(definition).__getitem__, text.split())) + closing
+                for piece, at in enumerate(range(0, len(ids), width)):
+                    yield row, piece, ids[at : at + width]
+                row += 1
 
-    def of(text: str) -> list[tuple[int, int, bytes]]:
-        ids = b"".join(map(_word_ids(definition).__getitem__, text.encode().split())) + closing
-        return [(i, i * capacity, ids[at : at + 4 * capacity]) for i, at in enumerate(range(0, len(ids), 4 * capacity))]
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in batched(cut(batch["text"]), max(1, AT_ONCE // width)):
+                rows, pieces, ids = zip(*some, strict=True)
+                piece = np.array(pieces, np.int32)
+                columns = [batch["doc_id"].take(pa.array(rows)), pa.array(piece), pa.array(piece.astype(np.int64) * capacity)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "ids"])
 
-    return each_text(PIECES)(of)
+    return of
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -173,7 +202,10 @@ def packed_documents(
     A null or empty text still has its closing token. Repeated documents are packed each; an empty
     table gives an empty result.
     """
-    cut = docs.select(F.col(doc_id).alias("doc_id"), F.inline(token_pieces(tokenizer, capacity)(text)))
+    whole = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"))
+    schema = StructType([texts.schema["doc_id"]]).add("piece", "integer").add("start", "long").add("ids", "binary")
+    cut = texts.mapInArrow(token_pieces(tokenizer, capacity), schema)
     length = (F.octet_length("ids") / 4).cast("long").alias("length")
     pieces = saved(cut.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32"), *["ids"] * ids))
     return packed(pieces, ["doc_id", "piece", "ids_crc32"], capacity=capacity)

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -115,11 +116,38 @@ def test_ids_of_words_in_many_scripts_match_the_tokenizer(tokenizer):
     # Made-up words: letters with odd lower cases, marks, digits and signs, with and without a stop.
     letters = "aZéßÇİıŞÅΣςΩЖщאبกहि日本한ǅﬁ𝔘😀'-_1٣²\u0301\u200d.,!"
     words = ["İ.", "İ", "ΑΣ.", "é.", "x" * 300 + "."] + ["".join(chance.choices(letters, k=chance.randrange(1, 7))) for _ in range(3000)]
+    words += ["".join(chance.choices("abSt019'<|>#*([{-_~\\^`@/:;=%&\x7f\x1c", k=chance.randrange(1, 9))) for _ in range(3000)]
+    words += ["<|endoftext|>", "a<|endoftext|>1", "it's", "x1's", "1st", "(a)"]
     words += [w + "." for w in words]
     for word in words:
         assert np.frombuffer(ids_of[word.encode()], "<u4").tolist() == whole.encode(word, add_special_tokens=False).ids, ascii(word)
 
 
+def test_pieces_are_handed_on_in_small_batches(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "AT_ONCE", 1 << 16)
+    texts = [sentence(i, 5_000 if i % 10 == 0 else 50).encode() for i in range(100)]
+    given = pa.RecordBatch.from_pydict({"doc_id": range(100), "text": texts})
+    found = list(packing.token_pieces(tokenizer, 256)(iter([given])))
+    assert len(found) > 10 and all(sum(map(len, b["ids"].to_pylist())) <= 1 << 16 for b in found)
+    whole, ids = Tokenizer.from_file(tokenizer), defaultdict(bytes)
+    for r in pa.Table.from_batches(found).to_pylist():
+        assert r["start"] == 256 * r["piece"] == len(ids[r["doc_id"]]) // 4
+        ids[r["doc_id"]] += r["ids"]
+    for i, text in enumerate(texts):
+        assert np.frombuffer(ids[i], "<u4").tolist() == [*whole.encode(text.decode(), add_special_tokens=False).ids, 0]
+
+
+def test_few_words_are_remembered_and_common_ones_stay(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 100)
+    ids_of = packing._WordIds(open(tokenizer, encoding="utf-8").read())
+    encoded, encode = Counter(), ids_of._encoded
+    monkeypatch.setattr(ids_of, "_encoded", lambda word: encoded.update([word]) or encode(word))
+    for i in range(2000):
+        assert ids_of[b"river"] and ids_of[b"%d" % i]
+        assert len(ids_of) + len(ids_of.earlier) <= 200
+    assert encoded[b"river"] == 1
+
+
 def test_plan_uses_every_piece_and_few_sequences():
     chance = np.random.default_rng(0)
     for most in (60, 100):
